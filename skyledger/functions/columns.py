@@ -19,13 +19,14 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value``, computed once per row however many later filters and columns read it.
+def evaluated_once(columns: Mapping[str, Column]) -> Column:
+    """Select this to add costly ``columns`` that are computed once per row, however often they are read.
 
-    The optimizer copies an aliased expression into every filter that mentions it, which would
-    parse a message once per field. It never copies a generator.
+    The optimizer copies an aliased expression into every filter that mentions it, which would parse
+    a message once per field. It never copies a generator. The lambda also keeps the expressions out
+    of the stage's generated code, which the JVM stops compiling when it grows too long.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.transform(F.array(F.lit(0)), lambda _: F.struct(*named(columns))))
 
 
 def newest(value: str) -> Column:

@@ -50,8 +50,8 @@ def check_documents(documents: DataFrame) -> DataFrame:
     )
     return (
         documents.dropDuplicates(["doc_id"])
-        .withColumn("times", evaluated_once(F.transform("hourly.time", parse_time)))
-        .withColumn("problem", evaluated_once(problem))
+        .select("*", evaluated_once({"times": F.transform("hourly.time", parse_time)}))
+        .select("*", evaluated_once({"problem": problem}))
     )
 
 

@@ -116,19 +116,21 @@ def rolling_features(observations: DataFrame) -> DataFrame:
     return series.framed(readings, _rolling(series.window()), reach).drop(*measures)
 
 
-def with_features(rows: DataFrame, series: Series, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Fill the measures and add the rest of ``FEATURES``."""
-    window = series.window()
-    filled = fill_gaps(rows, MODEL_MEASURES, series)
-    history = series.framed(filled, _lags(window) | _rolling(window), Reach(before=LONGEST_LAG))
-    return with_calendar(history.withColumns(_deltas()), series.order[0], zone)
+def _targets(window: WindowSpec, horizons: Sequence[int]) -> dict[str, Column]:
+    return {target_name(horizon): F.lead("temp_c", horizon).over(window) for horizon in horizons}
 
 
-def with_targets(rows: DataFrame, series: Series, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Add the temperature that many rows ahead for each horizon."""
+def _with_history(rows: DataFrame, series: Series, horizons: Sequence[int] = ()) -> DataFrame:
+    """Fill the measures, and add the features and any targets that come from other rows."""
     window = series.window()
-    targets = {target_name(horizon): F.lead("temp_c", horizon).over(window) for horizon in horizons}
-    return series.framed(rows, targets, Reach(after=max(horizons)))
+    columns = _lags(window) | _rolling(window) | _targets(window, horizons)
+    reach = Reach(before=LONGEST_LAG, after=max(horizons, default=0))
+    return series.framed(fill_gaps(rows, MODEL_MEASURES, series), columns, reach)
+
+
+def _with_row_features(rows: DataFrame, series: Series, zone: str) -> DataFrame:
+    """Add the remaining features. They need no window, so they come last and stay out of its buffers."""
+    return with_calendar(rows.withColumns(_deltas()), series.order[0], zone)
 
 
 def with_positions(rows: DataFrame, series: Series) -> DataFrame:
@@ -146,7 +148,8 @@ def targets_and_split(observations: DataFrame, horizons: Sequence[int] = HORIZON
     """The stored readings whose temperature and future temperatures are known, split by time."""
     readings = observations.select(*_IDENTITY, "temp_c")
     series = Series.sliced(readings)
-    return chronological_split(with_targets(readings, series, horizons).dropna(), series)
+    labelled = series.framed(readings, _targets(series.window(), horizons), Reach(after=max(horizons)))
+    return chronological_split(labelled.dropna(), series)
 
 
 def training_frame(
@@ -159,8 +162,9 @@ def training_frame(
     rows = resample_hourly(observations) if resample else observations
     series = HOURLY_SERIES if resample else Series.sliced(rows)
     identity = [*series.keys, *series.order]
-    labelled = with_targets(with_features(rows.select(*identity, *MODEL_MEASURES), series, zone), series, horizons)
-    return chronological_split(labelled.select(*identity, *FEATURES, *map(target_name, horizons)).dropna(), series)
+    complete = _with_history(rows.select(*identity, *MODEL_MEASURES), series, horizons).dropna()
+    frame = _with_row_features(chronological_split(complete, series), series, zone)
+    return frame.select(*identity, *FEATURES, *map(target_name, horizons), "is_train")
 
 
 def newest_features(hourly: DataFrame, keys: Sequence[str], zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -171,18 +175,13 @@ def newest_features(hourly: DataFrame, keys: Sequence[str], zone: str = DEFAULT_
     """
     series = Series(keys, ["hour_start"])
     counted = with_positions(hourly.withColumn("base_temp_c", F.col("temp_c")), series)
-    return (
-        with_features(counted.where(F.col("series_rows") >= MIN_SERVING_HOURS), series, zone)
-        .where(F.col("position") == F.col("series_rows") - 1)
-        .selectExpr(*keys, "hour_start AS base_hour", "base_temp_c", "int(series_rows) AS hours_seen", *FEATURES)
+    history = _with_history(counted.where(F.col("series_rows") >= MIN_SERVING_HOURS), series)
+    return _with_row_features(history.where("position = series_rows - 1"), series, zone).selectExpr(
+        *keys, "hour_start AS base_hour", "base_temp_c", "int(series_rows) AS hours_seen", *FEATURES
     )
 
 
-def serving_hours(observations: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The hourly rows that a forecast made at ``now`` starts from."""
-    return resample_hourly(observations.where(within("measured_at", as_utc(now) - SERVING_LOOKBACK, None)))
-
-
 def serving_features(observations: DataFrame, now: datetime | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """One row of features for each station that has enough recent hours."""
-    return newest_features(serving_hours(observations, now), STATION, zone)
+    """One row of features for each station that has enough hours in the lookback before ``now``."""
+    recent = observations.where(within("measured_at", as_utc(now) - SERVING_LOOKBACK, None))
+    return newest_features(resample_hourly(recent), STATION, zone)

@@ -16,6 +16,14 @@ RANGE_BLOCK = 32 * DAY
 MAX_TIME_RANGES = 32
 
 
+def spread(scanned: DataFrame, unique_key: str) -> DataFrame:
+    """Rows straight from a source, dealt out to all cores if they come in too few pieces to keep them busy."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.isStreaming or 2 * scanned.rdd.getNumPartitions() >= cores:
+        return scanned
+    return scanned.repartition(cores, unique_key)
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``place``.
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import json
-from skyledger.functions.columns import any_of, evaluated_once, named
+from skyledger.functions.columns import any_of, evaluated_once
 from skyledger.functions.times import iso_text, parse_time
-from skyledger.functions.units import EXACT, kelvin_columns, stored_value
+from skyledger.functions.units import kelvin_columns, stored_value
 from skyledger.operators.codes import describe_codes
-from skyledger.operators.keyed import TimeRanges, first_unseen, look_up
+from skyledger.operators.keyed import TimeRanges, first_unseen, look_up, spread
 from skyledger.schemas import LIVE_FIELDS, PAYLOAD, narrow_payload
 from skyledger.session import materialize
 
@@ -29,10 +31,10 @@ REPAIRABLE_MEASURES = (
     "rain_1h_mm",
 )
 
-_NUMBER_FIELDS = {
-    "lat": "document.latitude",
-    "lon": "document.longitude",
-    **{measure: f"document.current.{field}" for field, measure in LIVE_FIELDS.items()},
+_NUMBER_PATHS = {
+    "lat": "latitude",
+    "lon": "longitude",
+    **{measure: f"current.{field}" for field, measure in LIVE_FIELDS.items()},
 }
 
 
@@ -66,12 +68,17 @@ def stamp_polls(checked: DataFrame, source: str = SOURCE_STAMP) -> DataFrame:
     )
 
 
-def _with_document(rows: DataFrame, schema: str, text: str = "payload") -> DataFrame:
-    return rows.withColumn("document", evaluated_once(json.parse_object(F.col(text), schema)))
+def _provided(column: str) -> Column:
+    return F.col(f"document.{_NUMBER_PATHS[column]}")
 
 
-def _stated_time() -> Column:
-    return parse_time(json.string("document.current.time"))
+def _parse(messages: DataFrame, schema: str, columns: Iterable[str]) -> DataFrame:
+    """Add the ``document``, its ``stated_at`` time, and any ``problem`` with its syntax or with ``columns``."""
+    bad_type = ~F.col("well_typed") & json.has_non_number("payload", [_NUMBER_PATHS[column] for column in columns])
+    problem = F.when(F.col("document").isNull(), "malformed").when(bad_type, "bad_type")
+    verdict = {"stated_at": parse_time(F.col("document.current.time")), "problem": problem}
+    parsed = json.with_document(spread(messages, "message_id"), "payload", schema)
+    return parsed.select(*messages.columns, "document", evaluated_once(verdict))
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
@@ -80,25 +87,21 @@ def check_messages(messages: DataFrame) -> DataFrame:
     A missing or unreadable time is no problem: the arrival time stands in and ``time_imputed`` is set.
     """
     reading = {
-        **{column: stored_value(column, json.number(field, EXACT)) for column, field in _NUMBER_FIELDS.items()},
-        "stated_at": _stated_time(),
-        "sunrise_at": parse_time(json.string("document.daily.sunrise", "$[0]")),
-        "sunset_at": parse_time(json.string("document.daily.sunset", "$[0]")),
+        **{column: stored_value(column, _provided(column)) for column in _NUMBER_PATHS},
+        "sunrise_at": parse_time(F.get("document.daily.sunrise", 0)),
+        "sunset_at": parse_time(F.get("document.daily.sunset", 0)),
     }
-    value_lost = any_of(json.has_value(field) & F.col(column).isNull() for column, field in _NUMBER_FIELDS.items())
-    cause = F.when(any_of(map(json.is_not_a_number, _NUMBER_FIELDS.values())), "bad_type").otherwise("overflow")
+    overflows = " OR ".join(f"document.{path} IS NOT NULL AND {column} IS NULL" for column, path in _NUMBER_PATHS.items())
     return (
-        _with_document(messages, PAYLOAD)
-        .withColumn("reading", evaluated_once(F.struct(*named(reading))))
-        .select(*messages.columns, "document", "reading.*")
-        .withColumns(
-            {
-                "problem": F.when(F.col("document").isNull(), "malformed").when(value_lost, cause),
-                "measured_at": F.coalesce("stated_at", "received_at"),
-                "time_imputed": F.col("stated_at").isNull(),
-            }
+        _parse(messages, PAYLOAD, _NUMBER_PATHS)
+        .select("*", evaluated_once(reading))
+        .selectExpr(
+            *messages.columns,
+            "coalesce(stated_at, received_at) AS measured_at",
+            "stated_at IS NULL AS time_imputed",
+            *reading,
+            f"coalesce(problem, if({overflows}, 'overflow', NULL)) AS problem",
         )
-        .drop("document", "stated_at")
     )
 
 
@@ -137,27 +140,21 @@ def message_outcomes(checked: DataFrame, stored: DataFrame) -> DataFrame:
 
 def raw_readings(messages: DataFrame, *measures: str) -> DataFrame:
     """Add a few measures as unrounded doubles, the ``stated_at`` time, and any ``problem`` with them."""
-    fields = {measure: _NUMBER_FIELDS[measure] for measure in measures}
-    bad_type = any_of(map(json.is_not_a_number, fields.values()))
-    return _with_document(messages, narrow_payload(*measures)).select(
-        *messages.columns,
-        _stated_time().alias("stated_at"),
-        *(json.number(field).alias(measure) for measure, field in fields.items()),
-        F.when(F.col("document").isNull(), "malformed").when(bad_type, "bad_type").alias("problem"),
+    return _parse(messages, narrow_payload(*measures), measures).select(
+        *messages.columns, "stated_at", *(_provided(measure).alias(measure) for measure in measures), "problem"
     )
 
 
 def repaired_rows(observations: DataFrame) -> DataFrame:
     """The live rows whose own payload supplies a measure that is stored as null, with those filled in."""
     missing = {measure: F.col(measure).isNull() for measure in REPAIRABLE_MEASURES}
-    provided = {measure: json.number(_NUMBER_FIELDS[measure], EXACT) for measure in missing}
-    found = {measure: F.when(missing[measure], stored_value(measure, provided[measure])) for measure in missing}
+    found = {f"found_{name}": F.when(missing[name], stored_value(name, _provided(name))) for name in missing}
     incomplete = observations.where(is_live() & any_of(missing.values()))
     return (
-        _with_document(incomplete, narrow_payload(*missing), "raw_payload")
-        .withColumn("found", evaluated_once(F.struct(*named(found))))
-        .where(any_of(F.col(f"found.{measure}").isNotNull() for measure in missing))
-        .withColumns({measure: F.coalesce(measure, f"found.{measure}") for measure in missing})
+        json.with_document(incomplete, "raw_payload", narrow_payload(*missing))
+        .select("*", evaluated_once(found))
+        .dropna("all", subset=list(found))
+        .withColumns({measure: F.coalesce(measure, f"found_{measure}") for measure in missing})
         .select(*observations.columns)
     )
 

@@ -13,7 +13,6 @@ are not cut, and without any long one the plan is a plain window.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -28,7 +27,7 @@ READING_ORDER = ("measured_at", "id")
 
 SLICE_ROWS_SETTING = "spark.skyledger.sliceRows"
 MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 2_000_000
+MAX_TASK_ROWS = 8_000_000
 # Bounds everything that is collected or broadcast here. Beyond it slices grow instead.
 MAX_CUTS = 50_000
 SAMPLES_PER_SLICE = 32
@@ -51,7 +50,8 @@ class Running:
     """A window function without a bound, in a form that can be carried from slice to slice.
 
     ``summary`` reduces a slice to one value. ``over`` is applied both to the rows of a slice and to
-    the summaries of a series, and ``merge`` combines those two results.
+    the summaries of a series, and ``merge`` combines those two results. In a series without cuts
+    the second is null.
     """
 
     value: Column
@@ -103,7 +103,7 @@ def sum_before(value: Column) -> Running:
         value,
         over=lambda column, window: F.coalesce(F.sum(column).over(_earlier(window)), F.lit(0)),
         summary=lambda column, _: F.sum(column),
-        merge=operator.add,
+        merge=lambda own_slice, earlier_slices: own_slice + F.coalesce(earlier_slices, F.lit(0)),
     )
 
 
@@ -137,7 +137,8 @@ class _Cuts:
         return F.aggregate(strides, F.lit(0), advance)
 
     def own_slice(self) -> Column:
-        return F.when(self.in_long_series, self._leading(lambda point: point <= self.row_point)).otherwise(0)
+        search = F.transform(F.array(self.row_point), lambda own: self._leading(lambda point: point <= own))
+        return F.when(self.in_long_series, search[0]).otherwise(0)
 
     def first_slice(self) -> Column:
         return self._leading(lambda point: point["series"] < self.row_point["series"])
@@ -146,18 +147,23 @@ class _Cuts:
         return self._leading(lambda point: point["series"] <= self.row_point["series"])
 
 
-def _slice_rows(spark: SparkSession, total_rows: int) -> int:
-    """Aim at half a task's fair share of the rows, unless the session names a size."""
-    configured = spark.conf.get(SLICE_ROWS_SETTING, None)
+def _slice_rows(spark: SparkSession, total_rows: int, longest: int) -> int | None:
+    """How many rows a slice should hold, or nothing if no series takes up half a task's fair share.
+
+    Slices are spread over tasks by hash, so several small ones per task balance better than one.
+    """
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    wanted = int(configured) if configured else min(max(total_rows // (2 * tasks), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    return max(wanted, 2 * total_rows // MAX_CUTS)
+    fair_share = min(total_rows // tasks, MAX_TASK_ROWS)
+    tolerated, wanted = max(fair_share // 2, MIN_SLICE_ROWS), max(fair_share // 8, MIN_SLICE_ROWS)
+    if configured := spark.conf.get(SLICE_ROWS_SETTING, None):
+        tolerated = wanted = int(configured)
+    return max(wanted, 2 * total_rows // MAX_CUTS) if longest > tolerated else None
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     total_rows, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    slice_rows = _slice_rows(rows.sparkSession, total_rows or 0)
-    if (longest or 0) <= slice_rows:
+    slice_rows = _slice_rows(rows.sparkSession, total_rows or 0, longest or 0)
+    if slice_rows is None:
         return None
 
     types = dict(rows.dtypes)

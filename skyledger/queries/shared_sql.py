@@ -97,6 +97,7 @@ FILLED = interpolated("observations", MEASURES)
 FILLED_TEMPERATURES = f"(FROM {interpolated('observations', ['temp_c'])} WHERE temp_c IS NOT NULL)"
 
 HOURLY_LATEST = f"""
-SELECT station_id, {bucket("measured_at")} AS hour_start, id AS observation_id, measured_at, temp_c
-FROM observations QUALIFY row_number() OVER (PARTITION BY station_id, hour_start ORDER BY measured_at DESC, id DESC) = 1
+SELECT DISTINCT ON (station_id, hour_start)
+       station_id, {bucket("measured_at")} AS hour_start, id AS observation_id, measured_at, temp_c
+FROM observations ORDER BY measured_at DESC, id DESC
 """

@@ -63,21 +63,20 @@ MODEL_MEASURES = (
 )
 MEASURES = (*MODEL_MEASURES, "visibility_m")
 
-# Leaves are variants so that a number can be told from text that merely looks like one.
 PAYLOAD = struct_of(
     {
-        "latitude": "variant",
-        "longitude": "variant",
-        "current": struct_of(dict.fromkeys(["time", *LIVE_FIELDS], "variant")),
-        "daily": struct_of({"sunrise": "variant", "sunset": "variant"}),
+        "latitude": "double",
+        "longitude": "double",
+        "current": struct_of({"time": "string", **dict.fromkeys(LIVE_FIELDS, "double")}),
+        "daily": struct_of({"sunrise": "array<string>", "sunset": "array<string>"}),
     }
 )
 
 
 def narrow_payload(*measures: str) -> str:
     """The part of ``PAYLOAD`` that holds the time and the given measures."""
-    fields = ["time", *(FIELD_OF_MEASURE[measure] for measure in measures)]
-    return struct_of({"current": struct_of(dict.fromkeys(fields, "variant"))})
+    numbers = {FIELD_OF_MEASURE[measure]: "double" for measure in measures}
+    return struct_of({"current": struct_of({"time": "string", **numbers})})
 
 
 STATIONS = Layout({"station_id": "bigint", "lat": "decimal(9,6)", "lon": "decimal(9,6)", "poll_interval_s": "int"})

@@ -120,7 +120,9 @@ def start_live_buckets(
     buckets.create()
 
     def merge(batch: DataFrame, token: str) -> None:
-        with cached(batch) as arrived:
+        timed = raw_readings(batch, *_BUCKET_MEASURES).where(F.col("stated_at").isNotNull())
+        readings = timed.selectExpr("message_id", "station_id", "stated_at AS measured_at", *_BUCKET_MEASURES)
+        with cached(readings) as arrived:
             nearby = TimeRanges(arrived, "measured_at").cover("measured_at", margin=HOUR)
             earlier = counted.read(before=token).where(nearby)
             new = counted.append(first_unseen(arrived, earlier, READING_KEY, ["message_id"]), token).rows
@@ -139,9 +141,4 @@ def start_live_buckets(
         )
         buckets.upsert(hours.where("changed"), token)
 
-    readings = (
-        raw_readings(messages, *_BUCKET_MEASURES)
-        .where(F.col("stated_at").isNotNull())
-        .selectExpr("message_id", "station_id", "stated_at AS measured_at", *_BUCKET_MEASURES)
-    )
-    return start_batches(readings, merge, progress, every)
+    return start_batches(messages, merge, progress, every)

@@ -101,15 +101,15 @@ class Distribution:
         own_bin = F.expr(f"int(least(floor({bins} * (value - low) / (high - low) + {EPSILON}), {bins - 1})) AS bin")
         filled = look_up(self.counts, ranges, self.keys).groupBy(*self.keys, own_bin).agg(F.sum("weight").alias("n"))
         return (
-            ranges.selectExpr("*", f"(high - low) / {bins} AS width", f"explode(sequence(0, {bins - 1})) AS bin")
+            ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
             .join(filled, [*self.keys, "bin"], "left")
             .selectExpr(
                 *self.keys,
                 "bin",
-                "low + bin * width AS bin_low",
-                "low + (bin + 1) * width AS bin_high",
+                f"low + (high - low) * bin / {bins} AS bin_low",
+                f"low + (high - low) * (bin + 1) / {bins} AS bin_high",
                 "coalesce(n, 0) AS n",
-                "coalesce(n, 0) / width / total AS density",
+                f"coalesce(n, 0) / total * {bins} / (high - low) AS density",
                 "mean",
             )
         )

@@ -12,6 +12,7 @@ from skyledger.functions.times import DAY, as_utc, within
 from skyledger.operators import accuracy, alert_log, reports
 from skyledger.session import materialize
 from skyledger.sources.report import ReportFolder
+from skyledger.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,11 @@ def register_views(
         rows.createOrReplaceTempView(name)
 
 
+def register_store_views(store: Store, now: datetime | None = None) -> None:
+    """Register the views over what a store holds at this moment, creating any table that it lacks."""
+    register_views(*(store.table(name).create().read() for name in ("observations", "alerts", "predictions")), now)
+
+
 def refresh_dashboard(
     stations: DataFrame,
     observations: DataFrame,

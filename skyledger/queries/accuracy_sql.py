@@ -111,3 +111,5 @@ ACCURACY_STREAM = f"""
 SELECT horizon_hours, timezone('UTC', predicted_for)::DATE AS target_date, count(*) AS n, avg(abs(x)) AS mae, avg(x) AS bias
 FROM {RESIDUALS} GROUP BY ALL
 """
+
+SORTED_MISSES = f"SELECT horizon_hours, list(-x ORDER BY -x) AS misses FROM {RESIDUALS} GROUP BY ALL"

@@ -7,6 +7,7 @@ trained on the snapshot, and train them first if it has not done so yet.
 from __future__ import annotations
 
 import hashlib
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ from skyledger.sources.report import ReportFolder
 from skyledger.streaming.forecaster import start_forecaster
 from skyledger.streaming.services import Services
 
+_PROMPTLY = timedelta(milliseconds=250)
+
 
 def model_folder(spark: SparkSession, folder: str) -> ReportFolder:
     """Where this application publishes its models for the snapshot's current observations."""
@@ -31,11 +34,11 @@ def model_folder(spark: SparkSession, folder: str) -> ReportFolder:
     return ReportFolder(spark, f"{shared_folder(spark)}/skyledger-models-{digest}")
 
 
-def _saved_models(spark: SparkSession, folder: str) -> ForecastModels:
+def _saved_models(spark: SparkSession, folder: str, *horizons: int) -> ForecastModels:
     models = model_folder(spark, folder)
     if not models.is_published():
         train_forecast_models(spark, folder)
-    return ForecastModels.load(spark, models.location) if models.is_published() else ForecastModels()
+    return ForecastModels.load(spark, models.location, horizons) if models.is_published() else ForecastModels()
 
 
 def train_forecast_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +53,7 @@ def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 features that the saved 1-hour model relies on most."""
-    return validation.feature_importance(spark, _saved_models(spark, folder))
+    return validation.feature_importance(spark, _saved_models(spark, folder, 1), horizon=1)
 
 
 def boosting_error_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +107,9 @@ def run_all_services(spark: SparkSession, folder: str) -> DataFrame:
     for name in ("live_messages", "observations", "alerts", "predictions"):
         work.copy(name)
     services = Services(work.store, _saved_models(spark, folder), work.read("weather_codes"), now=AS_OF)
-    services.catch_up()
+    with services.start(_PROMPTLY, _PROMPTLY):
+        services.settle()
     publish_polls(work.read("poll_responses"), services.live_topic, work.store.table("failed_polls"))
-    services.catch_up()
+    with services.start(_PROMPTLY, _PROMPTLY):
+        services.settle()
     return services.activity()

@@ -30,7 +30,10 @@ _IN_RANGE = f"{UTC_TIME}::DATE BETWEEN '2026-01-01' AND '2026-03-31'"
 
 
 def document(text: str) -> str:
-    return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text} END END AS doc"
+    """DuckDB tolerates a comma before a closing bracket, which JSON does not."""
+    outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
+    valid = rf"json_valid({text}) AND NOT regexp_matches({outside_strings}, ',\s*[]}}]')"
+    return f"CASE WHEN {valid} THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text} END END AS doc"
 
 
 def number(path: str) -> str:
@@ -105,7 +108,8 @@ UNPIVOT (new_value FOR measure IN ({each("@", _REPAIRABLE)}))
 """
 
 _ENTRY_VALUES = ", ".join(
-    f"nullif(hourly.{field}[entry_no], 'NaN'::DOUBLE) AS {name}" for name, (field, _) in _ARCHIVE_FIELDS.items()
+    f"if(isnan(hourly.{field}[entry_no]), NULL, hourly.{field}[entry_no]) AS {name}"
+    for name, (field, _) in _ARCHIVE_FIELDS.items()
 )
 _ENTRY_STORED = ", ".join(f"{_stored(name, name, kind)} AS {name}" for name, (_, kind) in _ARCHIVE_FIELDS.items())
 _ENTRY_OVERFLOWS = " OR ".join(

@@ -20,7 +20,7 @@ from skyledger.operators.live import READING_KEY, raw_readings
 from skyledger.schemas import Layout
 from skyledger.session import cached
 from skyledger.sources.table import Table
-from skyledger.streaming.batches import start_batches, upsert_small
+from skyledger.streaming.batches import start_batches, start_updates, upsert_small
 
 _STATION_HOUR = ("station_id", "hour_start")
 _BUCKET_MEASURES = ("temp_c", "pressure_hpa", "wind_speed_ms", "wind_gust_ms")
@@ -93,7 +93,7 @@ def start_current_conditions(
         *(f"{name}.measured_at AS {time}" for name, time in _CONDITION_TIMES.items()),
     )
     conditions.create()
-    return start_batches(rows, lambda batch, token: upsert_small(conditions, batch, token), progress, every, "update")
+    return start_updates(rows, lambda batch, token: upsert_small(conditions, batch, token), progress, every)
 
 
 def start_hourly_latest(

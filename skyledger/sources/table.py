@@ -99,6 +99,9 @@ class Table:
         rows = self.read()
         return self._write(SNAPSHOT, rows.repartitionByRange(*self.layout.sort_by) if self.layout.sort_by else rows)
 
+    def has_write(self, token: str) -> bool:
+        return any(commit.token == token for commit in self._log.commits())
+
     def open_writes(self) -> int:
         """How many writes a reader has to combine; ``compact`` brings this back to one."""
         return len(_since_snapshot(self._log.commits()))

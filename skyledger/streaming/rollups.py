@@ -92,8 +92,7 @@ def start_current_conditions(
         *(f"{name}.value AS {name}" for name in _CONDITION_TIMES),
         *(f"{name}.measured_at AS {time}" for name, time in _CONDITION_TIMES.items()),
     )
-    conditions.create()
-    return start_updates(rows, lambda batch, token: upsert_small(conditions, batch, token), progress, every)
+    return start_updates(rows, conditions, progress, every, upsert_small)
 
 
 def start_hourly_latest(

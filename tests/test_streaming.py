@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -58,11 +57,12 @@ def replay(spark, awkward, store, monkeypatch):
 
 def crashes_until_done(start) -> int:
     for crashes in range(10):
-        query = start()
-        with suppress(StreamingQueryException):
-            query.awaitTermination()
+        try:
+            start().awaitTermination()
             return crashes
-        assert "simulated crash" in str(query.exception())
+        except StreamingQueryException as error:
+            if "simulated crash" not in str(error):
+                raise
     pytest.fail("The service makes no progress.")
 
 

@@ -40,7 +40,8 @@ def fit_station_models(
         solution = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(features)), scaled.T @ changes)
         weights = solution.T / scale
         intercepts = changes.mean(axis=0) - weights @ centre
-        return pd.DataFrame([(*key, horizon, len(station), *model) for horizon, *model in zip(horizons, intercepts, weights)])
+        models = zip(horizons, intercepts, weights)
+        return pd.DataFrame([(*key, horizon, len(station), *model) for horizon, *model in models])
 
     by_name = ", ".join(f"weights[{place}] AS {name}" for place, name in enumerate(features))
     return (

@@ -36,7 +36,8 @@ def holdout_metrics(holdout: DataFrame, training_rows: int) -> DataFrame:
     return (
         error_metrics(holdout)
         .join(baseline, "horizon_hours")
-        .selectExpr("horizon_hours", f"{training_rows}L AS n_train", "n AS n_test", "mae", "rmse", "mape", "baseline_mae")
+        .withColumn("n_train", F.lit(training_rows).cast("bigint"))
+        .selectExpr("horizon_hours", "n_train", "n AS n_test", "mae", "rmse", "mape", "baseline_mae")
     )
 
 
@@ -52,12 +53,14 @@ def feature_importance(spark: SparkSession, models: ForecastModels, horizon: int
 def boosting_error_curve(models: ForecastModels, frame: DataFrame, every: int = 10) -> DataFrame:
     """The training and test error of each model cut to its first trees, from one pass over either side."""
     spark = frame.sparkSession
-    with staged(frame.select("is_train", feature_vector(models.features), *map(target_name, models.horizons)), "curve") as rows:
+    examples = frame.select("is_train", feature_vector(models.features), *map(target_name, models.horizons))
+    with staged(examples, "curve") as rows:
         sizes = rows.selectExpr("count_if(is_train)", "count_if(NOT is_train)").first()
 
         def squared_errors(case: tuple[int, bool]) -> list[float]:
             horizon, is_train = case
-            return models.regressors[horizon].evaluateEachIteration(rows.where(F.col("is_train") == is_train), "squared")
+            side = rows.where(F.col("is_train") == is_train)
+            return models.regressors[horizon].evaluateEachIteration(side, "squared")
 
         cases = list(product(models.horizons, (True, False)))
         curves = dict(zip(cases, in_parallel(spark, squared_errors, cases)))

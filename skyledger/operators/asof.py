@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import micros, micros_between
-from skyledger.operators.series import STATION, Running, Series, following, max_before
+from skyledger.operators.series import STATION, Running, Series, following, max_before, next_time
 
 
 def _along_timeline(
@@ -53,5 +53,5 @@ def with_nearest_reading(
 
 def with_next_reading_time(requests: DataFrame, time: str, readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``next_at``: the first time strictly after ``time`` of a reading with the same keys, or null."""
-    lookups = {"next_at": following(F.when(~F.col("is_request"), F.col("measured_at")))}
+    lookups = {"next_at": next_time(F.when(~F.col("is_request"), F.col("measured_at")))}
     return _along_timeline(requests, time, readings.select(*keys, "measured_at", "id"), keys, lookups)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import newest, newest_known
 from skyledger.functions.times import HOUR, floor_time
-from skyledger.operators.series import Series, following, previous
+from skyledger.operators.series import Series, following, max_before, next_time, previous
 from skyledger.schemas import MEASURES, MODEL_MEASURES
 
 # A report without precipitation means that there was none, so these never need interpolating.
@@ -39,13 +39,12 @@ def interpolate(rows: DataFrame, measures: Sequence[str], series: Series) -> Dat
     elapsed = f"unix_micros({series.order[0]})"
     neighbours, filled = {}, {}
     for measure in measures:
-        point = F.expr(f"if({measure} IS NULL, NULL, struct({elapsed} AS at, {measure} AS value))")
-        left, right = f"_before_{measure}", f"_after_{measure}"
-        neighbours |= {left: previous(point), right: following(point)}
-        share = f"try_divide({elapsed} - {left}.at, {right}.at - {left}.at)"
-        filled[measure] = F.expr(
-            f"coalesce({measure}, {left}.value + ({right}.value - {left}.value) * {share}, {left}.value)"
-        )
+        value, time = F.col(measure), F.expr(f"if({measure} IS NULL, NULL, {elapsed})")
+        left, left_at, right, right_at = (f"_{measure}_{part}" for part in ("left", "left_at", "right", "right_at"))
+        neighbours |= {left: previous(value), left_at: max_before(time)}
+        neighbours |= {right: following(value), right_at: next_time(time)}
+        share = f"try_divide({elapsed} - {left_at}, {right_at} - {left_at})"
+        filled[measure] = F.expr(f"coalesce({measure}, {left} + ({right} - {left}) * {share}, {left})")
     return series.running(rows, neighbours).withColumns(filled).drop(*neighbours) if measures else rows
 
 

@@ -54,12 +54,8 @@ def approx_monthly_quantiles(
 ) -> DataFrame:
     """Network-wide quantiles per measure and month, from mergeable sketches with a rank error near 1/accuracy."""
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketches = (
-        F.expr(f"struct(count({name}) AS n, percentile_approx(double({name}), array({shares}), {accuracy}) AS at)").alias(
-            name
-        )
-        for name in MEASURES
-    )
+    sketch = "struct(count({0}) AS n, percentile_approx(double({0}), array({1}), {2}) AS at) AS {0}"
+    sketches = (F.expr(sketch.format(measure, shares, accuracy)) for measure in MEASURES)
     return (
         observations.groupBy(_month(zone))
         .agg(*sketches)
@@ -81,7 +77,8 @@ def measure_densities(filled: DataFrame, measures: Sequence[str] = CHARTED_MEASU
 
 def monthly_temperature_boxes(filled: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """A box plot of temperature per station and month of the year."""
-    return Distribution.of(filled.select("station_id", _month(zone), "temp_c"), ["station_id", "month"], "temp_c").boxes()
+    by_month = filled.select("station_id", _month(zone), "temp_c")
+    return Distribution.of(by_month, ["station_id", "month"], "temp_c").boxes()
 
 
 def daily_precipitation(observations: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -91,7 +91,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
         "sunrise_at": parse_time(F.get("document.daily.sunrise", 0)),
         "sunset_at": parse_time(F.get("document.daily.sunset", 0)),
     }
-    overflows = " OR ".join(f"document.{path} IS NOT NULL AND {column} IS NULL" for column, path in _NUMBER_PATHS.items())
+    overflows = " OR ".join(f"document.{path} IS NOT NULL AND {name} IS NULL" for name, path in _NUMBER_PATHS.items())
     return (
         _parse(messages, PAYLOAD, _NUMBER_PATHS)
         .select("*", evaluated_once(reading))

@@ -14,7 +14,7 @@ are not cut, and without any long one the plan is a plain window.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -87,6 +87,11 @@ def following(value: Column) -> Running:
     )
 
 
+def next_time(time: Column) -> Running:
+    """``following`` for the series' own time. That never falls, which makes slices cheaper to summarise."""
+    return replace(following(time), summary=lambda column, _: F.min(column))
+
+
 def max_before(value: Column) -> Running:
     """The largest value in earlier rows."""
     return Running(

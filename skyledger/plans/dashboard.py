@@ -69,7 +69,7 @@ def refresh_dashboard(
         {
             "status_tiles": lambda: reports.status_tiles(stations, observations, alerts, now),
             "series_legend": lambda: reports.series_legend(observations, now, start, end, bucket),
-            "live_temperature": lambda: reports.series_between(observations, now - DAY, now, ["temp_c", "feels_like_c"]),
+            "last_day_series": lambda: reports.series_between(observations, now - DAY, now),
             "bucket_series": lambda: reports.bucket_series(charted, bucket),
             "daily_temperature_band": lambda: reports.daily_temperature_band(charted),
             "predicted_vs_actual_series": lambda: accuracy.predicted_vs_actual_series(paired, horizons),

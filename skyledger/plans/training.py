@@ -62,7 +62,8 @@ def train_station_models(observations: DataFrame, folder: ReportFolder, zone: st
     """Fit and publish a model for every station and horizon, and return their errors."""
     with staged(training_frame(observations, zone), "training") as frame:
         models = materialize(station_models.fit_station_models(frame))
-        folder.publish({"models": lambda: models, "metrics": lambda: station_models.evaluate_station_models(models, frame)})
+        metrics = station_models.evaluate_station_models(models, frame)
+        folder.publish({"models": lambda: models, "metrics": lambda: metrics})
     log.info("Published station models in %s", folder.location)
     return folder.read("metrics")
 

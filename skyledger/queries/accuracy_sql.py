@@ -44,12 +44,14 @@ UNION ALL SELECT station_id, predicted_for, 'actual', max(actual_temp_c), count(
 
 MAE_BY_HORIZON = f"""
 SELECT station_id, horizon_hours, '+' || horizon_hours || 'h' AS label, count(*) AS n, avg(abs(x)) AS mae,
-       CASE WHEN sum(abs_error_temp) < n THEN 'green' WHEN sum(abs_error_temp) < 2.5 * n THEN 'yellow' ELSE 'red' END AS band
+       CASE WHEN sum(abs_error_temp) < n THEN 'green'
+            WHEN sum(abs_error_temp) < 2.5 * n THEN 'yellow' ELSE 'red' END AS band
 FROM {RESIDUALS} GROUP BY 1, 2
 """
 
 FORECAST_HORIZONS = """
-SELECT DISTINCT station_id, horizon_hours, (dense_rank() OVER (PARTITION BY station_id ORDER BY horizon_hours))::INT AS place
+SELECT DISTINCT station_id, horizon_hours,
+       (dense_rank() OVER (PARTITION BY station_id ORDER BY horizon_hours))::INT AS place
 FROM predictions
 """
 
@@ -65,7 +67,8 @@ SELECT horizon_hours, bin, bin_low, bin_high, n, mean AS mean_residual FROM {his
 
 BIAS_BY_DECILE = f"""
 WITH scored AS {RESIDUALS},
-edges AS (SELECT horizon_hours, quantile_cont(actual, {[tenth / 10 for tenth in range(11)]}) AS edge FROM scored GROUP BY ALL)
+edges AS (SELECT horizon_hours, quantile_cont(actual, {[tenth / 10 for tenth in range(11)]}) AS edge
+          FROM scored GROUP BY ALL)
 SELECT horizon_hours, decile::INT AS decile, count(*) AS n, avg(actual) AS mean_actual, avg(x) AS mean_residual
 FROM scored JOIN (SELECT *, unnest(range(1, 11)) AS decile FROM edges) USING (horizon_hours)
 WHERE actual >= edge[decile] - 1e-9 AND actual < edge[decile + 1] - 1e-9 GROUP BY ALL
@@ -73,7 +76,8 @@ WHERE actual >= edge[decile] - 1e-9 AND actual < edge[decile + 1] - 1e-9 GROUP B
 
 MAE_BY_CALENDAR = f"""
 SELECT horizon_hours, calendar_part, part_value::INT AS part_value, count(*) AS n, avg(abs(x)) AS mae
-FROM (SELECT horizon_hours, x, unnest(['hour', 'month']) AS calendar_part, unnest([hour(issued), month(issued)]) AS part_value
+FROM (SELECT horizon_hours, x, unnest(['hour', 'month']) AS calendar_part,
+             unnest([hour(issued), month(issued)]) AS part_value
       FROM (SELECT *, timezone('Europe/Warsaw', {_ISSUED}) AS issued FROM {RESIDUALS}))
 GROUP BY ALL
 """
@@ -100,15 +104,16 @@ GROUP BY horizon_hours
 """
 
 FORECAST_SKILL = f"""
-SELECT coalesce(model_name, 'unknown') AS model_name, coalesce(model_version, 'unknown') AS model_version, horizon_hours,
-       count(*) AS n, avg(abs(pred_temp_c - actual.temp_c)) AS mae, avg(abs(base.temp_c - actual.temp_c)) AS baseline_mae,
-       1 - mae / nullif(baseline_mae, 0) AS skill
+SELECT coalesce(model_name, 'unknown') AS model_name, coalesce(model_version, 'unknown') AS model_version,
+       horizon_hours, count(*) AS n, avg(abs(pred_temp_c - actual.temp_c)) AS mae,
+       avg(abs(base.temp_c - actual.temp_c)) AS baseline_mae, 1 - mae / nullif(baseline_mae, 0) AS skill
 FROM predictions JOIN {_nearest("predicted_for")} actual USING (id) JOIN {_nearest(_ISSUED)} base USING (id)
 WHERE pred_temp_c + actual.temp_c + base.temp_c IS NOT NULL GROUP BY 1, 2, 3
 """
 
 ACCURACY_STREAM = f"""
-SELECT horizon_hours, timezone('UTC', predicted_for)::DATE AS target_date, count(*) AS n, avg(abs(x)) AS mae, avg(x) AS bias
+SELECT horizon_hours, timezone('UTC', predicted_for)::DATE AS target_date, count(*) AS n,
+       avg(abs(x)) AS mae, avg(x) AS bias
 FROM {RESIDUALS} GROUP BY ALL
 """
 

@@ -40,7 +40,8 @@ HISTORY_HITS = f"SELECT id AS observation_id, * EXCLUDE (id) FROM {rule_hits('ob
 UNLOGGED_HITS = _unlogged(rule_hits("observations"))
 
 BACKFILL_THEN_SCAN = f"""
-SELECT * EXCLUDE (observation_id), observation_id IS NULL AS from_backfill FROM ({_unlogged(rule_hits(_ENLARGED_HISTORY))})
+SELECT * EXCLUDE (observation_id), observation_id IS NULL AS from_backfill
+FROM ({_unlogged(rule_hits(_ENLARGED_HISTORY))})
 """
 
 TEMPERATURE_ANOMALIES = f"""
@@ -49,7 +50,8 @@ SELECT id, station_id, measured_at, temp_c, (count(*) OVER w)::INT AS history_n,
        history_mean + 2 * history_sd AS threshold_value
 FROM observations WHERE temp_c IS NOT NULL
 WINDOW w AS ({IN_ORDER} ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
-QUALIFY history_n >= 3 AND min(temp_c) OVER w < max(temp_c) OVER w AND abs(temp_c - history_mean) > 2 * history_sd + 1e-9
+QUALIFY history_n >= 3 AND min(temp_c) OVER w < max(temp_c) OVER w
+    AND abs(temp_c - history_mean) > 2 * history_sd + 1e-9
 """
 
 PRESSURE_JUMPS = f"""
@@ -92,9 +94,10 @@ SELECT station_id, alert_type, min(measured_at) AS started_at, max(measured_at)
        count(DISTINCT measured_at) AS readings, bool_or(severity = 'CRITICAL') AS any_critical,
        min(trigger_value) AS min_trigger, max(trigger_value) AS max_trigger
 FROM (
-    SELECT *, count(*) FILTER (pause > 3600e6) OVER (PARTITION BY station_id, alert_type ORDER BY measured_at) AS episode
-    FROM (SELECT *, epoch_us(measured_at)
-                    - lag(epoch_us(measured_at)) OVER (PARTITION BY station_id, alert_type ORDER BY measured_at) AS pause
+    SELECT *, count(*) FILTER (pause > 3600e6)
+              OVER (PARTITION BY station_id, alert_type ORDER BY measured_at) AS episode
+    FROM (SELECT *, epoch_us(measured_at) AS t,
+                 t - lag(t) OVER (PARTITION BY station_id, alert_type ORDER BY measured_at) AS pause
           FROM alerts WHERE measured_at IS NOT NULL))
 GROUP BY station_id, alert_type, episode
 """

@@ -63,7 +63,8 @@ SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) // 3600000000 AS missing_hou
         WHERE o.station_id = g.station_id AND measured_at >= gap_start AND measured_at < gap_end) AS rows_without_temp
 FROM (SELECT station_id, covered + INTERVAL 1 HOUR AS gap_start,
              lead(covered) OVER (PARTITION BY station_id ORDER BY covered) AS gap_end
-      FROM (SELECT DISTINCT station_id, {bucket("measured_at")} AS covered FROM observations WHERE temp_c IS NOT NULL)) g
+      FROM (SELECT DISTINCT station_id, {bucket("measured_at")} AS covered
+            FROM observations WHERE temp_c IS NOT NULL)) g
 WHERE gap_start < gap_end
 """
 
@@ -73,13 +74,15 @@ SELECT station_id, live, archive FROM firsts live JOIN firsts archive USING (sta
 WHERE live.raw_payload IS NOT NULL AND archive.raw_payload IS NULL)"""
 
 LIVE_ARCHIVE_DIFFERENCES = f"""
-SELECT station_id, measure, count(*) AS n, avg(x) AS mean_diff, avg(abs(x)) AS mean_abs_diff, max(abs(x)) AS max_abs_diff
+SELECT station_id, measure, count(*) AS n, avg(x) AS mean_diff, avg(abs(x)) AS mean_abs_diff,
+       max(abs(x)) AS max_abs_diff
 FROM {_long(_PAIRS, _COMPARED, "live.@::DOUBLE - archive.@")} WHERE x IS NOT NULL GROUP BY ALL
 """
 
 EXACT_NETWORK_COVERAGE = f"""
 SELECT date_trunc('month', {UTC_TIME})::DATE AS month_start, source, count(*) AS row_count,
-       count(DISTINCT station_id) AS station_count, count(DISTINCT (station_id, {bucket("measured_at")})) AS station_hours
+       count(DISTINCT station_id) AS station_count,
+       count(DISTINCT (station_id, {bucket("measured_at")})) AS station_hours
 FROM (SELECT *, unnest([if(raw_payload IS NULL, 'archive', 'live'), 'all']) AS source FROM observations) GROUP BY ALL
 """
 
@@ -103,7 +106,8 @@ shapes AS (
     FROM points GROUP BY measure HAVING span > 0)
 SELECT measure, point_no::INT AS point_no, n, x,
        sum(weight * exp(-pow((x - value) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
-FROM (SELECT *, lo - span / 2 + point_no * 2 * span / 999 AS x FROM (SELECT *, unnest(range(1000)) AS point_no FROM shapes))
+FROM (SELECT *, lo - span / 2 + point_no * 2 * span / 999 AS x
+      FROM (SELECT *, unnest(range(1000)) AS point_no FROM shapes))
 JOIN (SELECT measure, value, count(*) AS weight FROM points GROUP BY ALL) USING (measure)
 GROUP BY measure, point_no, n, x, h
 """
@@ -166,7 +170,8 @@ FROM ({TEMPERATURE_AUTOCORRELATION}) WHERE r IS NOT NULL QUALIFY place <= 5
 """
 
 _STEPS = f"""(
-SELECT station_id, {each("@ - lag(@) OVER w AS @", ["temp_c", "pressure_hpa"])} FROM {FILLED} WINDOW w AS ({IN_ORDER}))"""
+SELECT station_id, {each("@ - lag(@) OVER w AS @", ["temp_c", "pressure_hpa"])}
+FROM {FILLED} WINDOW w AS ({IN_ORDER}))"""
 
 STEP_CHANGE_QUANTILES = f"""
 SELECT station_id, count(*) AS n, quantile_cont(temp_c, 0.01) AS q01, quantile_cont(temp_c, 0.99) AS q99

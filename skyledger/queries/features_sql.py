@@ -1,6 +1,16 @@
 """The results of ``queries.features`` as DuckDB SQL."""
 
-from skyledger.queries.shared_sql import FILLED, IN_ORDER, LOCAL_TIME, MEASURES, NOW, bucket, correlation, each, interpolated
+from skyledger.queries.shared_sql import (
+    FILLED,
+    IN_ORDER,
+    LOCAL_TIME,
+    MEASURES,
+    NOW,
+    bucket,
+    correlation,
+    each,
+    interpolated,
+)
 
 _MODELLED = [measure for measure in MEASURES if measure != "visibility_m"]
 _HORIZONS = [1, 3, 6, 24]
@@ -13,7 +23,8 @@ sin(2 * pi() * month / 12) AS month_sin, cos(2 * pi() * month / 12) AS month_cos
 sin(2 * pi() * dayofweek / 7) AS dow_sin, cos(2 * pi() * dayofweek / 7) AS dow_cos"""
 
 _LONG_LAGS = "lag(temp_c::DOUBLE, @) OVER w AS temp_lag_@h, lag(pressure_hpa::DOUBLE, @) OVER w AS pressure_lag_@h"
-_SHORT_LAGS = "lag(humidity_pct::DOUBLE, @) OVER w AS humidity_lag_@h, lag(wind_speed_ms::DOUBLE, @) OVER w AS wind_lag_@h"
+_SHORT_LAGS = """lag(humidity_pct::DOUBLE, @) OVER w AS humidity_lag_@h,
+lag(wind_speed_ms::DOUBLE, @) OVER w AS wind_lag_@h"""
 _LAGS_AND_DELTAS = f"""
 {each(_LONG_LAGS, [1, 2, 3, 6, 12, 24, 48])}, {each(_SHORT_LAGS, [1, 3, 6, 24])},
 {each("temp_c - temp_lag_@h AS temp_delta_@h", [1, 3, 6])},
@@ -48,12 +59,15 @@ FROM observations GROUP BY 1, 2 HAVING count(observations.temp_c) > 0
 
 CALENDAR_FEATURES = f"SELECT id, station_id, measured_at, {_CALENDAR} FROM observations"
 
-LAG_DELTA_FEATURES = f"SELECT id, station_id, measured_at, {_LAGS_AND_DELTAS} FROM observations WINDOW w AS ({IN_ORDER})"
+LAG_DELTA_FEATURES = f"""
+SELECT id, station_id, measured_at, {_LAGS_AND_DELTAS} FROM observations WINDOW w AS ({IN_ORDER})
+"""
 
 ROLLING_FEATURES = f"SELECT id, station_id, measured_at, {_ROLLING} FROM observations WINDOW w AS ({IN_ORDER})"
 
 TARGETS_AND_SPLIT = _split(
-    f"SELECT id, station_id, measured_at, temp_c, {_TARGETS} FROM observations WINDOW w AS ({IN_ORDER})", "measured_at, id"
+    f"SELECT id, station_id, measured_at, temp_c, {_TARGETS} FROM observations WINDOW w AS ({IN_ORDER})",
+    "measured_at, id",
 )
 
 _HOURS = f"(SELECT *, hour_start AS measured_at, 0 AS id FROM ({RESAMPLE_HOURLY}))"
@@ -75,7 +89,8 @@ QUALIFY hours_seen >= 49 AND lead(id) OVER w IS NULL
 TOP_CORRELATED_FEATURES = f"""
 SELECT (row_number() OVER (ORDER BY round(abs_r, 9) DESC, feature))::INT AS place, feature, abs_r
 FROM (SELECT feature, abs({correlation("x", "target")}) AS abs_r
-      FROM (SELECT target_temp_1h AS target, * EXCLUDE (station_id, hour_start, is_train, {each("target_temp_@h", _HORIZONS)})
+      FROM (SELECT target_temp_1h AS target,
+                   * EXCLUDE (station_id, hour_start, is_train, {each("target_temp_@h", _HORIZONS)})
             FROM ({TRAINING_FRAME}) WHERE is_train)
       UNPIVOT (x FOR feature IN (COLUMNS(* EXCLUDE (target))))
       GROUP BY feature)

@@ -48,7 +48,8 @@ FROM (SELECT *, {_HORIZONS} FROM ({SERVING_FEATURES}))
 """
 
 STREAMED_CYCLE_TARGETS = f"""
-SELECT station_id, cycle_at, horizon_hours, hours_seen, base_hour + to_hours(horizon_hours) AS predicted_for, base_temp_c
+SELECT station_id, cycle_at, horizon_hours, hours_seen, base_hour + to_hours(horizon_hours) AS predicted_for,
+       base_temp_c
 FROM (SELECT station_id, cycle_at, {_HORIZONS}, count(DISTINCT {bucket("measured_at")})::INT AS hours_seen,
              {bucket("max(measured_at)")} AS base_hour, last(temp_c ORDER BY measured_at, id) AS base_temp_c
       FROM (SELECT DISTINCT station_id, {bucket("ingested_at")} + INTERVAL 1 HOUR AS cycle_at FROM observations)

@@ -25,7 +25,8 @@ _LISTS = ["time", *(field for field, _ in _ARCHIVE_FIELDS.values())]
 _REPAIRABLE = [name for name in _FIELDS if name not in ("temp_c", "feels_like_c", "weather_id")]
 
 _KELVIN = "(temp_c + 273.15)::DECIMAL(7,3) AS temp_k"
-_LABELS = "coalesce(weather_main, 'Unknown') AS weather_main, coalesce(weather_description, 'unknown') AS weather_description"
+_LABELS = """coalesce(weather_main, 'Unknown') AS weather_main,
+coalesce(weather_description, 'unknown') AS weather_description"""
 _IN_RANGE = f"{UTC_TIME}::DATE BETWEEN '2026-01-01' AND '2026-03-31'"
 
 
@@ -68,7 +69,8 @@ _OVERFLOW = " OR ".join(f"({number(path)} IS NOT NULL AND {name} IS NULL)" for n
 
 _CHECKED_MESSAGES = f"""(
 SELECT *, coalesce(stated_at, received_at) AS measured_at, stated_at IS NULL AS time_imputed,
-       CASE WHEN doc IS NULL THEN 'malformed' WHEN {_BAD_TYPE} THEN 'bad_type' WHEN {_OVERFLOW} THEN 'overflow' END AS problem
+       CASE WHEN doc IS NULL THEN 'malformed' WHEN {_BAD_TYPE} THEN 'bad_type'
+            WHEN {_OVERFLOW} THEN 'overflow' END AS problem
 FROM (SELECT *, {_TYPED}, {time_at("$.current.time")} AS stated_at,
              {time_at("$.daily.sunrise[0]")} AS sunrise_at, {time_at("$.daily.sunset[0]")} AS sunset_at
       FROM (SELECT *, {document("payload")} FROM live_messages)))"""
@@ -97,8 +99,9 @@ FROM {_CHECKED_MESSAGES} m
 """
 
 _REPAIRS = ", ".join(
-    f"if({name} IS NULL, {_stored(name, number(_LIVE_PATHS[name][0]), _FIELDS[name][1])}, NULL)::DECIMAL(13,3) AS {name}"
-    for name in _REPAIRABLE
+    f"if({name} IS NULL, {_stored(name, number(path), kind)}, NULL)::DECIMAL(13,3) AS {name}"
+    for name, (path, kind) in _LIVE_PATHS.items()
+    if name in _REPAIRABLE
 )
 
 REPARSE_STORED_PAYLOADS = f"""
@@ -119,7 +122,8 @@ _ENTRY_OVERFLOWS = " OR ".join(
 _ARCHIVE = f"""
 WITH docs AS (SELECT DISTINCT ON (doc_id) * FROM archive_documents),
 entries AS (
-    SELECT doc_id, entry_no::INT AS entry_no, station_id, {parsed_time("hourly.time[entry_no]")} AS measured_at, {_ENTRY_VALUES}
+    SELECT doc_id, entry_no::INT AS entry_no, station_id, {parsed_time("hourly.time[entry_no]")} AS measured_at,
+           {_ENTRY_VALUES}
     FROM (SELECT *, generate_subscripts(hourly.time, 1) AS entry_no FROM docs)),
 verdicts AS (
     SELECT doc_id, station_id,

@@ -90,11 +90,13 @@ HOURLY_LATEST_STREAM = HOURLY_LATEST
 
 LIVE_BUCKETS_STREAM = f"""
 SELECT station_id, {bucket("measured_at")} AS hour_start, count(*) AS readings,
-       avg({number("$.current.temperature_2m")}) AS avg_temp_c, avg({number("$.current.pressure_msl")}) AS avg_pressure_hpa,
+       avg({number("$.current.temperature_2m")}) AS avg_temp_c,
+       avg({number("$.current.pressure_msl")}) AS avg_pressure_hpa,
        avg({number("$.current.wind_speed_10m")}) AS avg_wind_speed_ms,
        max({number("$.current.wind_gusts_10m")}) AS max_wind_gust_ms
 FROM (SELECT DISTINCT ON (station_id, measured_at) *
-      FROM (SELECT *, {time_at("$.current.time")} AS measured_at FROM (SELECT *, {document("payload")} FROM live_messages))
+      FROM (SELECT *, {time_at("$.current.time")} AS measured_at
+            FROM (SELECT *, {document("payload")} FROM live_messages))
       WHERE measured_at IS NOT NULL ORDER BY message_id)
 GROUP BY ALL
 """

@@ -38,7 +38,8 @@ def correlation(x: str, y: str) -> str:
 
 def interpolated(rows: str, measures) -> str:
     """``rows`` with defaults applied and the remaining nulls of ``measures`` filled linearly in time."""
-    around = """last_value(@::DOUBLE IGNORE NULLS) OVER behind AS @_0, first_value(@::DOUBLE IGNORE NULLS) OVER ahead AS @_1,
+    around = """last_value(@::DOUBLE IGNORE NULLS) OVER behind AS @_0,
+        first_value(@::DOUBLE IGNORE NULLS) OVER ahead AS @_1,
         max(epoch_us(measured_at)) FILTER (WHERE @ IS NOT NULL) OVER behind AS @_t0,
         min(epoch_us(measured_at)) FILTER (WHERE @ IS NOT NULL) OVER ahead AS @_t1"""
     line = """CASE WHEN @_t1 > @_t0 THEN @_0 + (@_1 - @_0) * ((epoch_us(measured_at) - @_t0) / (@_t1 - @_t0))
@@ -64,7 +65,8 @@ def histogram(values: str, keys: str, bins: int) -> str:
     counts AS (
         SELECT {keys}, least(floor({bins} * (x - lo) / (hi - lo) + 1e-9), {bins - 1}) AS bin, count(*) AS hits
         FROM points JOIN ranges USING ({keys}) GROUP BY ALL)
-    SELECT {keys}, bin::INT AS bin, lo + bin * (hi - lo) / {bins} AS bin_low, lo + (bin + 1) * (hi - lo) / {bins} AS bin_high,
+    SELECT {keys}, bin::INT AS bin, lo + bin * (hi - lo) / {bins} AS bin_low,
+           lo + (bin + 1) * (hi - lo) / {bins} AS bin_high,
            coalesce(hits, 0) AS n, n / total / ((hi - lo) / {bins}) AS density, mean
     FROM (SELECT *, unnest(range({bins})) AS bin FROM ranges) LEFT JOIN counts USING ({keys}, bin))"""
 

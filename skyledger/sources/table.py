@@ -132,7 +132,8 @@ class Table:
             values[serial] = f"coalesce({values[serial]}, {last_serial + 1}L + monotonically_increasing_id())"
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*self.layout.sort_by)
-        return rows.selectExpr(*(f"cast({values[name]} AS {kind}) AS {name}" for name, kind in self.layout.columns.items()))
+        typed = (f"cast({values[name]} AS {kind}) AS {name}" for name, kind in self.layout.columns.items())
+        return rows.selectExpr(*typed)
 
     def _last_serial(self, commits: Sequence[Commit]) -> int:
         if not commits:

@@ -7,6 +7,7 @@ import math
 from datetime import timedelta
 from random import Random
 
+from skyledger.functions.times import HOUR, MICROSECOND
 from skyledger.queries.snapshot import AS_OF
 from skyledger.schemas import LIVE_FIELDS
 from skyledger.sources.landed import WMO_CODES
@@ -55,7 +56,8 @@ ODD_TIMES = [
     "2026-04-01T10:08:09-03:30",
     "2024-02-29T23:59:59",
 ]
-ODD_NUMBERS = ["7", "NaN", "", True, [7], {"value": 7}, None, 2.5, -2.5, 1.0005, -1.2345, 999.9996, 9800, -9999, 4e4, 1e12]
+NOT_NUMBERS = ["7", "NaN", "", True, [7], {"value": 7}]
+ODD_NUMBERS = [*NOT_NUMBERS, None, 2.5, -2.5, 1.0005, -1.2345, 999.9996, 9800, -9999, 4e4, 1e12]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -80,7 +82,12 @@ def awkward_tables() -> dict[str, list[dict]]:
         "observations": observations,
         "poll_responses": polls + polls[::9],
         "live_messages": [
-            {"message_id": 3 * place, "station_id": station, "received_at": AS_OF + timedelta(seconds=place), "payload": text}
+            {
+                "message_id": 3 * place,
+                "station_id": station,
+                "received_at": AS_OF + timedelta(seconds=place),
+                "payload": text,
+            }
             for place, (station, text) in enumerate(payloads)
         ],
         "archive_documents": _documents(),
@@ -171,8 +178,10 @@ def _documents() -> list[dict]:
         document(5, range(270, 290), BUSY),
         document(5, range(270, 290), BUSY),
         document(4, range(100, 280), PATCHY, temperature_2m=[hour % 11 * 3.7 for hour in range(180)]),
-        document(3, [0, 1, 1, 2], SILENT, temperature_2m=[None, math.nan, 3.0, -1.2345], snowfall=[0.7, None, 0.0005, 0.0105]),
-        document(6, [2, 3, -1885, -1884], SILENT, cloud_cover=[0.5, 1.5, -0.5, 2.49], weather_code=[56.0, None, 0.0, 70.6]),
+        document(
+            3, [0, 1, 1, 2], SILENT, temperature_2m=[None, math.nan, 3.0, -1.2345], snowfall=[0.7, None, 0.0005, 0.0105]
+        ),
+        document(6, [2, 3, -1885, -1884], SILENT, cloud_cover=[0.5, 1.5, -0.5, 2.49], weather_code=[56, None, 0, 70.6]),
         document(7, [0], UNLISTED),
         document(8, []),
         {**document(9, [0]), "hourly": None},
@@ -190,7 +199,7 @@ def _alerts(random: Random, observations: list[dict]) -> list[dict]:
     rows = [
         {
             "station_id": reading["station_id"],
-            "created_at": AS_OF - timedelta(hours=random.choice([-1, 0, 0.1, 24, 168]), microseconds=random.randint(-1, 1)),
+            "created_at": AS_OF - random.choice([-1, 0, 0.1, 24, 168]) * HOUR - random.randint(-1, 1) * MICROSECOND,
             "alert_type": random.choice(["TEMP_ANOMALY", "PRESSURE_DROP", "HIGH_WIND", "LOW_VISIBILITY", "high_wind"]),
             "severity": random.choice(["INFO", "WARNING", "CRITICAL", "critical"]),
             "message": random.choice([None, "", " padded ", 'two\nlines, "quoted" \\ żółć 😀']),

@@ -34,15 +34,24 @@ def records(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignoring: tuple[str, ...] = ()) -> None:
     """The same columns, types and rows, in any row order and with floats equal to nine digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    actual, expected = (rows.select([name for name in rows.column_names if name not in ignoring]) for rows in (actual, expected))
+    actual = actual.select([name for name in actual.column_names if name not in ignoring])
+    expected = expected.select([name for name in expected.column_names if name not in ignoring])
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(records(actual), records(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{actual.column_names}: {got} is not {wanted}"
 
 
+def assert_matches(rows: DataFrame, sql: str, folder: str) -> None:
+    """The SQL has rows, and ``rows`` agrees with it on the columns that it states."""
+    expected = run_sql(sql, folder)
+    assert expected.num_rows > 0
+    assert_same(rows.select(expected.column_names), expected)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, without the zone in which timestamps happen to be shown."""
+    return [(field.name, str(field.type).split(", tz=")[0]) for field in table.schema]
 
 
 def _plain(value: object) -> object:

@@ -48,4 +48,5 @@ def test_percentage_errors_leave_out_actuals_near_zero(spark):
 
 def test_the_largest_actual_is_in_no_decile(spark):
     scored = spark.range(11).selectExpr("1 AS horizon_hours", "double(id) AS actual", "0D AS residual")
-    assert records(bias_by_decile(scored), "decile", "n", "mean_actual") == [(tenth + 1, 1, tenth) for tenth in range(10)]
+    deciles = records(bias_by_decile(scored), "decile", "n", "mean_actual")
+    assert deciles == [(tenth + 1, 1, tenth) for tenth in range(10)]

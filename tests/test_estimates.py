@@ -23,7 +23,8 @@ def assert_rank(estimate: float, values: list[float], share: float, error: float
 
 
 def test_densities(spark, folder):
-    estimated, exact = exploration.measure_densities(spark, folder).toArrow(), run_sql(exploration_sql.EXACT_DENSITIES, folder)
+    estimated = exploration.measure_densities(spark, folder).toArrow()
+    exact = run_sql(exploration_sql.EXACT_DENSITIES, folder)
     assert_same(estimated, exact, ignoring=("density",))
     peaks = dict(records(exact.group_by("measure").aggregate([("density", "max")])))
     for got, wanted in zip(records(estimated), records(exact)):
@@ -32,7 +33,7 @@ def test_densities(spark, folder):
 
 
 def test_monthly_quantiles(spark, folder):
-    exact = {(measure, month): values for measure, month, values in records(run_sql(exploration_sql.SORTED_MONTHLY_VALUES, folder))}
+    exact = {row[:2]: row[2] for row in records(run_sql(exploration_sql.SORTED_MONTHLY_VALUES, folder))}
     estimates = records(exploration.approx_measure_quantiles(spark, folder))
     assert len(estimates) == 5 * len(exact)
     for measure, month, percent, count, estimate in estimates:
@@ -42,7 +43,8 @@ def test_monthly_quantiles(spark, folder):
 
 def test_error_bands(spark, folder):
     exact = records(run_sql(accuracy_sql.SORTED_MISSES, folder))
-    for (horizon, count, *offsets), (wanted, misses) in zip(records(accuracy.approx_error_bands(spark, folder)), exact, strict=True):
+    estimates = records(accuracy.approx_error_bands(spark, folder))
+    for (horizon, count, *offsets), (wanted, misses) in zip(estimates, exact, strict=True):
         assert (horizon, count) == (wanted, len(misses))
         for offset, share in zip(offsets, (0.05, 0.5, 0.95)):
             assert_rank(offset, misses, share, 0.002)

@@ -77,7 +77,10 @@ def test_serving_needs_the_longest_lag(spark, hours, served):
 
 def test_a_complete_series_loses_72_rows_and_splits_four_to_one(spark):
     observations = spark.range(56_455).selectExpr(
-        "id", "1L AS station_id", "timestamp_seconds(id * 3600) AS measured_at", *(f"id % 7 AS {name}" for name in MODEL_MEASURES)
+        "id",
+        "1L AS station_id",
+        "timestamp_seconds(id * 3600) AS measured_at",
+        *(f"id % 7 AS {name}" for name in MODEL_MEASURES),
     )
     assert records(training_frame(observations).groupBy("is_train").count()) == [(False, 11_277), (True, 45_106)]
 

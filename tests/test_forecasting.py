@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -16,18 +18,12 @@ from skyledger.queries.snapshot import AS_OF, Workspace, read
 from skyledger.sources.report import ReportFolder
 from tests.awkward import BLANK, PATCHY, SINGLE, UNLISTED
 from tests.building import readings
-from tests.comparing import assert_same, records, run_sql
-
-
-def assert_stated_columns(rows, sql: str, folder: str) -> None:
-    expected = run_sql(sql, folder)
-    assert expected.num_rows > 0
-    assert_same(rows.select(expected.column_names), expected)
+from tests.comparing import assert_matches, assert_same, records, run_sql
 
 
 def test_training_publishes_models_with_their_diagnostics(trained, models, awkward):
     assert (models.horizons, models.features) == ([1, 3, 6, 24], FEATURES)
-    assert_stated_columns(trained.read("metrics"), forecasting_sql.HOLDOUT_BASELINES, awkward)
+    assert_matches(trained.read("metrics"), forecasting_sql.HOLDOUT_BASELINES, awkward)
     assert trained.read("metrics").where("mae > rmse").isEmpty()
     for section in ("residual_histogram", "bias_by_decile", "mae_by_calendar", "residual_autocorrelation"):
         assert trained.read(section).select("horizon_hours").distinct().count() == 4
@@ -36,8 +32,9 @@ def test_training_publishes_models_with_their_diagnostics(trained, models, awkwa
 def test_reloaded_models_score_the_holdout_as_the_fitted_ones_did(spark, trained, awkward):
     holdout = forecasting.score_holdout(spark, awkward)
     assert_same(holdout, trained.read("holdout"))
-    assert_stated_columns(holdout, forecasting_sql.HOLDOUT_ROWS, awkward)
-    assert_same(error_metrics(holdout).select("horizon_hours", "mae"), trained.read("metrics").select("horizon_hours", "mae"))
+    assert_matches(holdout, forecasting_sql.HOLDOUT_ROWS, awkward)
+    errors = ["horizon_hours", "mae", "rmse", "mape"]
+    assert_same(error_metrics(holdout).select(errors), trained.read("metrics").select(errors))
 
 
 def test_fitting_does_not_depend_on_how_rows_are_partitioned(spark, sample):
@@ -54,7 +51,7 @@ def test_training_on_too_little_history_keeps_the_earlier_models(spark, trained)
 
 def test_the_error_curve_ends_at_the_reported_error(spark, trained, awkward):
     curve = forecasting.boosting_error_curve(spark, awkward)
-    assert records(curve, "horizon_hours", "trees") == [(horizon, trees) for horizon in (1, 3, 6, 24) for trees in (10, 20)]
+    assert records(curve, "horizon_hours", "trees") == list(product((1, 3, 6, 24), (10, 20)))
     end = curve.where("trees = 20").selectExpr("horizon_hours", "n_train", "n_test", "test_rmse AS rmse")
     assert_same(end, trained.read("metrics").select(end.columns))
     errors = [error for *_, error in records(curve, "horizon_hours", "trees", "train_rmse")]
@@ -75,14 +72,14 @@ def test_a_cycle_forecasts_and_verifies_only_stations_with_enough_hours(spark, m
     stored = predictions.read().count()
     cycle = prediction_cycle(work.read("observations"), models, predictions, AS_OF)
 
-    assert_stated_columns(cycle.added, forecasting_sql.CYCLE_TARGETS, awkward)
+    assert_matches(cycle.added, forecasting_sql.CYCLE_TARGETS, awkward)
     outputs = models.predict(serving_features(work.read("observations"), AS_OF))
     expected = outputs.selectExpr("station_id", "horizon_hours", "cast(predicted AS decimal(7,3)) AS pred_temp_c")
     assert_same(cycle.added.select(expected.columns).dropna(), expected)
     assert records(cycle.skipped_stations) == [(station,) for station in sorted(skipped)]
     fillable = records(run_sql(accuracy_sql.FILL_PREDICTION_ACTUALS, awkward), "id", "station_id", "filled")
     older = cycle.verified.where("base_hour IS NULL")
-    assert records(older, "id") == [(row_id,) for row_id, station, filled in fillable if filled and station not in skipped]
+    assert records(older, "id") == [(key,) for key, station, filled in fillable if filled and station not in skipped]
 
     prediction_cycle(work.read("observations"), models, predictions, AS_OF)
     assert len(set(records(predictions.read(), "id"))) == stored + 2 * cycle.added.count()
@@ -90,13 +87,13 @@ def test_a_cycle_forecasts_and_verifies_only_stations_with_enough_hours(spark, m
 
 def test_backtests_beat_no_change(spark, medium_sample):
     folds = forecasting.walk_forward_backtest(spark, medium_sample)
-    assert_stated_columns(folds, forecasting_sql.BACKTEST_BASELINES, medium_sample)
+    assert_matches(folds, forecasting_sql.BACKTEST_BASELINES, medium_sample)
     assert folds.where("mae <= rmse AND mae < baseline_mae").count() == 3
 
 
 def test_tuning_marks_the_depth_with_the_lowest_error(spark, medium_sample):
     depths = forecasting.tune_tree_depth(spark, medium_sample)
-    assert_stated_columns(depths, forecasting_sql.TUNING_BASELINES, medium_sample)
+    assert_matches(depths, forecasting_sql.TUNING_BASELINES, medium_sample)
     best, *others = depths.orderBy("valid_mae").collect()
     assert best.is_best and best.valid_mae < best.baseline_mae
     assert not any(row.is_best for row in others)
@@ -105,13 +102,15 @@ def test_tuning_marks_the_depth_with_the_lowest_error(spark, medium_sample):
 def test_station_models_beat_no_change_and_ignore_other_stations(spark, medium_sample, tmp_path):
     observations, folder = read(spark, medium_sample, "observations"), ReportFolder(spark, tmp_path)
     together = train_station_models(observations, folder)
-    assert_stated_columns(together, forecasting_sql.STATION_BASELINES, medium_sample)
+    assert_matches(together, forecasting_sql.STATION_BASELINES, medium_sample)
     assert np.isfinite(records(together, "mae")).all()
-    gains = together.where("n_train > 500 AND horizon_hours IN (3, 6)").groupBy("horizon_hours").agg(F.expr("avg(baseline_mae - mae)"))
+    long_histories = together.where("n_train > 500 AND horizon_hours IN (3, 6)")
+    gains = long_histories.groupBy("horizon_hours").agg(F.expr("avg(baseline_mae - mae)"))
     assert [gain > 0 for _, gain in records(gains)] == [True, True]
 
     one = together.where("horizon_hours = 3").first()
     own = F.col("station_id") == one.station_id
     assert_same(train_station_models(observations.where(own), folder), together.where(own))
     scored = predict_by_station(load_station_model(folder, one.station_id, 3), training_frame(spark, medium_sample))
-    assert scored.where("NOT is_train").selectExpr("avg(abs(predicted - target_temp_3h))").first()[0] == pytest.approx(one.mae)
+    (error,) = scored.where("NOT is_train").selectExpr("avg(abs(predicted - target_temp_3h))").first()
+    assert error == pytest.approx(one.mae)

@@ -39,7 +39,8 @@ def test_time_text_is_utc_and_must_name_a_real_time(spark):
         "2026-03-08T02:30:07-09:00": utc(2026, 3, 8, 2, 30, 7),
         "0001-01-01T00:00": utc(1, 1, 1),
     }
-    invalid = [None, "", "2026", "2026-01-20", "2025-02-29T00:00", "2026-13-01T00:00", "0000-01-01T00:00", " 2024-01-20T12:15"]
+    misshapen = [None, "", "2026", "2026-01-20", " 2024-01-20T12:15"]
+    invalid = [*misshapen, "2025-02-29T00:00", "2026-13-01T00:00", "0000-01-01T00:00"]
     assert_maps(spark, parse_time, valid | dict.fromkeys(invalid))
 
 
@@ -91,7 +92,8 @@ def possibly_damaged(draw) -> str:
     """JSON text, half of the time with a made-up defect."""
     text = json_text.dumps(draw(OBJECTS), indent=draw(st.sampled_from([None, 1])), ensure_ascii=draw(st.booleans()))
     cut, junk = draw(st.integers(0, len(text))), draw(st.sampled_from(',]}"x{'))
-    return draw(st.sampled_from([text, text, text, text[:cut], text[:cut] + junk + text[cut:], text[:cut] + text[cut + 1 :]]))
+    head, tail = text[:cut], text[cut:]
+    return draw(st.sampled_from([text, text, text, head, head + junk + tail, head + tail[1:]]))
 
 
 def read_with_python(text: str) -> tuple:

@@ -7,7 +7,14 @@ from decimal import Decimal
 import pytest
 
 from skyledger.operators import live
-from skyledger.plans.loading import ArchiveCounts, MessageCounts, backfill_archive, catch_up, load_messages, publish_polls
+from skyledger.plans.loading import (
+    ArchiveCounts,
+    MessageCounts,
+    backfill_archive,
+    catch_up,
+    load_messages,
+    publish_polls,
+)
 from skyledger.plans.updating import repair_from_payloads
 from skyledger.queries import loading
 from skyledger.queries.snapshot import AS_OF, BACKFILL_START, Workspace, read
@@ -19,7 +26,8 @@ from tests.comparing import assert_same, records
 @pytest.fixture
 def ingest(spark, store, codes):
     def run(*payloads):
-        return load_messages(messages(spark, payloads), store.table("observations"), store.table("rejected_messages"), codes)
+        tables = store.table("observations"), store.table("rejected_messages")
+        return load_messages(messages(spark, payloads), *tables, codes)
 
     return run
 
@@ -29,7 +37,8 @@ def backfill(spark, store, codes):
     def run(*documents, now=AS_OF):
         stations = frame(spark, STATIONS, [{"station_id": 1, "lat": 50, "lon": 20}])
         tables = store.table("observations"), store.table("rejected_documents")
-        return backfill_archive(frame(spark, ARCHIVE_DOCUMENTS, documents), *tables, stations, codes, date(2026, 3, 20), now=now)
+        landed = frame(spark, ARCHIVE_DOCUMENTS, documents)
+        return backfill_archive(landed, *tables, stations, codes, date(2026, 3, 20), now=now)
 
     return run
 
@@ -63,7 +72,7 @@ def test_the_last_of_a_repeated_key_counts(spark):
 
 def test_loading_messages_again_adds_nothing(ingest, store):
     # The second payload is deliberately cut off.
-    payloads = [payload(cloud_cover="few"), '{"current', payload(cloud_cover=4e4), payload(cloud_cover=1), payload(cloud_cover=2)]
+    payloads = [payload(cloud_cover="few"), '{"current', *(payload(cloud_cover=value) for value in (4e4, 1, 2))]
     assert ingest(*payloads) == MessageCounts(inserted=1, duplicate=1, rejected=3)
     assert ingest(*payloads) == MessageCounts(inserted=0, duplicate=2, rejected=3)
     assert records(store.table("observations").read(), "clouds_pct") == [(1,)]

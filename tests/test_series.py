@@ -38,7 +38,7 @@ def histories() -> list[list[dict]]:
                 "id": next(ids),
                 "station_id": station,
                 "measured_at": at(min(step, 200) + random.randint(0, 2)),
-                "visibility_m": None if 60 < step < 150 or step < 25 or random.random() < 0.3 else random.randint(-9, 99),
+                "visibility_m": None if step % 125 < 70 or random.random() < 0.3 else random.randint(-9, 99),
             }
             for step in range(length)
         ]
@@ -63,13 +63,16 @@ def test_running_functions_match_brute_force(spark, rows, histories, slice_rows)
     for history in histories:
         values = [row["visibility_m"] for row in history]
         for place, row in enumerate(history):
-            before, after, known = ([v for v in part if v is not None] for part in (values[:place], values[place + 1 :], values))
+            parts = values[:place], values[place + 1 :], values
+            before, after, known = ([value for value in part if value is not None] for part in parts)
+            nearest = [None, *before][-1], [*after, None][0]
             total = sum(known) if known else None
-            expected.append((row["id"], [None, *before][-1], [*after, None][0], max(before, default=None), sum(before), total))
+            expected.append((row["id"], *nearest, max(before, default=None), sum(before), total))
 
     with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
         series = Series.sliced(rows)
-    functions = {function.__name__: function(F.col("value")) for function in (previous, following, max_before, sum_before, series_sum)}
+    kinds = (previous, following, max_before, sum_before, series_sum)
+    functions = {kind.__name__: kind(F.col("value")) for kind in kinds}
     assert series.cuts is not None
     assert records(series.running(rows, functions), "id", *functions) == sorted(expected)
 

@@ -31,7 +31,8 @@ def failing(spark):
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    notes(spark, (-4, "old"), (70, "older")).selectExpr("bigint(id) AS id", "note").write.parquet(str(tmp_path / "plain"))
+    history = notes(spark, (-4, "old"), (70, "older")).selectExpr("bigint(id) AS id", "note")
+    history.write.parquet(str(tmp_path / "plain"))
     return Table(spark, tmp_path / "my, notes", NOTES).create(starting_from=tmp_path / "plain")
 
 
@@ -112,7 +113,8 @@ def test_a_folder_topic_numbers_messages_in_time_order(spark, tmp_path):
     topic = open_topic(spark, tmp_path)
     for first in (0, 50):
         numbers = spark.range(first, first + 50).repartition(4)
-        topic.publish(numbers.selectExpr("-id AS source_id", "1 AS station_id", "timestamp_micros(id) AS received_at", "'ż\\n' AS payload"))
+        columns = ("-id AS source_id", "1 AS station_id", "timestamp_micros(id) AS received_at", "'ż\\n' AS payload")
+        topic.publish(numbers.selectExpr(*columns))
     published = records(topic.read().select("message_id", F.unix_micros("received_at"), "payload"))
     assert [row[1:] for row in published] == [(micros, "ż\n") for micros in range(100)]
 
@@ -126,7 +128,9 @@ def test_kafka_records_carry_station_and_payload(spark):
         "maxOffsetsPerTrigger": "10",
     }
     sent = to_kafka_records(spark.sql("SELECT 5L AS source_id, 7L AS station_id, now() AS received_at, 'ż' AS payload"))
-    delivered = sent.selectExpr("binary(key) AS key", "binary(value) AS value", "0 AS partition", "0L AS offset", "now() AS timestamp")
+    delivered = sent.selectExpr(
+        "binary(key) AS key", "binary(value) AS value", "0 AS partition", "0L AS offset", "now() AS timestamp"
+    )
     assert records(from_kafka_records(delivered), "station_id", "payload") == [(7, "ż")]
 
 

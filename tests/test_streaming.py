@@ -23,7 +23,7 @@ from skyledger.streaming.detector import start_detector
 from skyledger.streaming.forecaster import start_forecaster
 from skyledger.streaming.ingest import start_ingest
 from tests.building import NOON, frame, readings
-from tests.comparing import assert_same, records, run_sql
+from tests.comparing import assert_matches, assert_same, records, run_sql
 
 DELIVERIES = 3
 
@@ -41,9 +41,9 @@ def replay(spark, awkward, store, monkeypatch):
         raise OSError("simulated crash")
 
     def run(start, **arrival_orders):
-        tables = {name: pq.read_table(f"{awkward}/{name}.parquet").sort_by(order) for name, order in arrival_orders.items()}
         for piece in range(DELIVERIES):
-            for name, rows in tables.items():
+            for name, order in arrival_orders.items():
+                rows = pq.read_table(f"{awkward}/{name}.parquet").sort_by(order)
                 first, end = (len(rows) * edge // DELIVERIES for edge in (piece, piece + 1))
                 store.table(name).append(spark.createDataFrame(rows[first:end]))
             with monkeypatch.context() as patch:
@@ -66,17 +66,14 @@ def crashes_until_done(start) -> int:
     pytest.fail("The service makes no progress.")
 
 
-def assert_matches(rows, sql: str, folder: str) -> None:
-    expected = run_sql(sql, folder)
-    assert_same(rows.select(expected.column_names), expected)
-
-
 def test_ingest(replay, store, codes, awkward):
     source, observations, rejects = map(store.table, ("live_messages", "observations", "rejected_messages"))
     observations.create(starting_from=f"{awkward}/observations.parquet")
-    replay(lambda: start_ingest(source.stream(), observations, rejects, codes, store.progress("ingest")), live_messages="message_id")
+    progress = store.progress("ingest")
+    replay(lambda: start_ingest(source.stream(), observations, rejects, codes, progress), live_messages="message_id")
     assert_matches(observations.appended(), loading_sql.INGEST_LIVE_STREAM, awkward)
-    rejected = f"SELECT message_id AS source_id, outcome AS reason FROM ({loading_sql.LIVE_MESSAGE_OUTCOMES}) WHERE measured_at IS NULL"
+    outcomes = loading_sql.LIVE_MESSAGE_OUTCOMES
+    rejected = f"SELECT message_id AS source_id, outcome AS reason FROM ({outcomes}) WHERE measured_at IS NULL"
     assert_matches(rejects.read(), rejected, awkward)
     assert observations.read().groupBy("id").count().where("count > 1").isEmpty()
 
@@ -84,10 +81,13 @@ def test_ingest(replay, store, codes, awkward):
 def test_detector(replay, store, awkward):
     source, alerts, rejects = map(store.table, ("live_messages", "alerts", "unreadable_messages"))
     topic = store.topic("alert_messages")
-    replay(lambda: start_detector(source.stream(), alerts, topic, rejects, store.progress("detector")), live_messages="message_id")
-    published = topic.read().select(alert_fields("payload", "message_id").alias("alert")).select("alert.*")
-    assert_matches(published.withColumn("measured_at", F.to_timestamp("measured_at")), alerts_sql.DETECTED_ALERTS, awkward)
-    assert records(alerts.read(), "message_id", "alert_type", "message") == records(published, "message_id", "alert_type", "message")
+    progress = store.progress("detector")
+    replay(lambda: start_detector(source.stream(), alerts, topic, rejects, progress), live_messages="message_id")
+    fields = topic.read().select(alert_fields("payload", "message_id").alias("alert")).select("alert.*")
+    published = fields.withColumn("measured_at", F.to_timestamp("measured_at"))
+    assert_matches(published, alerts_sql.DETECTED_ALERTS, awkward)
+    shared = ("message_id", "alert_type", "measured_at", "message")
+    assert records(alerts.read(), *shared) == records(published, *shared)
     assert len(set(records(alerts.read().where("created_at IS NOT NULL"), "id"))) == published.count()
 
 
@@ -107,8 +107,20 @@ def test_alert_feed(replay, store, awkward):
     ("start", "layout", "source", "order", "sql"),
     [
         (rollups.start_hourly_latest, rollups.HOURLY_LATEST, "observations", "id", reports_sql.HOURLY_LATEST_STREAM),
-        (rollups.start_current_conditions, rollups.CURRENT_CONDITIONS, "observations", "id", reports_sql.CURRENT_CONDITIONS_STREAM),
-        (rollups.start_live_buckets, rollups.LIVE_BUCKETS, "live_messages", "message_id", reports_sql.LIVE_BUCKETS_STREAM),
+        (
+            rollups.start_current_conditions,
+            rollups.CURRENT_CONDITIONS,
+            "observations",
+            "id",
+            reports_sql.CURRENT_CONDITIONS_STREAM,
+        ),
+        (
+            rollups.start_live_buckets,
+            rollups.LIVE_BUCKETS,
+            "live_messages",
+            "message_id",
+            reports_sql.LIVE_BUCKETS_STREAM,
+        ),
     ],
     ids=["hourly_latest", "current_conditions", "live_buckets"],
 )
@@ -147,7 +159,8 @@ def test_a_nearer_reading_without_a_temperature_withdraws_a_match(spark, store,
 
 def test_forecaster(replay, store, models, awkward):
     observations, predictions = store.table("observations"), store.table("predictions")
-    replay(lambda: start_forecaster(observations, models, predictions, store.progress("forecaster")), observations="ingested_at")
+    progress = store.progress("forecaster")
+    replay(lambda: start_forecaster(observations, models, predictions, progress), observations="ingested_at")
     stored = predictions.read()
     assert_matches(stored, forecasting_sql.STREAMED_CYCLE_TARGETS, awkward)
     assert len(set(records(stored.where("pred_temp_c IS NOT NULL"), "id"))) == stored.count()
@@ -156,11 +169,11 @@ def test_forecaster(replay, store, models, awkward):
     (last_cycle,) = max(records(stored, "cycle_at"))
     for cycle_at in (last_cycle, last_cycle - timedelta(hours=30)):
         arrived = observations.read().where(F.col("ingested_at") < cycle_at)
-        on_demand = models.forecast(serving_features(arrived, cycle_at))
+        streamed = stored.where(F.col("cycle_at") == cycle_at)
+        on_demand = models.forecast(serving_features(arrived, cycle_at)).join(streamed, "station_id", "left_semi")
         compared = ["station_id", "horizon_hours", "double(pred_temp_c) AS forecast"]
-        assert_same(stored.where(F.col("cycle_at") == cycle_at).selectExpr(*compared), on_demand.join(
-            stored.where(F.col("cycle_at") == cycle_at), "station_id", "left_semi"
-        ).selectExpr(*compared))
+        assert not streamed.isEmpty()
+        assert_same(streamed.selectExpr(*compared), on_demand.selectExpr(*compared))
 
 
 def test_all_services_together_handle_every_message_once(spark, trained, awkward):

@@ -15,13 +15,14 @@ from skyledger.queries.catalog import all_queries
 from skyledger.schemas import POLL_RESPONSES
 from skyledger.sources import database
 from skyledger.sources.files import write_files
-from skyledger.sources.landed import read_archive, read_landed, standard_weather_codes
+from skyledger.sources.landed import read_archive, standard_weather_codes, stream_landed
 from skyledger.sources.table import Table
 from skyledger.streaming import alert_feeds, rollups
 from skyledger.streaming.accuracy import DAILY_ACCURACY, start_accuracy_tracker
 from skyledger.streaming.detector import start_detector
 from skyledger.streaming.forecaster import start_forecaster
 from skyledger.streaming.ingest import start_ingest
+from skyledger.streaming.publisher import start_publisher
 from skyledger.streaming.services import Services
 
 COMMANDS: dict[str, Callable] = {}
@@ -60,9 +61,10 @@ def compact(store, table):
 
 
 @command
-def publish(spark, source, messages, rejects, source_format="parquet"):
+def publish(spark, source, messages, rejects, progress, source_format="parquet", every=None):
     """Stamp the provider's landed responses and publish them as live messages."""
-    loading.publish_polls(read_landed(spark, source, POLL_RESPONSES, source_format), messages, rejects)
+    responses = stream_landed(spark, source, POLL_RESPONSES, source_format)
+    return start_publisher(responses, messages, rejects, progress, every)
 
 
 @command

@@ -12,31 +12,25 @@ from skyledger.functions.times import DAY, as_utc, within
 from skyledger.operators import accuracy, alert_log, reports
 from skyledger.session import materialize
 from skyledger.sources.report import ReportFolder
-from skyledger.sources.store import Store
+from skyledger.sources.store import STORE_TABLES, Store
 
 log = logging.getLogger(__name__)
 
 DEFAULT_RANGE = 7 * DAY
 
 
-def register_views(
-    observations: DataFrame, alerts: DataFrame, predictions: DataFrame, now: datetime | None = None
-) -> None:
-    """Offer the three tables, ``last_24_hours`` and ``prediction_accuracy`` to ``spark.sql``."""
-    views = {
-        "observations": observations,
-        "alerts": alerts,
-        "predictions": predictions,
-        "last_24_hours": reports.recent_readings(observations, now),
-        "prediction_accuracy": accuracy.prediction_accuracy(predictions, observations),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+def register_views(observations: DataFrame, predictions: DataFrame, now: datetime | None = None) -> None:
+    """Offer ``last_24_hours`` and ``prediction_accuracy`` to ``spark.sql``."""
+    reports.recent_readings(observations, now).createOrReplaceTempView("last_24_hours")
+    accuracy.prediction_accuracy(predictions, observations).createOrReplaceTempView("prediction_accuracy")
 
 
 def register_store_views(store: Store, now: datetime | None = None) -> None:
-    """Register the views over what a store holds at this moment, creating any table that it lacks."""
-    register_views(*(store.table(name).create().read() for name in ("observations", "alerts", "predictions")), now)
+    """Offer a store's tables, as they are at this moment, and the views over them. Missing tables are created."""
+    tables = {name: store.table(name).create().read() for name in STORE_TABLES}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    register_views(tables["observations"], tables["predictions"], now)
 
 
 def refresh_dashboard(
@@ -55,7 +49,7 @@ def refresh_dashboard(
     now = as_utc(now)
     end = end or now
     start = start or end - DEFAULT_RANGE
-    register_views(observations, alerts, predictions, now)
+    register_views(observations, predictions, now)
 
     charted = observations.where(within("measured_at", start, end))
     margin = accuracy.MATCH_TOLERANCE

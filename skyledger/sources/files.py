@@ -16,6 +16,9 @@ from skyledger.session import scratch_folder
 
 _COMMIT_NAME = re.compile(r"(?P<number>\d{10})\.(?P<kind>[a-z]+)\.(?P<token>[\w-]+)")
 
+# By default a file stream ignores files a week older than the newest it has seen, as copied files may be.
+ALL_FILES = {"maxFileAge": "3650d"}
+
 # JSON files would otherwise keep only milliseconds.
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 

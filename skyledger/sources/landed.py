@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import ARCHIVE_DOCUMENTS, WEATHER_CODES, Layout
+from skyledger.sources.files import ALL_FILES, Folder
+
+_FORMAT_OPTIONS = {"parquet": {}, "json": {"multiLine": True, "mode": "FAILFAST", "timeZone": "UTC"}}
 
 # WMO weather interpretation codes with their group and description.
 WMO_CODES = (
@@ -43,8 +46,15 @@ def standard_weather_codes(spark: SparkSession) -> DataFrame:
 
 def read_landed(spark: SparkSession, location: str, layout: Layout, file_format: str = "parquet") -> DataFrame:
     """Landed files with their declared schema. A JSON file holds one object or a list of them."""
-    options = {"multiLine": True, "mode": "FAILFAST", "timeZone": "UTC"} if file_format == "json" else {}
-    return spark.read.load(str(location), file_format, layout.ddl, **options)
+    return spark.read.load(str(location), file_format, layout.ddl, **_FORMAT_OPTIONS[file_format])
+
+
+def stream_landed(spark: SparkSession, location: str, layout: Layout, file_format: str = "parquet") -> DataFrame:
+    """The same files as a stream: those that are there, and then each as it lands."""
+    source = Folder(spark, location)
+    # A file stream takes a folder or a pattern, so a single file is written as a pattern.
+    pattern = f"{source.location[:-1]}[{source.location[-1]}]" if source.is_file() else source.location
+    return spark.readStream.load(pattern, file_format, layout.ddl, **ALL_FILES, **_FORMAT_OPTIONS[file_format])
 
 
 def read_archive(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.keyed import first_per_key
 from skyledger.schemas import Layout
-from skyledger.sources.files import Commit, CommitFolder, Folder, write_files
+from skyledger.sources.files import ALL_FILES, Commit, CommitFolder, Folder, write_files
+from skyledger.sources.landed import stream_landed
 
 ADOPT, APPEND, UPSERT, SNAPSHOT = "adopt", "append", "upsert", "snapshot"
 _MANIFEST = "_commit.json"
@@ -77,14 +78,12 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The rows that the table started from, then each append, whole, as it is committed."""
-        # By default Spark ignores files that are a week older than the newest, as a slow write's may be.
-        reader = self.spark.readStream.schema(self.layout.ddl).option("maxFileAge", "365d")
         if self._is_plain():
-            return reader.parquet(self._as_source(self.location))
-        self._log.folder.create()
-        appends = reader.load(f"{self.location}/*.{APPEND}.*", self.layout.file_format)
+            return stream_landed(self.spark, self.location, self.layout)
+        committed = f"{self.create().location}/*.{APPEND}.*"
+        appends = self.spark.readStream.load(committed, self.layout.file_format, self.layout.ddl, **ALL_FILES)
         adopted = self._adopted(self._log.commits())
-        return reader.parquet(self._as_source(adopted)).unionByName(appends) if adopted else appends
+        return stream_landed(self.spark, adopted, self.layout).unionByName(appends) if adopted else appends
 
     def append(self, rows: DataFrame, token: str | None = None) -> Written:
         """Add rows. Columns that they lack become null, except the serial one, which is numbered."""
@@ -152,10 +151,6 @@ class Table:
     def _adopted(self, commits: Sequence[Commit]) -> str | None:
         return self._manifest(commits[0])["location"] if commits and commits[0].kind == ADOPT else None
 
-    def _as_source(self, location: str) -> str:
-        """A file stream takes a folder or a pattern, so a single file is written as a pattern."""
-        return f"{location[:-1]}[{location[-1]}]" if Folder(self.spark, location).is_file() else location
-
     def _is_plain(self) -> bool:
         folder = self._log.folder
         return folder.is_file() or (bool(folder.names()) and not self._log.commits())

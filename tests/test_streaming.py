@@ -13,8 +13,9 @@ from skyledger.operators.alert_log import alert_fields
 from skyledger.operators.features import serving_features
 from skyledger.queries import accuracy_sql, alerts_sql, forecasting_sql, loading_sql, reports_sql
 from skyledger.queries.forecasting import run_all_services
-from skyledger.schemas import PREDICTIONS
+from skyledger.schemas import POLL_RESPONSES, PREDICTIONS
 from skyledger.sources.files import Folder
+from skyledger.sources.landed import stream_landed
 from skyledger.sources.table import Table
 from skyledger.streaming import rollups
 from skyledger.streaming.accuracy import DAILY_ACCURACY, daily_accuracy, start_accuracy_tracker
@@ -22,6 +23,7 @@ from skyledger.streaming.alert_feeds import start_alert_feed, start_monitor
 from skyledger.streaming.detector import start_detector
 from skyledger.streaming.forecaster import start_forecaster
 from skyledger.streaming.ingest import start_ingest
+from skyledger.streaming.publisher import start_publisher
 from tests.building import NOON, frame, readings
 from tests.comparing import assert_matches, assert_same, records, run_sql
 
@@ -66,6 +68,18 @@ def crashes_until_done(start) -> int:
     pytest.fail("The service makes no progress.")
 
 
+def test_publisher(spark, store, awkward, tmp_path):
+    polls, landing = pq.read_table(f"{awkward}/poll_responses.parquet"), tmp_path / "landing"
+    topic, failures = store.topic("live_messages"), store.table("failed_polls")
+    landing.mkdir()
+    for number, overlapping in enumerate([polls[:200], polls[150:]]):
+        pq.write_table(overlapping, landing / f"{number}.parquet")
+        responses = stream_landed(spark, landing, POLL_RESPONSES)
+        start_publisher(responses, topic, failures, store.progress("publisher")).awaitTermination()
+    assert_matches(topic.read(), f"SELECT poll_id AS source_id FROM ({loading_sql.PUBLISHED_STAMPS})", awkward)
+    assert topic.read().count() + failures.read().count() == len(polls["poll_id"].unique())
+
+
 def test_ingest(replay, store, codes, awkward):
     source, observations, rejects = map(store.table, ("live_messages", "observations", "rejected_messages"))
     observations.create(starting_from=f"{awkward}/observations.parquet")

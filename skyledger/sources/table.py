@@ -1,9 +1,13 @@
-"""Stored tables: folders of Parquet that take appends and updates all at once or not at all."""
+"""Stored tables: folders of Parquet that take appends and updates all at once or not at all.
+
+Plain Parquet can neither update rows nor hide a half-finished write, and the jobs need both.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +17,14 @@ from skyledger.schemas import Layout
 from skyledger.sources.files import ALL_FILES, Commit, CommitFolder, Folder, write_files
 from skyledger.sources.landed import stream_landed
 
-ADOPT, APPEND, UPSERT, SNAPSHOT = "adopt", "append", "upsert", "snapshot"
+ADOPT, APPEND, UPSERT = "adopt", "append", "upsert"
+# These stand in for a run of earlier writes, whose first and last numbers are their token.
+MERGED_APPENDS, MERGED_UPSERTS = "appends", "upserts"
+
+MAX_OPEN_WRITES = 32
+# A write is merged again only once this many times its rows have followed, so large ones stay put.
+MERGE_GROWTH = 4
+
 _MANIFEST = "_commit.json"
 
 
@@ -48,8 +59,11 @@ class Table:
         self._require_writable()
         self._log.folder.create()
         if starting_from and not self._log.commits():
+            source = Folder(self.spark, starting_from)
+            if not source.exists():
+                raise FileNotFoundError(f"There is nothing at {source.location} to start {self.location} from.")
             with self._log.commit(ADOPT) as draft:
-                draft.write_json(_MANIFEST, {"location": Folder(self.spark, starting_from).absolute()})
+                draft.write_json(_MANIFEST, {"location": source.absolute()})
         return self
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -57,20 +71,7 @@ class Table:
         commits = self._log.commits()
         if not commits and (self._is_plain() or not self._log.folder.exists()):
             return self._scan([self.location], "parquet")
-        tokens = [commit.token for commit in commits]
-        commits = _since_snapshot(commits[: tokens.index(before)] if before in tokens else commits)
-
-        rows = self._scan([commit.location for commit in commits if commit.kind in (SNAPSHOT, APPEND)])
-        if adopted := self._adopted(commits):
-            rows = self._scan([adopted], "parquet").unionByName(rows)
-        if upserts := [commit.location for commit in commits if commit.kind == UPSERT]:
-            changed = self._scan(upserts)
-            rows = rows.join(changed, list(self.layout.key), "left_anti")
-            if len(upserts) > 1:
-                versions = changed.withColumn("_version", F.col("_metadata.file_path"))
-                changed = first_per_key(versions, self.layout.key, [F.desc("_version")]).drop("_version")
-            rows = changed.unionByName(rows)
-        return rows
+        return self._combine(_open_writes(list(takewhile(lambda commit: commit.token != before, commits))))
 
     def appended(self) -> DataFrame:
         """Every row that ``append`` has added, as it was added."""
@@ -87,25 +88,56 @@ class Table:
 
     def append(self, rows: DataFrame, token: str | None = None) -> Written:
         """Add rows. Columns that they lack become null, except the serial one, which is numbered."""
+        self._merge_if_crowded(token)
         return self._write(APPEND, rows, token)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> Written:
         """Store whole rows, at most one per key, in place of any rows with those keys."""
+        self._merge_if_crowded(token)
         return self._write(UPSERT, rows, token)
 
-    def compact(self) -> Written:
-        """Rewrite the current rows in time order, so that reading no longer opens the earlier writes."""
-        rows = self.read()
-        return self._write(SNAPSHOT, rows.repartitionByRange(*self.layout.sort_by) if self.layout.sort_by else rows)
+    def compact(self) -> None:
+        """Rewrite all current rows as one write in time order, adopted ones included."""
+        if writes := self.open_writes():
+            self._merge(writes, MERGED_APPENDS)
 
-    def has_write(self, token: str) -> bool:
+    def has_write(self, token: str | None) -> bool:
         return any(commit.token == token for commit in self._log.commits())
 
-    def open_writes(self) -> int:
-        """How many writes a reader has to combine; ``compact`` brings this back to one."""
-        return len(_since_snapshot(self._log.commits()))
+    def open_writes(self) -> list[Commit]:
+        """The writes that a reader has to combine."""
+        return _open_writes(self._log.commits())
 
-    def _write(self, kind: str, rows: DataFrame, token: str | None = None) -> Written:
+    def _combine(self, writes: Sequence[Commit]) -> DataFrame:
+        rows = self._scan([write.location for write in writes if write.kind in (APPEND, MERGED_APPENDS)])
+        if adopted := self._adopted(writes):
+            rows = self._scan([adopted], "parquet").unionByName(rows)
+        if upserts := [write.location for write in writes if write.kind in (UPSERT, MERGED_UPSERTS)]:
+            changed = self._scan(upserts)
+            rows = rows.join(changed, list(self.layout.key), "left_anti")
+            if len(upserts) > 1:
+                versions = changed.withColumn("_version", F.col("_metadata.file_path"))
+                changed = first_per_key(versions, self.layout.key, [F.desc("_version")]).drop("_version")
+            rows = changed.unionByName(rows)
+        return rows
+
+    def _merge_if_crowded(self, token: str | None) -> None:
+        """Fold the small recent writes into one, so that a long-running stream does not slow its readers."""
+        writes = [write for write in self.open_writes() if write.kind != ADOPT]
+        if len(writes) < MAX_OPEN_WRITES or self.has_write(token):
+            return
+        sizes = [self._manifest(write)["rows"] for write in writes]
+        small = (place for place, size in enumerate(sizes[:-1]) if size * MERGE_GROWTH <= sum(sizes[place + 1 :]))
+        recent = writes[next(small, -2) :]
+        has_upserts = any(write.kind in (UPSERT, MERGED_UPSERTS) for write in recent)
+        self._merge(recent, MERGED_UPSERTS if has_upserts else MERGED_APPENDS)
+
+    def _merge(self, writes: Sequence[Commit], kind: str) -> None:
+        rows = self._combine(writes)
+        arranged = rows.repartitionByRange(*self.layout.sort_by) if self.layout.sort_by else rows.hint("rebalance")
+        self._write(kind, arranged, f"{_first_number(writes[0])}-{writes[-1].number}")
+
+    def _write(self, kind: str, rows: DataFrame, token: str | None) -> Written:
         commits = self._log.commits()
         if not commits:
             self._require_writable()
@@ -160,6 +192,13 @@ class Table:
             raise ValueError(f"{self.location} holds plain files. Create a table elsewhere that starts from them.")
 
 
-def _since_snapshot(commits: Sequence[Commit]) -> Sequence[Commit]:
-    snapshots = [place for place, commit in enumerate(commits) if commit.kind == SNAPSHOT]
-    return commits[max(snapshots, default=0) :]
+def _first_number(write: Commit) -> int:
+    return int(write.token.partition("-")[0]) if write.kind in (MERGED_APPENDS, MERGED_UPSERTS) else write.number
+
+
+def _open_writes(commits: Sequence[Commit]) -> list[Commit]:
+    writes: list[Commit] = []
+    for commit in reversed(commits):
+        if not writes or commit.number < _first_number(writes[-1]):
+            writes.append(commit)
+    return writes[::-1]

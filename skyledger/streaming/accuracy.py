@@ -20,7 +20,7 @@ from skyledger.operators.keyed import TimeRanges
 from skyledger.schemas import Layout
 from skyledger.session import cached
 from skyledger.sources.table import Table
-from skyledger.streaming.batches import start_batches, upsert_small
+from skyledger.streaming.batches import start_batches
 
 DAILY_ACCURACY = Layout(
     {
@@ -106,7 +106,7 @@ def start_accuracy_tracker(
             )
             with cached(_changed_matches(forecasts, readings.read())) as changed:
                 matches.upsert(changed, token)
-                upsert_small(daily, _moved_totals(changed, daily.read(before=token)), token)
+                daily.upsert(_moved_totals(changed, daily.read(before=token)), token)
 
     both = predictions.select("id", "station_id", "predicted_for", "horizon_hours", "pred_temp_c").unionByName(
         observations.select(*SEEN_READINGS.columns), allowMissingColumns=True

@@ -20,7 +20,7 @@ from skyledger.operators.live import READING_KEY, raw_readings
 from skyledger.schemas import Layout
 from skyledger.session import cached
 from skyledger.sources.table import Table
-from skyledger.streaming.batches import start_batches, start_updates, upsert_small
+from skyledger.streaming.batches import start_batches, start_updates
 
 _STATION_HOUR = ("station_id", "hour_start")
 _BUCKET_MEASURES = ("temp_c", "pressure_hpa", "wind_speed_ms", "wind_gust_ms")
@@ -92,7 +92,7 @@ def start_current_conditions(
         *(f"{name}.value AS {name}" for name in _CONDITION_TIMES),
         *(f"{name}.measured_at AS {time}" for name, time in _CONDITION_TIMES.items()),
     )
-    return start_updates(rows, conditions, progress, every, upsert_small)
+    return start_updates(rows, conditions, progress, every)
 
 
 def start_hourly_latest(

@@ -58,12 +58,26 @@ def test_the_latest_upsert_wins_and_compaction_changes_nothing(spark, table, tmp
     expected = [(-4, "old"), (70, "second"), (71, "added")]
     assert records(table.read(), "id", "note") == expected
     table.compact()
-    assert table.open_writes() == 1
+    assert len(table.open_writes()) == 1
     table.upsert(notes(spark, (70, "replayed")), "late")
     assert records(Table(spark, table.location, NOTES).read(), "id", "note") == expected
     assert records(spark.read.parquet(str(tmp_path / "plain"))) == [(-4, "old"), (70, "older")]
 
 
+def test_small_writes_are_merged_and_large_ones_left_alone(spark, table, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.table.MAX_OPEN_WRITES", 4)
+    table.append(spark.range(100, 200).selectExpr("id", "'bulk' AS note"))
+    untouched, expected = table.open_writes(), dict(records(table.read(), "id", "note"))
+    for step, changed_id in enumerate([None, None, None, 70, None, 150, 70, 301, None]):
+        write, row_id = (table.append, 300 + step) if changed_id is None else (table.upsert, changed_id)
+        write(notes(spark, (row_id, f"step {step}")))
+        expected[row_id] = f"step {step}"
+        assert records(table.read(), "id", "note") == sorted(expected.items())
+    assert table.open_writes()[:2] == untouched
+    assert len(table.open_writes()) <= 5
+    assert table.appended().count() == 105
+
+
 def test_a_failed_write_leaves_no_trace(spark, table):
     for write in (table.append, table.upsert):
         with pytest.raises(PySparkException):
@@ -82,6 +96,8 @@ def test_plain_parquet_can_be_read_but_not_written(spark, table, tmp_path):
 def test_a_missing_table_is_an_error_rather_than_empty(spark, tmp_path):
     with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
         Table(spark, tmp_path / "typo", NOTES).read()
+    with pytest.raises(FileNotFoundError):
+        Table(spark, tmp_path / "new", NOTES).create(starting_from=tmp_path / "typo")
 
 
 def test_overlapping_writers_are_refused(spark, tmp_path):

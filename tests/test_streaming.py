@@ -36,6 +36,7 @@ def replay(spark, awkward, store, monkeypatch):
 
     While it handles the second piece, the service crashes straight after every write that it commits.
     """
+    monkeypatch.setattr("skyledger.sources.table.MAX_OPEN_WRITES", 2)
     rename = Folder.rename
 
     def commit_and_crash(draft, target):
@@ -51,7 +52,6 @@ def replay(spark, awkward, store, monkeypatch):
             with monkeypatch.context() as patch:
                 if piece == 1:
                     patch.setattr(Folder, "rename", commit_and_crash)
-                    patch.setattr("skyledger.streaming.batches.MAX_OPEN_WRITES", 1)
                 assert (crashes_until_done(start) > 0) == (piece == 1)
 
     return run

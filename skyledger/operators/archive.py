@@ -26,6 +26,10 @@ class DateRange:
     start: date
     end: date
 
+    def __post_init__(self) -> None:
+        if self.start > self.end:
+            raise ValueError(f"The start date {self.start} lies after the end date {self.end}.")
+
     def holds(self, time: Column) -> Column:
         """A comparison of plain times, which Parquet can use to skip files."""
         first, last = datetime.combine(self.start, datetime.min.time()), datetime.combine(self.end, datetime.max.time())

@@ -12,13 +12,15 @@ class Layout:
 
     ``key`` lists columns that identify a row and never change; filters on them reach the files even
     after updates. ``serial`` names a column that the table numbers itself. Files are sorted by
-    ``sort_by`` so that Parquet statistics can skip time ranges.
+    ``sort_by`` so that Parquet statistics can skip time ranges. Data from other systems may lack the
+    ``optional`` columns.
     """
 
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     serial: str | None = None
     sort_by: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
     file_format: str = "parquet"
 
     @property
@@ -108,6 +110,7 @@ MESSAGES = Layout(
         "source_id": "bigint",
     },
     serial="message_id",
+    optional=("source_id",),
     file_format="json",
 )
 
@@ -150,6 +153,7 @@ OBSERVATIONS = Layout(
     key=("id", "station_id", "measured_at"),
     serial="id",
     sort_by=("measured_at",),
+    optional=("message_id", "doc_id", "time_imputed"),
 )
 
 # ``observation_id`` and ``message_id`` trace an alert to the reading that raised it.
@@ -171,9 +175,10 @@ ALERTS = Layout(
     key=("id", "station_id", "created_at"),
     serial="id",
     sort_by=("created_at",),
+    optional=("observation_id", "message_id"),
 )
 
-# The last four columns record what a forecast was made from and, for the hourly service, in which cycle.
+# The optional columns record what a forecast was made from and, for the hourly service, in which cycle.
 PREDICTIONS = Layout(
     {
         "id": "bigint",
@@ -199,6 +204,7 @@ PREDICTIONS = Layout(
     key=("id", "station_id", "created_at"),
     serial="id",
     sort_by=("created_at",),
+    optional=("base_hour", "base_temp_c", "hours_seen", "cycle_at"),
 )
 
 # An input that could not be used: its own id, why, and its text.

@@ -59,17 +59,16 @@ class Table:
         self._require_writable()
         self._log.folder.create()
         if starting_from and not self._log.commits():
-            source = Folder(self.spark, starting_from)
-            if not source.exists():
-                raise FileNotFoundError(f"There is nothing at {source.location} to start {self.location} from.")
+            self._require_columns(str(starting_from))
             with self._log.commit(ADOPT) as draft:
-                draft.write_json(_MANIFEST, {"location": source.absolute()})
+                draft.write_json(_MANIFEST, {"location": Folder(self.spark, starting_from).absolute()})
         return self
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write with the token ``before``."""
         commits = self._log.commits()
-        if not commits and (self._is_plain() or not self._log.folder.exists()):
+        if not commits and not self._is_created():
+            self._require_columns(self.location)
             return self._scan([self.location], "parquet")
         return self._combine(_open_writes(list(takewhile(lambda commit: commit.token != before, commits))))
 
@@ -79,9 +78,10 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The rows that the table started from, then each append, whole, as it is committed."""
-        if self._is_plain():
+        if not self._is_created():
+            self._require_columns(self.location)
             return stream_landed(self.spark, self.location, self.layout)
-        committed = f"{self.create().location}/*.{APPEND}.*"
+        committed = f"{self.location}/*.{APPEND}.*"
         appends = self.spark.readStream.load(committed, self.layout.file_format, self.layout.ddl, **ALL_FILES)
         adopted = self._adopted(self._log.commits())
         return stream_landed(self.spark, adopted, self.layout).unionByName(appends) if adopted else appends
@@ -174,8 +174,9 @@ class Table:
         return self._manifest(commits[-1])["last_serial"]
 
     def _scan(self, locations: list[str], file_format: str | None = None) -> DataFrame:
-        rows = self.spark.read.load(locations, file_format or self.layout.file_format, self.layout.ddl)
-        return rows if locations else rows.limit(0)
+        if not locations:
+            return self._conform(self.spark.range(0).limit(0), last_serial=0)
+        return self.spark.read.load(locations, file_format or self.layout.file_format, self.layout.ddl)
 
     def _manifest(self, commit: Commit) -> dict:
         return Folder(self.spark, commit.location).read_json(_MANIFEST)
@@ -183,12 +184,19 @@ class Table:
     def _adopted(self, commits: Sequence[Commit]) -> str | None:
         return self._manifest(commits[0])["location"] if commits and commits[0].kind == ADOPT else None
 
-    def _is_plain(self) -> bool:
+    def _is_created(self) -> bool:
+        """Whether the location is a folder that is empty or holds writes, as opposed to plain files or nothing."""
         folder = self._log.folder
-        return folder.is_file() or (bool(folder.names()) and not self._log.commits())
+        return folder.exists() and not folder.is_file() and (bool(self._log.commits()) or not folder.names())
+
+    def _require_columns(self, location: str) -> None:
+        """Reading with a declared schema would turn the columns that the wrong data lacks into nulls."""
+        missing = set(self.layout.columns) - {*self.layout.optional, *self.spark.read.parquet(location).columns}
+        if missing:
+            raise ValueError(f"{location} lacks the columns {', '.join(sorted(missing))}.")
 
     def _require_writable(self) -> None:
-        if self._is_plain():
+        if self._log.folder.exists() and not self._is_created():
             raise ValueError(f"{self.location} holds plain files. Create a table elsewhere that starts from them.")
 
 

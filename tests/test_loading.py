@@ -98,6 +98,11 @@ def test_a_backfill_ends_yesterday_and_can_be_repeated(backfill, store):
     assert records(store.table("rejected_documents").read(), "source_id", "reason") == [(2, "ragged")]
 
 
+def test_a_backfill_refuses_dates_in_the_wrong_order(backfill):
+    with pytest.raises(ValueError, match="lies after"):
+        backfill(document(1, [0]), now=NOON)
+
+
 def test_catching_up_after_a_stop_between_the_loads_gives_the_same_store(spark, awkward):
     work = Workspace(spark, awkward)
     observations = work.copy("observations")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from skyledger.sources.topic import from_kafka_records, open_topic, to_kafka_rec
 from tests.building import at, document
 from tests.comparing import assert_same, records, run_sql
 
-NOTES = Layout({"id": "bigint", "note": "string", "unused": "date"}, key=("id",), serial="id")
+NOTES = Layout({"id": "bigint", "note": "string", "unused": "date"}, key=("id",), serial="id", optional=("unused",))
 
 
 def notes(spark, *values):
@@ -93,11 +94,13 @@ def test_plain_parquet_can_be_read_but_not_written(spark, table, tmp_path):
         plain.append(notes(spark, (1, "no")))
 
 
-def test_a_missing_table_is_an_error_rather_than_empty(spark, tmp_path):
-    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
-        Table(spark, tmp_path / "typo", NOTES).read()
-    with pytest.raises(FileNotFoundError):
-        Table(spark, tmp_path / "new", NOTES).create(starting_from=tmp_path / "typo")
+def test_missing_or_wrong_input_is_an_error_rather_than_empty(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "other"))
+    for name, complaint in [("typo", "PATH_NOT_FOUND"), ("other", "lacks the columns note")]:
+        source, new = Table(spark, tmp_path / name, NOTES), Table(spark, tmp_path / "new", NOTES)
+        for attempt in (source.read, source.stream, partial(new.create, source.location)):
+            with pytest.raises((PySparkException, ValueError), match=complaint):
+                attempt()
 
 
 def test_overlapping_writers_are_refused(spark, tmp_path):

@@ -175,7 +175,8 @@ class Table:
 
     def _scan(self, locations: list[str], file_format: str | None = None) -> DataFrame:
         if not locations:
-            return self._conform(self.spark.range(0).limit(0), last_serial=0)
+            nulls = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in self.layout.columns.items())
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
         return self.spark.read.load(locations, file_format or self.layout.file_format, self.layout.ddl)
 
     def _manifest(self, commit: Commit) -> dict:

@@ -38,11 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
 
-    spark, command = build_session(), COMMANDS[given.command]
-    values = {
-        name: spark if name == "spark" else OPTIONS[name].resolve(spark, name, given)
-        for name in inspect.signature(command).parameters
-    }
+    command = COMMANDS[given.command]
+    names = inspect.signature(command).parameters
+    spark = build_session() if names else None
+    values = {name: spark if name == "spark" else OPTIONS[name].resolve(spark, name, given) for name in names}
     result = command(**values)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

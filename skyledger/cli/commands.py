@@ -232,11 +232,18 @@ def sql(spark, store, statement, now=None):
     return spark.sql(statement)
 
 
+@command
+def list_queries():
+    """Show the name and purpose of every query."""
+    for name, function in all_queries().items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
 @command
 def query(spark, name, snapshot, output=None):
     """Run a named query over a snapshot, and show its first rows or write them all."""
     queries = all_queries()
     if name not in queries:
-        raise SystemExit(f"There is no query {name}. Choose from: {', '.join(sorted(queries))}")
+        raise SystemExit(f"There is no query {name}; list-queries shows them all.")
     result = queries[name](spark, snapshot)
     return result if output is None else write_files(result, output)

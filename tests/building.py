@@ -30,14 +30,6 @@ _ARROW_TYPES = {
 }
 _HOURLY_LISTS = pa.struct({"time": pa.list_(pa.string()), **dict.fromkeys(ARCHIVE_FIELDS, pa.list_(pa.float64()))})
 
-# The last column of each table as other systems deliver it, without those that the library adds.
-_LAST_DELIVERED = {
-    "observations": "raw_payload",
-    "alerts": "resolved_at",
-    "predictions": "mae_temp",
-    "live_messages": "payload",
-}
-
 
 def at(minutes: float = 0, **more: float) -> datetime:
     return NOON + timedelta(minutes=minutes, **more)
@@ -95,8 +87,7 @@ def document(doc_id: int, hours: Iterable[int], station_id: int = 1, **lists: li
 def write_snapshot(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     for name, layout in SNAPSHOT_TABLES.items():
         table = arrow_table(layout, tables.get(name, []))
-        last = table.column_names.index(_LAST_DELIVERED.get(name, table.column_names[-1]))
-        pq.write_table(table.select(range(last + 1)), folder / f"{name}.parquet")
+        pq.write_table(table.drop_columns(list(layout.optional)), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -109,4 +100,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -81,6 +81,11 @@ def test_a_named_query_can_be_written_out(spark, run, store, sample):
         run("query", name="unheard_of", snapshot=sample)
 
 
+def test_queries_are_listed_with_their_purpose(capsys):
+    main(["list-queries"])
+    assert "last_24_hours: Everything measured in the last 24 hours." in capsys.readouterr().out.splitlines()
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit) as stopped:

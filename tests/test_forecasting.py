@@ -15,6 +15,7 @@ from skyledger.plans.training import load_station_model, train_models, train_sta
 from skyledger.queries import accuracy_sql, forecasting, forecasting_sql
 from skyledger.queries.features import training_frame
 from skyledger.queries.snapshot import AS_OF, Workspace, read
+from skyledger.schemas import MODEL_MEASURES
 from skyledger.sources.report import ReportFolder
 from tests.awkward import BLANK, PATCHY, SINGLE, UNLISTED
 from tests.building import readings
@@ -43,6 +44,15 @@ def test_fitting_does_not_depend_on_how_rows_are_partitioned(spark, sample):
     assert_same(first.score_holdout(frame), second.score_holdout(frame))
 
 
+def test_a_single_constant_training_row_gives_models_without_splits(spark, tmp_path):
+    folder = ReportFolder(spark, tmp_path)
+    observations = readings(spark, **dict.fromkeys(MODEL_MEASURES, [1] * 74))
+    metrics = train_models(observations, folder, TreeSettings(trees=2))
+    assert records(metrics, "n_train", "n_test") == [(1, 1)] * 4
+    assert np.isfinite(records(metrics, "mae")).all()
+    assert folder.read("feature_importance").isEmpty()
+
+
 def test_training_on_too_little_history_keeps_the_earlier_models(spark, trained):
     edition = trained.current().location
     assert train_models(readings(spark, temp_c=[1, 2]), trained).isEmpty()

@@ -24,7 +24,7 @@ from skyledger.streaming.detector import start_detector
 from skyledger.streaming.forecaster import start_forecaster
 from skyledger.streaming.ingest import start_ingest
 from skyledger.streaming.publisher import start_publisher
-from tests.building import NOON, frame, readings
+from tests.building import NOON, at, frame, readings
 from tests.comparing import assert_matches, assert_same, records, run_sql
 
 DELIVERIES = 3
@@ -190,6 +190,15 @@ def test_forecaster(replay, store, models, awkward):
         assert_same(streamed.selectExpr(*compared), on_demand.selectExpr(*compared))
 
 
+def test_the_forecaster_verifies_an_old_prediction_when_its_reading_finally_arrives(spark, store, models):
+    observations, predictions = store.table("observations"), store.table("predictions")
+    forecast = {"station_id": 1, "created_at": NOON, "predicted_for": NOON, "horizon_hours": 1, "pred_temp_c": 10}
+    predictions.append(frame(spark, PREDICTIONS, [forecast]))
+    observations.append(readings(spark, [59], temp_c=[13]).withColumn("ingested_at", F.lit(at(days=90))))
+    start_forecaster(observations, models, predictions, store.progress("forecaster")).awaitTermination()
+    assert records(predictions.read(), "actual_temp_c", "mae_temp") == [(13, 3)]
+
+
 def test_all_services_together_handle_every_message_once(spark, trained, awkward):
     totals = run_all_services(spark, awkward).drop("station_id").toArrow().to_pandas().sum()
     waiting = sum(run_sql(sql, awkward).num_rows for sql in ("FROM live_messages", loading_sql.PUBLISHED_STAMPS))

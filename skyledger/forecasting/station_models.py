@@ -19,36 +19,54 @@ from skyledger.operators.features import FEATURES, HORIZONS, target_name
 MIN_TRAINING_ROWS = 24
 RIDGE_PENALTY = 20.0
 
-STATION_MODELS = "station_id bigint, horizon_hours smallint, n_train bigint, intercept double, weights array<double>"
+_FITTED = (
+    "station_id bigint, horizon_hours smallint, n_train bigint, n_test bigint, mae double, baseline_mae double,"
+    " intercept double, weights array<double>"
+)
 
 
 def fit_station_models(
     frame: DataFrame, horizons: Sequence[int] = HORIZONS, penalty: float = RIDGE_PENALTY
 ) -> DataFrame:
-    """A row of coefficients, named after their features, per horizon and station with enough training rows."""
+    """Per horizon and station with enough training rows: the test errors, and the weights by feature name.
+
+    A training frame is already partitioned by station, so this adds no shuffle to it.
+    """
     features, targets = list(FEATURES), [target_name(horizon) for horizon in horizons]
 
     def fit(key: tuple[int], station: pd.DataFrame) -> pd.DataFrame:
-        if len(station) < MIN_TRAINING_ROWS:
-            return pd.DataFrame()
         station = station.sort_values("hour_start")
+        train = station["is_train"].to_numpy(bool)
+        if train.sum() < MIN_TRAINING_ROWS:
+            return pd.DataFrame()
         inputs = station[features].to_numpy(float)
         changes = station[targets].to_numpy(float) - station[["temp_c"]].to_numpy(float)
+
         # A feature that barely varied is not stretched, or its first real change would swamp the forecast.
-        centre, scale = inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 1.0)
-        scaled = (inputs - centre) / scale
-        solution = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(features)), scaled.T @ changes)
+        centre, scale = inputs[train].mean(axis=0), np.maximum(inputs[train].std(axis=0), 1.0)
+        scaled = (inputs[train] - centre) / scale
+        solution = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(features)), scaled.T @ changes[train])
         weights = solution.T / scale
-        intercepts = changes.mean(axis=0) - weights @ centre
-        models = zip(horizons, intercepts, weights)
-        return pd.DataFrame([(*key, horizon, len(station), *model) for horizon, *model in models])
+        intercepts = changes[train].mean(axis=0) - weights @ centre
+
+        return pd.DataFrame(
+            {
+                "station_id": key[0],
+                "horizon_hours": horizons,
+                "n_train": train.sum(),
+                "n_test": (~train).sum(),
+                "mae": np.abs(inputs[~train] @ weights.T + intercepts - changes[~train]).mean(axis=0),
+                "baseline_mae": np.abs(changes[~train]).mean(axis=0),
+                "intercept": intercepts,
+                "weights": list(weights),
+            }
+        )
 
     by_name = ", ".join(f"weights[{place}] AS {name}" for place, name in enumerate(features))
     return (
-        frame.where("is_train")
-        .select("station_id", F.unix_micros("hour_start").alias("hour_start"), *features, *targets)
+        frame.select("station_id", F.unix_micros("hour_start").alias("hour_start"), "is_train", *features, *targets)
         .groupBy("station_id")
-        .applyInPandas(fit, STATION_MODELS)
+        .applyInPandas(fit, _FITTED)
         .withColumn("weights", F.expr(f"struct({by_name})"))
     )
 
@@ -57,22 +75,7 @@ def predict_by_station(models: DataFrame, rows: DataFrame) -> DataFrame:
     """Each row of features once per model of its station, with the ``predicted`` temperature."""
     change = " + ".join(f"weights.{name} * {name}" for name in models.schema["weights"].dataType.names)
     return (
-        rows.join(models, "station_id")
+        rows.join(models.select("station_id", "horizon_hours", "intercept", "weights"), "station_id")
         .withColumn("predicted", F.expr(f"temp_c + intercept + {change}"))
         .drop("intercept", "weights")
     )
-
-
-def evaluate_station_models(models: DataFrame, frame: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Each model's error on its station's test rows, beside the error of predicting no change."""
-    targets = ", ".join(f"{horizon}, {target_name(horizon)}" for horizon in horizons)
-    return (
-        predict_by_station(models, frame.where("NOT is_train"))
-        .withColumn("actual", F.expr(f"map({targets})[horizon_hours]"))
-        .groupBy("station_id", "horizon_hours", "n_train")
-        .agg(
-            F.count("*").alias("n_test"),
-            F.expr("avg(abs(predicted - actual)) AS mae"),
-            F.expr("avg(abs(temp_c - actual)) AS baseline_mae"),
-        )
-    )

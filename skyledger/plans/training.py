@@ -60,12 +60,9 @@ def train_models(
 
 def train_station_models(observations: DataFrame, folder: ReportFolder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Fit and publish a model for every station and horizon, and return their errors."""
-    with staged(training_frame(observations, zone), "training") as frame:
-        models = materialize(station_models.fit_station_models(frame))
-        metrics = station_models.evaluate_station_models(models, frame)
-        folder.publish({"models": lambda: models, "metrics": lambda: metrics})
+    folder.publish({"models": lambda: station_models.fit_station_models(training_frame(observations, zone))})
     log.info("Published station models in %s", folder.location)
-    return folder.read("metrics")
+    return folder.read("models").drop("intercept", "weights")
 
 
 def load_station_model(folder: ReportFolder, station_id: int, horizon: int) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.forecasting.station_models import fit_station_models
 from skyledger.operators.keyed import TimeRanges, look_up
 from skyledger.queries.catalog import all_queries
 from tests.building import readings, settings
@@ -44,6 +45,10 @@ def test_number_of_shuffles(spark, sample, plan_of, name, shuffles):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
 
 
+def test_station_models_reuse_the_partitioning_of_the_training_frame(spark, sample, plan_of):
+    assert plan_of(fit_station_models(QUERIES["training_frame"](spark, sample))).count("Exchange") == 2
+
+
 def test_time_filters_and_column_choices_reach_the_scan(spark, sample, plan_of):
     plan = plan_of(QUERIES["last_24_hours"](spark, sample))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(measured_at", plan)

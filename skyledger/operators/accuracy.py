@@ -16,7 +16,7 @@ from skyledger.functions.columns import Bands
 from skyledger.functions.times import HOUR, MINUTE, instant, shift
 from skyledger.operators.asof import with_nearest_reading
 from skyledger.operators.cleaning import hour_start, hourly_latest
-from skyledger.operators.keyed import look_up
+from skyledger.operators.keyed import TimeRanges, look_up
 from skyledger.schemas import PREDICTIONS
 
 MATCH_TOLERANCE = 5 * MINUTE
@@ -100,9 +100,13 @@ def due_predictions(predictions: DataFrame, now: Column) -> DataFrame:
     return predictions.where("actual_temp_c IS NULL AND pred_temp_c IS NOT NULL").where(F.col("predicted_for") < now)
 
 
-def _with_hourly_actual(predictions: DataFrame, observations: DataFrame, how: str) -> DataFrame:
-    latest = hourly_latest(observations).selectExpr("station_id", "hour_start", "temp_c AS hourly_actual")
-    return look_up(predictions.select("*", hour_start("predicted_for")), latest, ["station_id", "hour_start"], how)
+def _hourly_actuals(predictions: DataFrame, observations: DataFrame) -> DataFrame:
+    in_reach = observations.where(TimeRanges(predictions, "predicted_for").cover("measured_at", margin=HOUR))
+    return hourly_latest(in_reach).selectExpr("station_id", "hour_start", "temp_c AS hourly_actual")
+
+
+def _with_hourly_actual(predictions: DataFrame, actuals: DataFrame, how: str) -> DataFrame:
+    return look_up(predictions.select("*", hour_start("predicted_for")), actuals, ["station_id", "hour_start"], how)
 
 
 def verified_predictions(due: DataFrame, observations: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def verified_predictions(due: DataFrame, observations: DataFrame) -> DataFrame:
     """
     error = F.abs(F.col("pred_temp_c") - F.col("hourly_actual")).try_cast(PREDICTIONS.columns["mae_temp"])
     return (
-        _with_hourly_actual(due, observations, "inner")
+        _with_hourly_actual(due, _hourly_actuals(due, observations), "inner")
         .where("hourly_actual IS NOT NULL OR mae_temp IS NOT NULL")
         .withColumns({"actual_temp_c": F.col("hourly_actual"), "mae_temp": error})
         .select(*due.columns)
@@ -125,7 +129,7 @@ def actual_definitions_compared(
     """Per horizon, how often each definition gives past forecasts an actual, and the error under each."""
     past = predictions.where(F.col("predicted_for") < instant(now))
     return (
-        _with_hourly_actual(prediction_accuracy(past, observations), observations, "left")
+        _with_hourly_actual(prediction_accuracy(past, observations), _hourly_actuals(past, observations), "left")
         .selectExpr("*", "actual_temp_c IS NOT NULL AS near", "hourly_actual IS NOT NULL AS hourly")
         .groupBy("horizon_hours")
         .agg(

@@ -1,7 +1,8 @@
 """Joins to the reading nearest in time.
 
 Both sides are merged into one timeline and each request looks along it. That takes one shuffle and
-linear work, whereas a range join would pair every request with every reading around it.
+linear work, whereas a range join would pair every request with every reading around it. Only
+the stretches of history that the requests can reach are read.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import micros, micros_between
+from skyledger.operators.keyed import TimeRanges
 from skyledger.operators.series import STATION, Running, Series, following, max_before, next_time
 
 
@@ -44,8 +46,9 @@ def with_nearest_reading(
     behind, ahead = micros_between("earlier.measured_at", time), micros_between(time, "later.measured_at")
     limit = F.lit(micros(tolerance))
     nearest = F.when(behind <= F.least(ahead, limit), F.col("earlier.found")).when(ahead <= limit, F.col("later.found"))
+    in_reach = readings.where(TimeRanges(requests, time).cover("measured_at", tolerance))
     return (
-        _along_timeline(requests, time, readings.select(*STATION, "measured_at", "id", value), STATION, lookups)
+        _along_timeline(requests, time, in_reach.select(*STATION, "measured_at", "id", value), STATION, lookups)
         .withColumn("nearest", nearest)
         .drop(*lookups)
     )
@@ -54,4 +57,5 @@ def with_nearest_reading(
 def with_next_reading_time(requests: DataFrame, time: str, readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``next_at``: the first time strictly after ``time`` of a reading with the same keys, or null."""
     lookups = {"next_at": next_time(F.when(~F.col("is_request"), F.col("measured_at")))}
-    return _along_timeline(requests, time, readings.select(*keys, "measured_at", "id"), keys, lookups)
+    in_reach = readings.where(TimeRanges(requests, time).onwards("measured_at"))
+    return _along_timeline(requests, time, in_reach.select(*keys, "measured_at", "id"), keys, lookups)

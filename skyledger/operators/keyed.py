@@ -78,3 +78,7 @@ class TimeRanges:
             F.expr(f"{time} BETWEEN timestamp_micros({first - extra}L) AND timestamp_micros({last + extra}L)")
             for first, last in self._ranges
         )
+
+    def onwards(self, time: str) -> Column:
+        """Holds wherever ``time`` is at or after the batch's first."""
+        return any_of(F.expr(f"{time} >= timestamp_micros({first}L)") for first, _ in self._ranges[:1])

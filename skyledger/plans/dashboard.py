@@ -52,13 +52,8 @@ def refresh_dashboard(
     register_views(observations, predictions, now)
 
     charted = observations.where(within("measured_at", start, end))
-    margin = accuracy.MATCH_TOLERANCE
-    paired = materialize(
-        accuracy.prediction_accuracy(
-            predictions.where(within("predicted_for", start, end)),
-            observations.where(within("measured_at", start - margin, end + margin)),
-        )
-    )
+    forecasts = predictions.where(within("predicted_for", start, end))
+    paired = materialize(accuracy.prediction_accuracy(forecasts, observations))
     output.publish(
         {
             "status_tiles": lambda: reports.status_tiles(stations, observations, alerts, now),

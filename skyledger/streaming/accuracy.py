@@ -61,9 +61,8 @@ def daily_accuracy(daily: Table) -> DataFrame:
 
 def _changed_matches(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """The forecasts that are new or whose error has changed, with the error counted so far as ``old_error``."""
-    nearby = readings.where(TimeRanges(forecasts, "predicted_for").cover("measured_at", MATCH_TOLERANCE))
     return (
-        with_nearest_reading(forecasts, "predicted_for", nearby, "temp_c", MATCH_TOLERANCE)
+        with_nearest_reading(forecasts, "predicted_for", readings, "temp_c", MATCH_TOLERANCE)
         .withColumns({"old_error": F.col("error"), "error": F.col("pred_temp_c") - F.col("nearest.value")})
         .where("is_new OR error IS DISTINCT FROM old_error")
     )

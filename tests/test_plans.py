@@ -55,6 +55,12 @@ def test_time_filters_and_column_choices_reach_the_scan(spark, sample, plan_of):
     assert "raw_payload" not in plan
 
 
+@pytest.mark.parametrize("name", ["prediction_accuracy", "actual_definitions_compared", "forecast_skill"])
+def test_joins_in_time_read_only_the_history_that_predictions_reach(spark, sample, plan_of, name):
+    scans = [line for line in plan_of(QUERIES[name](spark, sample)).splitlines() if "observations.parquet" in line]
+    assert scans and all(re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(measured_at", line) for line in scans)
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, sample, plan_of):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(QUERIES["latest_alerts"](spark, sample)))
 

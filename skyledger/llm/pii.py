@@ -115,10 +115,10 @@ def fit_pii(docs: DataFrame, gazetteer: Gazetteer = Gazetteer(), max_examples: i
     patterns = examples.groupBy("kind", "votes").count().orderBy("kind", "votes").toArrow()
     reliabilities = estimate_reliabilities(_vote_matrix(patterns), patterns["count"].to_numpy())
 
-    drawn = examples.distinct().withColumn("draw", F.xxhash64("features"))
+    drawn = examples.distinct().withColumn("draw", F.xxhash64("features")).withColumn("salt", F.expr("draw & 255"))
     per_pattern = max(1, max_examples // max(1, len(patterns)))
     # Ranking in salted groups first keeps the commonest pattern from gathering in one task.
-    salted = top_per_key(drawn.withColumn("salt", F.pmod("draw", F.lit(256))), ["kind", "votes", "salt"], ["draw"], per_pattern)
+    salted = top_per_key(drawn, ["kind", "votes", "salt"], ["draw"], per_pattern)
     sample = top_per_key(salted.drop("place"), ["kind", "votes"], ["draw"], per_pattern).toArrow().sort_by("draw")
     weights = _fit_classifier(Ragged.from_arrow(sample["features"]), soft_labels(_vote_matrix(sample), reliabilities))
     names = (labeler.__name__ for labeler in LABELERS)

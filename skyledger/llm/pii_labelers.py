@@ -31,8 +31,8 @@ _NUMERIC_PATTERNS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9]){12,}+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
     "telephone": re.compile(r"[(0-9](?<![\w.+/-].)[0-9]{1,4}\)?(?:[ ./-][0-9]{2,8}){1,4}(?![\w-])"),
-    "ssn": re.compile(rf"{_FIRST_DIGIT}[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}(?![\w-])"),
-    "birthdate": re.compile(rf"{_FIRST_DIGIT}(?:[0-9]{{3}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]?[./][0-9]{{1,2}}[./][0-9]{{4}})\b"),
+    "ssn": re.compile(_FIRST_DIGIT + r"[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])"),
+    "birthdate": re.compile(_FIRST_DIGIT + r"(?:[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]?[./][0-9]{1,2}[./][0-9]{4})\b"),
     "address": re.compile(rf"{_FIRST_DIGIT}[0-9]{{0,4}}(?: {_CAPITAL}{_LOWER}++){{2,4}}"),
 }
 _NAME = re.compile(rf"{_CAPITAL}(?<!\w.){_LOWER}++(?:(?: {_CAPITAL}\.)?[ -]{_CAPITAL}{_LOWER}++){{1,3}}\b")
@@ -101,8 +101,9 @@ def _spans(text: str) -> Iterator[tuple[str, int, int]]:
 def candidates(text: str) -> Iterator[Candidate]:
     """Per kind, the leftmost matches that do not overlap, whether or not they are well formed."""
     for kind, start, end in _spans(text):
-        value, lead = text[start:end], text[max(0, start - _CONTEXT_CHARACTERS) : start]
-        words, before, after = (_WORD.findall(part.lower()) for part in (value, lead, text[end : end + _CONTEXT_CHARACTERS]))
+        value = text[start:end]
+        lead, trail = text[max(0, start - _CONTEXT_CHARACTERS) : start], text[end : end + _CONTEXT_CHARACTERS]
+        words, before, after = (_WORD.findall(part.lower()) for part in (value, lead, trail))
         opens = lead.rstrip(" ")[-1:] in ".!?\n"
         yield Candidate(kind, start, end, value, words, before[-_CONTEXT_WORDS:], after[:_CONTEXT_WORDS], opens)
 

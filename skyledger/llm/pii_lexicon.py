@@ -25,13 +25,13 @@ class Gazetteer:
         "meyer miller moore moreau müller perez pérez rodriguez rodríguez sanchez sánchez schmidt schneider smith "
         "taylor thompson wagner weber williams wilson"
     )
-    streets: frozenset[str] = _words("ave avenue blvd boulevard court drive lane place rd road square st street terrace way")
+    streets: frozenset[str] = _words("ave avenue blvd boulevard court drive lane rd road square st street way")
     # Words that mark a capitalised phrase as the name of something other than a person.
     institutions: frozenset[str] = _words(
         "academy airport association bank city college company corporation county department foundation group hospital "
         "hotel inc institute library licence license ltd museum park press prize school society station university"
     )
-    top_level_domains: frozenset[str] = _words("at au be biz ca ch co com de edu es eu fr gov info io it mx net nl org uk us")
+    top_level_domains: frozenset[str] = _words("au ca ch co com de edu es eu fr gov info io it mx net nl org uk us")
 
 
 # The words before a value that announce it as personal, by kind.
@@ -47,7 +47,7 @@ CUES = {
     "ssn": _words("security social ssn taxpayer"),
     "birthdate": _words("birth birthday born dob geboren nacida nacido naissance née"),
     "address": _words("address adresse deliver dirección lives living resides ship"),
-    "name": _words("dear dr frau herr madame miss monsieur mr mrs ms name prof regards señor señora signed sincerely"),
+    "name": _words("dear dr frau herr madame miss monsieur mr mrs ms name prof regards señor señora sincerely"),
 }
 
 # The words before a number that announce it as something impersonal.

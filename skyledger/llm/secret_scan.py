@@ -88,9 +88,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """
     matched = (
         texts_of(docs, readable("path"))
-        .select("doc_id", "path", "text", F.explode(F.array(_candidate_values())).alias("values"))
+        .withColumn("values", _once(F.regexp_extract_all("text", F.lit(CANDIDATE_PATTERN), 0)))
         .where("size(values) > 0")
-        .select("doc_id", "path", "values", F.xxhash64("text").alias("variant"), F.split("text", CANDIDATE_PATTERN).alias("gaps"))
+        .withColumns({"variant": F.xxhash64("text"), "gaps": F.split("text", CANDIDATE_PATTERN)})
     )
     # Only the ends of the text between candidates go on, and a running sum of its lengths gives the offsets.
     pieces = f"""posexplode(transform(values, (value, place) -> struct(
@@ -106,8 +106,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_values() -> Column:
-    return F.regexp_extract_all("text", F.lit(CANDIDATE_PATTERN), 0)
+def _once(costly: Column) -> Column:
+    """The same value from a generator, which the optimiser cannot copy into the filters and lambdas that use it."""
+    return F.explode(F.array(costly))
 
 
 def _words(column: Column | str) -> Column:
@@ -147,7 +148,7 @@ class _Features:
         known = F.split(F.lit(" ".join(self.clues)), " ")
         flags = F.transform(known, lambda clue: F.array_contains("clues", clue).cast("double"))
         vector = array_to_vector(F.concat(measures, flags))
-        return findings.withColumn("clues", F.explode(F.array(_clues()))).withColumn("features", vector)
+        return findings.withColumn("clues", _once(_clues())).withColumn("features", vector)
 
 
 @dataclass(frozen=True)
@@ -178,7 +179,8 @@ def fit_secret_filter(findings: DataFrame, training: ForestTraining = ForestTrai
     """
     columns = [readable(name) for name in ("value", "before", "after", "path")]
     labelled = findings.select(*columns, F.col("is_secret").cast("boolean").cast("double").alias("label")).dropna()
-    sample = settle(labelled.distinct().withColumn("draw", F.xxhash64("*")).orderBy("draw").limit(training.max_findings))
+    drawn = labelled.distinct().withColumn("draw", F.xxhash64("*"))
+    sample = settle(drawn.orderBy("draw").limit(training.max_findings))
     size, verdicts = sample.agg(F.count("*"), F.count_distinct("label")).first()
     if verdicts < 2:
         return SecretFilter(_Features((), COMMON_WORDS), None)

@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import run_starts
 
@@ -24,7 +26,6 @@ SHARD_BYTES_SETTING = "spark.skyledger.shardBytes"
 SHARD_BYTES = 6 << 20
 SHARDS_PER_RANGE = 2
 
-_PARCEL_DDL = "shard long, family int, key_range long, entries int, nonzero_keys long, columns array<binary>"
 _PARCEL = pa.schema(
     {
         "shard": pa.int64(),
@@ -154,13 +155,13 @@ class Shards:
         """
         range_count = math.ceil(self.count / SHARDS_PER_RANGE)
         requests = self.rows.groupBy("shard").applyInArrow(
-            lambda key, shard: _requests(key[0].as_py(), ask(shard), range_count), _PARCEL_DDL
+            lambda key, shard: _requests(key[0].as_py(), ask(shard), range_count), from_arrow_schema(_PARCEL)
         )
         by_range = requests.groupBy("family", "key_range")
-        return by_range.applyInArrow(lambda parcels: _replies(parcels, combine), _PARCEL_DDL)
+        return by_range.applyInArrow(lambda parcels: _replies(parcels, combine), from_arrow_schema(_PARCEL))
 
     def resolve(
-        self, replies: DataFrame, use: Callable[[pa.Table, dict[int, Columns]], pa.Table], schema: str
+        self, replies: DataFrame, use: Callable[[pa.Table, dict[int, Columns]], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Call ``use`` with each shard and the answers to each family in which it had keys, in those keys' order."""
         together = self.rows.groupBy("shard").cogroup(replies.groupBy("shard"))

@@ -18,5 +18,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _let_workers_import(spark: SparkSession) -> None:
     """Put this package on the Python workers' path, so that a checkout works without being installed."""
     environment = spark.sparkContext.environment
-    paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), str(Path(skyledger.__file__).parents[1])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(skyledger.__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(paths)))

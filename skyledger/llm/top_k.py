@@ -68,8 +68,8 @@ def top_inner_products(
                 block = batch.slice(start, layout.block_queries)
                 best = _BestProducts(block, np.full(len(block), -np.inf), k, exclude_own)
                 best.search(longest, layout.bucket_vectors)
-                reachable = np.searchsorted(-shelf_lengths, -best.least_useful_lengths(), "right")
-                yield block.append_column("threshold", pa.array(best.thresholds)).append_column("reach", pa.array(reachable))
+                reach = pa.array(np.searchsorted(-shelf_lengths, -best.least_useful_lengths(), "right"))
+                yield block.append_column("threshold", pa.array(best.thresholds)).append_column("reach", reach)
 
     def search_shelf(block: pa.Table, shelf: pa.Table) -> pa.Table:
         best = _BestProducts(block, block["threshold"].to_numpy(), k, exclude_own)
@@ -98,7 +98,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _shelve(vectors: DataFrame, shelf_vectors: int) -> tuple[DataFrame, np.ndarray]:
     """Number shelves from the longest class down, salting crowded classes, and give each shelf's greatest length."""
     classed = vectors.withColumn("class", F.floor(F.log2(F.greatest("length", F.lit(_SHORTEST))) * _CLASSES_PER_OCTAVE))
-    sizes = classed.groupBy("class").agg(F.ceil(F.count("*") / shelf_vectors).alias("parts"), F.max("length").alias("top"))
+    shelves = F.ceil(F.count("*") / shelf_vectors)
+    sizes = classed.groupBy("class").agg(shelves.alias("parts"), F.max("length").alias("top"))
     classes = sizes.toArrow().sort_by([("class", "descending")])
     parts = classes["parts"].to_numpy()
     numbered = classes.drop_columns("top").append_column("first", pa.array(np.cumsum(parts) - parts))
@@ -165,7 +166,8 @@ class _BestProducts:
 
     def search(self, shelf: pa.Table, bucket_vectors: int) -> None:
         shelf = shelf.sort_by([("length", "descending")])
-        ids, lengths, vectors = shelf["vec_id"].to_numpy(), shelf["length"].to_numpy(), Ragged.from_arrow(shelf["embedding"])
+        ids, lengths = shelf["vec_id"].to_numpy(), shelf["length"].to_numpy()
+        vectors = Ragged.from_arrow(shelf["embedding"])
         width = max(vectors.sizes.max(initial=1), self._vectors.sizes.max(initial=1))
         queries, matrix = _matrix(self._vectors, width), _matrix(vectors, width)
         for start in range(0, len(shelf), bucket_vectors):

@@ -78,7 +78,8 @@ class _Sentences:
         """Where each sentence's first word starts and its last ends, in code points of its text."""
         words, bounds = self.words, self._by_sentence.bounds
         first, last = bounds[sentences], bounds[sentences + 1] - 1
-        offsets = words.text_starts[self.texts(sentences)], words.starts[first], words.starts[last] + words.lengths[last]
+        text_starts = words.text_starts[self.texts(sentences)]
+        offsets = text_starts, words.starts[first], words.starts[last] + words.lengths[last]
         continuation_bytes = np.flatnonzero(words.raw >> 6 == 2)
         origin, start, end = (offset - np.searchsorted(continuation_bytes, offset) for offset in offsets)
         return [start - origin, end - origin]
@@ -159,7 +160,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
 
 def _labelled_sample(texts: DataFrame, labels: DataFrame, training: ToxicityTraining) -> tuple[DataFrame, int, int]:
     """The sampled texts with their label, and how many are toxic and clean. Only ids and sizes are shuffled."""
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("bool_or(boolean(toxic)) AS toxic"))
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("size"), F.count("*").alias("rows"))
     drawn = sizes.join(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(training.max_documents).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= training.max_text_bytes)

@@ -11,11 +11,11 @@ import skyledger
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    _let_workers_import(spark)
+    let_workers_import(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _let_workers_import(spark: SparkSession) -> None:
+def let_workers_import(spark: SparkSession) -> None:
     """Put this package on the Python workers' path, so that a checkout works without being installed."""
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(skyledger.__file__).parents[1])]

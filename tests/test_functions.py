@@ -85,6 +85,7 @@ VALUES = st.recursive(
     max_leaves=6,
 )
 OBJECTS = st.dictionaries(KEYS, VALUES | st.dictionaries(KEYS, VALUES, max_size=3), max_size=4)
+CLOSERS = [",null", ",{}", ",null]}", "]", "}", ',"entries":[', ',{"end of text":true}]', " junk"]
 
 
 @st.composite
@@ -93,7 +94,8 @@ def possibly_damaged(draw) -> str:
     text = json_text.dumps(draw(OBJECTS), indent=draw(st.sampled_from([None, 1])), ensure_ascii=draw(st.booleans()))
     cut, junk = draw(st.integers(0, len(text))), draw(st.sampled_from(',]}"x{'))
     head, tail = text[:cut], text[cut:]
-    return draw(st.sampled_from([text, text, text, head, head + junk + tail, head + tail[1:]]))
+    appended = "".join(draw(st.lists(st.sampled_from(CLOSERS), min_size=1, max_size=4)))
+    return draw(st.sampled_from([*[text] * 4, head, head + junk + tail, head + tail[1:], text + appended]))
 
 
 def read_with_python(text: str) -> tuple:

@@ -7,12 +7,14 @@ the slice lacks in one of two exact ways:
 * ``Series.framed`` serves frames of a fixed number of rows by lending each slice those neighbours.
 * ``Series.running`` serves frames without a bound by passing one summary per slice along the series.
 
-Either way the data is shuffled once, and results do not depend on where the cuts fall. Short series
+Either way all rows are shuffled once. The long series alone are read again, behind a filter on their
+keys, to shuffle a few rows per slice. Results do not depend on where the cuts fall. Short series
 are not cut, and without any long one the plan is a plain window.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
+from skyledger.session import materialize
 
 STATION = ("station_id",)
 READING_ORDER = ("measured_at", "id")
@@ -129,6 +132,7 @@ class _Cuts:
 
     points: Column
     count: int
+    most_in_a_series: int
     row_point: Column
     in_long_series: Column
 
@@ -176,12 +180,12 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     positions = (f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in order)
     row_point = F.expr(f"struct({series_hash} AS series, {', '.join(positions)})")
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(row_point.alias("point")).sample(fraction=spacing / slice_rows, seed=0)
-    points, count, long_series = (
+    sample = rows.select(*keys, row_point.alias("point")).sample(fraction=spacing / slice_rows, seed=0)
+    points, count, longest_sample, *long_keys = (
         sample.withColumn("place", F.row_number().over(Window.partitionBy("point.series").orderBy("point")))
         .where(F.col("place") % spacing == 0)
         .limit(MAX_CUTS)
-        .agg(F.to_json(F.sort_array(F.collect_list("point"))), F.count("*"), F.collect_set("point.series"))
+        .agg(F.to_json(F.sort_array(F.collect_list("point"))), F.count("*"), F.max("place"), *map(F.collect_set, keys))
         .first()
     )
     if count == 0:
@@ -189,8 +193,10 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     return _Cuts(
         points=F.from_json(F.lit(points), f"array<{sample.schema['point'].dataType.simpleString()}>"),
         count=count,
+        most_in_a_series=longest_sample // spacing,
         row_point=row_point,
-        in_long_series=F.expr(f"{series_hash} IN ({', '.join(f'{series}L' for series in long_series)})"),
+        # Plain values reach the Parquet reader. A short series that passes too is simply one slice.
+        in_long_series=reduce(operator.and_, (F.col(key).isin(values) for key, values in zip(keys, long_keys))),
     )
 
 
@@ -262,6 +268,17 @@ class Series:
             .select(*rows.columns, *columns)
         )
 
+    def between_steps(self, rows: DataFrame) -> DataFrame:
+        """The result of one step as input for the next, which reads it more than once if there are cuts."""
+        return rows if self.cuts is None else materialize(rows)
+
+    def layers(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows of every series' first slice, then those of the second slices, and so on."""
+        if self.cuts is None:
+            return [rows]
+        depth = F.when(self.cuts.in_long_series, self.cuts.own_slice() - self.cuts.first_slice()).otherwise(0)
+        return [rows.where(depth == layer) for layer in range(self.cuts.most_in_a_series + 1)]
+
     @property
     def _task_keys(self) -> tuple[str, ...]:
         return (*self.keys, SLICE) if self.cuts else tuple(self.keys)

@@ -8,9 +8,10 @@ from skyledger.forecasting.models import ForecastModels
 from skyledger.functions.times import DEFAULT_ZONE, HOUR
 from skyledger.operators.reports import CHART_BUCKET
 from skyledger.plans import exploring, loading, training, updating
-from skyledger.plans.dashboard import refresh_dashboard, register_store_views
-from skyledger.plans.predicting import prediction_cycle
+from skyledger.plans.dashboard import refresh_dashboard
+from skyledger.plans.predicting import prediction_cycle, publish_corrections
 from skyledger.plans.scanning import scan_history
+from skyledger.plans.views import clock_at, offer_live_views
 from skyledger.queries.catalog import all_queries
 from skyledger.schemas import POLL_RESPONSES
 from skyledger.sources import database
@@ -41,6 +42,13 @@ def adopt(store, table, source):
     store.table(table).create(starting_from=source)
 
 
+@command
+def deliver(spark, store, table, source, delivery):
+    """Copy finished rows from Parquet into one of the store's tables, partitioned by time."""
+    target = store.table(table)
+    loading.deliver(Table(spark, source, target.layout).read(), target, delivery)
+
+
 @command
 def import_table(spark, url, name, store, table, station_id=database.SINGLE_SITE):
     """Append a database table to one of the store's, under new ids."""
@@ -115,15 +123,15 @@ def resolve_alerts(alerts, observations, rules):
 
 
 @command
-def publish_alerts(alerts, alert_topic, progress, every=None):
+def publish_alerts(alerts, alert_topic, progress, every=None, batch_bytes=None):
     """Publish the alert log as JSON messages."""
-    return alert_feeds.start_alert_feed(alerts.stream(), alert_topic, progress, every)
+    return alert_feeds.start_alert_feed(alerts.stream(batch_bytes), alert_topic, progress, every)
 
 
 @command
-def monitor(alerts, firings, progress, every=None):
+def monitor(alerts, firings, progress, every=None, batch_bytes=None):
     """Record each minute at which a station has logged an alert within the last 15."""
-    return alert_feeds.start_monitor(alerts.stream(), firings, progress, every)
+    return alert_feeds.start_monitor(alerts.stream(batch_bytes), firings, progress, every)
 
 
 @command
@@ -144,6 +152,18 @@ def train(observations, models, trees, zone=DEFAULT_ZONE, version="1.0"):
     return training.train_models(observations.read(), models, trees, zone, version)
 
 
+@command
+def train_available(observations, models, predictions, trees, zone=DEFAULT_ZONE, now=None):
+    """Train without the measures that the network mostly lacks, and forecast once with the result."""
+    return training.train_on_available_measures(observations.read(), models, predictions, trees, zone, now)
+
+
+@command
+def select_models(spark, observations, models, report):
+    """Publish the best of trees, a linear model and no change for each horizon, ready to forecast with."""
+    return training.select_models(observations.read(), ForecastModels.load(spark, models.location), report)
+
+
 @command
 def train_stations(observations, models, zone=DEFAULT_ZONE):
     """Fit, evaluate and publish separate models for every station."""
@@ -153,7 +173,7 @@ def train_stations(observations, models, zone=DEFAULT_ZONE):
 @command
 def predict(spark, observations, models, predictions, now=None):
     """Forecast every station once, and verify its older predictions."""
-    return prediction_cycle(observations.read(), ForecastModels.load(spark, models.location), predictions, now).added
+    return prediction_cycle(observations, ForecastModels.load(spark, models.location), predictions, now).added
 
 
 @command
@@ -165,21 +185,29 @@ def forecast(spark, observations, models, predictions, progress, every=None):
 @command
 def fill_actuals(predictions, observations, now=None):
     """Give due predictions the temperature that occurred."""
-    updating.fill_actuals(predictions, observations.read(), now)
+    updating.fill_actuals(predictions, observations, now)
+
+
+@command
+def correct(predictions, observations, report):
+    """Publish the stored forecasts corrected by earlier errors, and show what that gains."""
+    publish_corrections(predictions.read(), observations.read(), report)
+    return report.read("errors")
 
 
 @command
-def track_accuracy(spark, predictions, observations, output, progress, every=None):
+def track_accuracy(spark, predictions, observations, output, progress, every=None, batch_bytes=None):
     """Keep a table of daily forecast error current."""
     daily = Table(spark, output, DAILY_ACCURACY)
-    return start_accuracy_tracker(predictions.stream(), observations.stream(), daily, progress, every)
+    streams = predictions.stream(batch_bytes), observations.stream(batch_bytes)
+    return start_accuracy_tracker(*streams, daily, progress, every)
 
 
 @command
-def hourly_latest(spark, observations, output, progress, every=None):
+def hourly_latest(spark, observations, output, progress, every=None, batch_bytes=None):
     """Keep a table of each hour's last reading current."""
     hours = Table(spark, output, rollups.HOURLY_LATEST)
-    return rollups.start_hourly_latest(observations.stream(), hours, progress, every)
+    return rollups.start_hourly_latest(observations.stream(batch_bytes), hours, progress, every)
 
 
 @command
@@ -189,10 +217,10 @@ def live_buckets(spark, messages, output, progress, every=None):
 
 
 @command
-def current_conditions(spark, observations, output, progress, every=None):
+def current_conditions(spark, observations, output, progress, every=None, batch_bytes=None):
     """Keep a table of each station's last known conditions current."""
     conditions = Table(spark, output, rollups.CURRENT_CONDITIONS)
-    return rollups.start_current_conditions(observations.stream(), conditions, progress, every)
+    return rollups.start_current_conditions(observations.stream(batch_bytes), conditions, progress, every)
 
 
 @command
@@ -209,8 +237,7 @@ def dashboard(
     horizons=None,
 ):
     """Refresh the data of all dashboard panels."""
-    tables = (stations, observations.read(), alerts.read(), predictions.read())
-    return refresh_dashboard(*tables, report, now, start, end, bucket, horizons)
+    return refresh_dashboard(stations, observations, alerts, predictions, report, now, start, end, bucket, horizons)
 
 
 @command
@@ -228,7 +255,7 @@ def services(spark, store, models, messages=None, alert_topic=None, codes=None,
 @command
 def sql(spark, store, statement, now=None):
     """Run a SQL statement over the store."""
-    register_store_views(store, now)
+    offer_live_views(store, clock_at(now))
     return spark.sql(statement)
 
 

@@ -99,6 +99,8 @@ OPTIONS: dict[str, Option | Settings] = {
     "output": Option("location to write to"),
     "progress": Option("folder in which this stream keeps its position"),
     "every": Option("keep running and look for input every so many seconds; otherwise catch up and stop", seconds),
+    "batch_bytes": Option("work off a backlog in steps of about so many bytes, saving progress after each", int),
+    "delivery": Option("name of the delivery; one that the table has seen adds nothing"),
     "forecast_every": Option("seconds between forecasts while running", seconds),
     "now": Option("the present as ISO time, if not the clock's", datetime.fromisoformat),
     "start": Option("ISO time at which the charts begin", datetime.fromisoformat),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 DEFAULT_ZONE = "Europe/Warsaw"
 
@@ -40,6 +42,10 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def epoch_micros(moment: datetime) -> int:
+    return micros(as_utc(moment) - EPOCH)
+
+
 def floor_time(time: Column | str, span: timedelta) -> Column:
     """The start of the epoch-aligned bucket of length ``span`` that holds ``time``."""
     elapsed = F.unix_micros(time)
@@ -71,6 +77,26 @@ def local_date(time: Column | str, zone: str = "UTC") -> Column:
     return wall_clock(time, zone).cast("date")
 
 
+def month_sql(time: str) -> str:
+    """SQL for the UTC month of a time as a number like 202604."""
+    day = f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))"
+    return f"(100 * year({day}) + month({day}))"
+
+
+def month_of(elapsed_micros: int) -> int:
+    """What ``month_sql`` gives for a time so long after the epoch."""
+    years, months = divmod(int(np.datetime64(elapsed_micros, "us").astype("datetime64[M]").astype(np.int64)), 12)
+    return 100 * (EPOCH.year + years) + months + 1
+
+
+def month_span(month: int) -> tuple[int, int]:
+    """The first and last microsecond of a month as ``month_sql`` numbers it."""
+    year, number = divmod(month, 100)
+    start = np.datetime64(12 * (year - EPOCH.year) + number - 1, "M")
+    first, after = np.array([start, start + 1], "datetime64[us]").astype(np.int64).tolist()
+    return first, after - 1
+
+
 def parse_time(text: Column) -> Column:
     """Read the provider's time text as UTC; null unless it has that shape and names a real time."""
     with_seconds = F.rpad(F.regexp_extract(text, TIME_TEXT, 1), len("YYYY-MM-DDTHH:MM:SS"), ":00")

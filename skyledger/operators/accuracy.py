@@ -36,8 +36,21 @@ def _forecasts(predictions: DataFrame, *also: str) -> DataFrame:
     )
 
 
+def readings_near(observations: DataFrame, requests: DataFrame, time: str, margin: timedelta) -> DataFrame:
+    """The stretches of history within ``margin`` of the requests' times, which are looked up now."""
+    return observations.where(TimeRanges.of(requests, time).widened(margin).cover("measured_at"))
+
+
 def prediction_accuracy(
     predictions: DataFrame, observations: DataFrame, tolerance: timedelta = MATCH_TOLERANCE
+) -> DataFrame:
+    """``paired_forecasts``, reading only the history that the predictions reach."""
+    in_reach = readings_near(observations, predictions, "predicted_for", tolerance)
+    return paired_forecasts(predictions, in_reach, tolerance)
+
+
+def paired_forecasts(
+    predictions: DataFrame, observations: DataFrame, tolerance: timedelta = MATCH_TOLERANCE
 ) -> DataFrame:
     """Each forecast with the nearest reading and its error, or with nulls if no reading is near."""
     forecasts = _forecasts(predictions, "model_name")
@@ -100,13 +113,15 @@ def due_predictions(predictions: DataFrame, now: Column) -> DataFrame:
     return predictions.where("actual_temp_c IS NULL AND pred_temp_c IS NOT NULL").where(F.col("predicted_for") < now)
 
 
-def _hourly_actuals(predictions: DataFrame, observations: DataFrame) -> DataFrame:
-    in_reach = observations.where(TimeRanges(predictions, "predicted_for").cover("measured_at", margin=HOUR))
-    return hourly_latest(in_reach).selectExpr("station_id", "hour_start", "temp_c AS hourly_actual")
+def _with_hourly_actual(predictions: DataFrame, observations: DataFrame, how: str) -> DataFrame:
+    actuals = hourly_latest(observations).selectExpr("station_id", "hour_start", "temp_c AS hourly_actual")
+    return look_up(predictions.select("*", hour_start("predicted_for")), actuals, ["station_id", "hour_start"], how)
 
 
-def _with_hourly_actual(predictions: DataFrame, actuals: DataFrame, how: str) -> DataFrame:
-    return look_up(predictions.select("*", hour_start("predicted_for")), actuals, ["station_id", "hour_start"], how)
+def with_actual(predictions: DataFrame, actual: Column) -> DataFrame:
+    """Set the actual temperature and the absolute error, which is null if it is too large to store."""
+    error = F.abs(F.col("pred_temp_c") - actual).try_cast(PREDICTIONS.columns["mae_temp"])
+    return predictions.withColumns({"actual_temp_c": actual, "mae_temp": error})
 
 
 def verified_predictions(due: DataFrame, observations: DataFrame) -> DataFrame:
@@ -114,13 +129,9 @@ def verified_predictions(due: DataFrame, observations: DataFrame) -> DataFrame:
 
     A last reading without a temperature leaves the actual null and clears any stale error.
     """
-    error = F.abs(F.col("pred_temp_c") - F.col("hourly_actual")).try_cast(PREDICTIONS.columns["mae_temp"])
-    return (
-        _with_hourly_actual(due, _hourly_actuals(due, observations), "inner")
-        .where("hourly_actual IS NOT NULL OR mae_temp IS NOT NULL")
-        .withColumns({"actual_temp_c": F.col("hourly_actual"), "mae_temp": error})
-        .select(*due.columns)
-    )
+    measured = _with_hourly_actual(due, observations, "inner")
+    changed = measured.where("hourly_actual IS NOT NULL OR mae_temp IS NOT NULL")
+    return with_actual(changed, F.col("hourly_actual")).select(*due.columns)
 
 
 def actual_definitions_compared(
@@ -128,8 +139,9 @@ def actual_definitions_compared(
 ) -> DataFrame:
     """Per horizon, how often each definition gives past forecasts an actual, and the error under each."""
     past = predictions.where(F.col("predicted_for") < instant(now))
+    in_reach = readings_near(observations, past, "predicted_for", HOUR)
     return (
-        _with_hourly_actual(prediction_accuracy(past, observations), _hourly_actuals(past, observations), "left")
+        _with_hourly_actual(paired_forecasts(past, in_reach), in_reach, "left")
         .selectExpr("*", "actual_temp_c IS NOT NULL AS near", "hourly_actual IS NOT NULL AS hourly")
         .groupBy("horizon_hours")
         .agg(
@@ -154,9 +166,9 @@ def forecast_skill(
     model = ["model_name", "model_version"]
     forecasts = _forecasts(predictions, *model).fillna("unknown", model)
     requests = forecasts.withColumn("wanted_at", F.explode(F.array("predicted_for", issue_time())))
-    found = F.col("nearest.value")
+    in_reach, found = readings_near(observations, requests, "wanted_at", tolerance), F.col("nearest.value")
     return (
-        with_nearest_reading(requests, "wanted_at", observations, "temp_c", tolerance)
+        with_nearest_reading(requests, "wanted_at", in_reach, "temp_c", tolerance)
         .groupBy("id", *model, "horizon_hours", "pred_temp_c")
         .agg(
             F.max(F.when(F.col("wanted_at") == F.col("predicted_for"), found)).alias("actual"),

@@ -12,7 +12,7 @@ from skyledger.functions.columns import any_of, evaluated_once
 from skyledger.functions.times import instant, parse_time
 from skyledger.functions.units import MM_PER_CM, kelvin_columns, stored_value
 from skyledger.operators.codes import describe_codes
-from skyledger.operators.keyed import first_unseen
+from skyledger.operators.keyed import TimeRanges, first_unseen
 from skyledger.operators.live import READING_KEY
 from skyledger.schemas import ARCHIVE_FIELDS, MEASURES
 
@@ -30,10 +30,15 @@ class DateRange:
         if self.start > self.end:
             raise ValueError(f"The start date {self.start} lies after the end date {self.end}.")
 
+    def times(self) -> TimeRanges:
+        return TimeRanges.between(*self._ends())
+
     def holds(self, time: Column) -> Column:
         """A comparison of plain times, which Parquet can use to skip files."""
-        first, last = datetime.combine(self.start, datetime.min.time()), datetime.combine(self.end, datetime.max.time())
-        return time.between(instant(first), instant(last))
+        return time.between(*map(instant, self._ends()))
+
+    def _ends(self) -> tuple[datetime, datetime]:
+        return datetime.combine(self.start, datetime.min.time()), datetime.combine(self.end, datetime.max.time())
 
 
 def _overflows(field: str, measure: str) -> Column:

@@ -1,8 +1,7 @@
 """Joins to the reading nearest in time.
 
 Both sides are merged into one timeline and each request looks along it. That takes one shuffle and
-linear work, whereas a range join would pair every request with every reading around it. Only
-the stretches of history that the requests can reach are read.
+linear work, whereas a range join would pair every request with every reading around it.
 """
 
 from __future__ import annotations
@@ -13,20 +12,33 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import micros, micros_between
+from skyledger.functions.times import HOUR, floor_time, micros, micros_between, shift
 from skyledger.operators.keyed import TimeRanges
 from skyledger.operators.series import STATION, Running, Series, following, max_before, next_time
 
+# A search within a tolerance is split into blocks of time this many tolerances long, and at least an hour.
+TOLERANCES_PER_BLOCK = 64
 
-def _along_timeline(
-    requests: DataFrame, time: str, readings: DataFrame, keys: Sequence[str], lookups: Mapping[str, Running]
+_TIMELINE_ORDER = ("measured_at", "is_request", "id")
+
+
+def along_timeline(
+    requests: DataFrame,
+    time: str,
+    readings: DataFrame,
+    keys: Sequence[str],
+    lookups: Mapping[str, Running],
+    bounded: bool = False,
 ) -> DataFrame:
-    """``requests`` with ``lookups`` added. At equal times, readings come before requests."""
+    """``requests`` with ``lookups`` added. At equal times, readings come before requests.
+
+    Unless the keys are known to leave ``bounded`` groups, these are counted now and the long ones are sliced.
+    """
     asking = requests.select(
         *keys, F.col(time).alias("measured_at"), "id", F.lit(True).alias("is_request"), F.struct("*").alias("request")
     )
     timeline = readings.withColumn("is_request", F.lit(False)).unionByName(asking, allowMissingColumns=True)
-    series = Series.sliced(timeline, keys, ["measured_at", "is_request", "id"])
+    series = Series(keys, _TIMELINE_ORDER) if bounded else Series.sliced(timeline, keys, _TIMELINE_ORDER)
     return series.running(timeline, lookups).where("is_request").select("request.*", *lookups)
 
 
@@ -36,7 +48,7 @@ def with_nearest_reading(
     """Add ``nearest``: the ``id`` and ``value`` of the station's reading closest to ``time``.
 
     It is null if none lies within ``tolerance``. Ties go to the earlier reading and then to the
-    lower id, and a reading counts even if its value is null.
+    lower id, and a reading counts even if its value is null. Building the result starts no job.
     """
     is_reading = ~F.col("is_request")
     found = F.struct("id", F.col(value).alias("value")).alias("found")
@@ -46,16 +58,21 @@ def with_nearest_reading(
     behind, ahead = micros_between("earlier.measured_at", time), micros_between(time, "later.measured_at")
     limit = F.lit(micros(tolerance))
     nearest = F.when(behind <= F.least(ahead, limit), F.col("earlier.found")).when(ahead <= limit, F.col("later.found"))
-    in_reach = readings.where(TimeRanges(requests, time).cover("measured_at", tolerance))
+
+    # Each block of a station is searched by itself, with copies of the readings just beyond its edges.
+    length = max(TOLERANCES_PER_BLOCK * tolerance, HOUR)
+    blocks = F.array(*(floor_time(shift("measured_at", tolerance, side), length) for side in (-1, 1)))
+    offered = readings.select(*STATION, "measured_at", "id", value, F.explode(F.array_distinct(blocks)).alias("_block"))
+    asking = requests.withColumn("_block", floor_time(time, length))
     return (
-        _along_timeline(requests, time, in_reach.select(*STATION, "measured_at", "id", value), STATION, lookups)
+        along_timeline(asking, time, offered, [*STATION, "_block"], lookups, bounded=True)
         .withColumn("nearest", nearest)
-        .drop(*lookups)
+        .drop("_block", *lookups)
     )
 
 
 def with_next_reading_time(requests: DataFrame, time: str, readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``next_at``: the first time strictly after ``time`` of a reading with the same keys, or null."""
     lookups = {"next_at": next_time(F.when(~F.col("is_request"), F.col("measured_at")))}
-    in_reach = readings.where(TimeRanges(requests, time).onwards("measured_at"))
-    return _along_timeline(requests, time, in_reach.select(*keys, "measured_at", "id"), keys, lookups)
+    in_reach = readings.where(TimeRanges.of(requests, time).onwards().cover("measured_at"))
+    return along_timeline(requests, time, in_reach.select(*keys, "measured_at", "id"), keys, lookups)

@@ -24,10 +24,14 @@ def as_doubles(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return rows.withColumns({measure: F.expr(f"double({measure})") for measure in measures})
 
 
-def fill_defaults(rows: DataFrame) -> DataFrame:
+def defaulted_measures() -> dict[str, Column]:
     """Missing rain and snow become 0, and a missing gust becomes the wind speed."""
     defaults = {**dict.fromkeys(ZERO_WHEN_MISSING, F.lit(0)), "wind_gust_ms": F.col("wind_speed_ms")}
-    return rows.withColumns({measure: F.coalesce(measure, default) for measure, default in defaults.items()})
+    return {measure: F.coalesce(measure, default) for measure, default in defaults.items()}
+
+
+def fill_defaults(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(defaulted_measures())
 
 
 def interpolate(rows: DataFrame, measures: Sequence[str], series: Series) -> DataFrame:
@@ -54,12 +58,12 @@ def fill_gaps(rows: DataFrame, measures: Sequence[str] = MEASURES, series: Serie
     return interpolate(as_doubles(fill_defaults(rows), measures), gappy, series or Series.sliced(rows))
 
 
-def resample_hourly(observations: DataFrame) -> DataFrame:
+def resample_hourly(observations: DataFrame, measures: Sequence[str] = MODEL_MEASURES) -> DataFrame:
     """One row per station and UTC hour that has a temperature, with each measure's last value in that hour."""
     return (
         observations.groupBy("station_id", hour_start())
-        .agg(F.count("*").alias("row_count"), *(newest_known(measure).alias(measure) for measure in MODEL_MEASURES))
-        .withColumns({measure: F.col(f"{measure}.value") for measure in MODEL_MEASURES})
+        .agg(F.count("*").alias("row_count"), *(newest_known(measure).alias(measure) for measure in measures))
+        .withColumns({measure: F.col(f"{measure}.value") for measure in measures})
         .where(F.col("temp_c").isNotNull())
     )
 

@@ -11,15 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import newest
 from skyledger.functions.stats import EPSILON
 from skyledger.functions.times import DAY, DEFAULT_ZONE, local_date, micros_between, wall_clock, whole_spans
+from skyledger.operators.cleaning import hour_start
 from skyledger.operators.distributions import Distribution
+from skyledger.operators.rules import DEFAULT_RULES
 from skyledger.schemas import MEASURES
 
 CHARTED_MEASURES = ("temp_c", "pressure_hpa", "humidity_pct", "wind_speed_ms", "clouds_pct", "visibility_m")
 # Wind direction wraps around, so a linear correlation would mean nothing for it.
 CORRELATED_MEASURES = tuple(measure for measure in MEASURES if measure != "wind_deg")
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
+COMPASS_POINTS = tuple("N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW".split())
 
 
 def _by_measure(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Distribution:
@@ -163,3 +167,26 @@ def headline_findings(filled: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         )
         .selectExpr("*", "100 * rain_rows / row_count AS rain_pct", "100 * snow_rows / row_count AS snow_pct")
     )
+
+
+def wind_rose(observations: DataFrame, high_wind_ms: float = DEFAULT_RULES.warning_wind_ms) -> DataFrame:
+    """Per station and point of the compass, or calm: how many hours the wind came from there, and how hard.
+
+    An hour counts once, by its last usable reading, so that dense live readings do not outweigh the archive.
+    """
+    points, speed = len(COMPASS_POINTS), F.col("wind.wind_speed_ms")
+    nearest = F.expr(f"int(pmod(floor(wind.wind_deg * {points}L / 360 + 0.5), {points}))")
+    direction = F.when(speed == 0, "calm").otherwise(F.get(F.lit(list(COMPASS_POINTS)), nearest))
+    return (
+        observations.where("wind_deg IS NOT NULL AND wind_speed_ms >= 0")
+        .groupBy("station_id", hour_start())
+        .agg(newest("struct(wind_deg, wind_speed_ms)")["value"].alias("wind"))
+        .groupBy("station_id", direction.alias("direction"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.expr("count(*) / sum(count(*)) OVER (PARTITION BY station_id) AS share"),
+            F.avg(speed.cast("double")).alias("mean_speed_ms"),
+            F.max(speed).alias("max_speed_ms"),
+            F.count_if(speed > high_wind_ms).alias("high_wind_hours"),
+        )
+    )

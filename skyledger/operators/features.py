@@ -12,10 +12,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import evaluated_once, named
 from skyledger.functions.times import DEFAULT_ZONE, HOUR, as_utc, wall_clock, within
-from skyledger.operators.cleaning import as_doubles, fill_gaps, resample_hourly
+from skyledger.operators.cleaning import as_doubles, defaulted_measures, fill_gaps, resample_hourly
 from skyledger.operators.series import STATION, Reach, Series, series_sum, sum_before
-from skyledger.schemas import MODEL_MEASURES
+from skyledger.schemas import MEASURES, MODEL_MEASURES, OBSERVATIONS
 
 HORIZONS = (1, 3, 6, 24)
 TRAIN_PERCENT = 80
@@ -62,6 +63,17 @@ def target_name(horizon: int) -> str:
     return f"target_temp_{horizon}h"
 
 
+def features_from(measures: Sequence[str]) -> tuple[str, ...]:
+    """The given measures, and every derived feature that needs no other."""
+    derived = (*LAG_FEATURES, *DELTA_FEATURES, *ROLLING_FEATURES)
+    return (*measures, *CALENDAR_FEATURES, *(name for name in derived if _MEASURE[name.partition("_")[0]] in measures))
+
+
+def measures_behind(features: Sequence[str]) -> tuple[str, ...]:
+    """The measures to resample for these features: the usual ones, which fill one another, and any other among them."""
+    return tuple(measure for measure in MEASURES if measure in MODEL_MEASURES or measure in features)
+
+
 def with_calendar(rows: DataFrame, time: str = "measured_at", zone: str = DEFAULT_ZONE) -> DataFrame:
     """Add local calendar fields, with Monday as day 0, and waves that put hour 23 next to hour 0."""
     local = wall_clock(time, zone)
@@ -120,17 +132,17 @@ def _targets(window: WindowSpec, horizons: Sequence[int]) -> dict[str, Column]:
     return {target_name(horizon): F.lead("temp_c", horizon).over(window) for horizon in horizons}
 
 
-def _with_history(rows: DataFrame, series: Series, horizons: Sequence[int] = ()) -> DataFrame:
-    """Fill the measures, and add the features and any targets that come from other rows."""
+def _with_history(rows: DataFrame, series: Series, measures: Sequence[str], horizons: Sequence[int]) -> DataFrame:
+    """Fill the measures, and add the features and targets that come from other rows."""
     window = series.window()
     columns = _lags(window) | _rolling(window) | _targets(window, horizons)
     reach = Reach(before=LONGEST_LAG, after=max(horizons, default=0))
-    return series.framed(fill_gaps(rows, MODEL_MEASURES, series), columns, reach)
+    return series.framed(series.between_steps(fill_gaps(rows, measures, series)), columns, reach)
 
 
-def _with_row_features(rows: DataFrame, series: Series, zone: str) -> DataFrame:
+def _with_row_features(rows: DataFrame, time: str, zone: str) -> DataFrame:
     """Add the remaining features. They need no window, so they come last and stay out of its buffers."""
-    return with_calendar(rows.withColumns(_deltas()), series.order[0], zone)
+    return with_calendar(rows.withColumns(_deltas()), time, zone)
 
 
 def with_positions(rows: DataFrame, series: Series) -> DataFrame:
@@ -149,39 +161,97 @@ def targets_and_split(observations: DataFrame, horizons: Sequence[int] = HORIZON
     readings = observations.select(*_IDENTITY, "temp_c")
     series = Series.sliced(readings)
     labelled = series.framed(readings, _targets(series.window(), horizons), Reach(after=max(horizons)))
-    return chronological_split(labelled.dropna(), series)
+    return chronological_split(series.between_steps(labelled.dropna()), series)
 
 
 def training_frame(
-    observations: DataFrame, zone: str = DEFAULT_ZONE, horizons: Sequence[int] = HORIZONS, resample: bool = True
+    observations: DataFrame,
+    zone: str = DEFAULT_ZONE,
+    horizons: Sequence[int] = HORIZONS,
+    resample: bool = True,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """The rows that have every feature and target, split by time within each station.
+    """The rows that have all the ``features`` and targets, split by time within each station.
 
     By default there is a row per hour, as in serving. Without ``resample`` there is one per reading.
     """
-    rows = resample_hourly(observations) if resample else observations
+    measures, wanted = measures_behind(features), [*features, *map(target_name, horizons)]
+    rows = resample_hourly(observations, measures) if resample else observations
     series = HOURLY_SERIES if resample else Series.sliced(rows)
     identity = [*series.keys, *series.order]
-    complete = _with_history(rows.select(*identity, *MODEL_MEASURES), series, horizons).dropna()
-    frame = _with_row_features(chronological_split(complete, series), series, zone)
-    return frame.select(*identity, *FEATURES, *map(target_name, horizons), "is_train")
+    history = _with_history(rows.select(*identity, *measures), series, measures, horizons)
+    # A change is known wherever its measure and its lag are, and those are features too.
+    complete = series.between_steps(history.dropna(subset=[name for name in history.columns if name in wanted]))
+    frame = _with_row_features(chronological_split(complete, series), series.order[0], zone)
+    return frame.select(*identity, *wanted, "is_train")
+
+
+def hour_entry(measures: Sequence[str]) -> Column:
+    """An hourly row as an entry of the ``hours`` that ``newest_features`` takes."""
+    defaulted = defaulted_measures()
+    values = {measure: defaulted.get(measure, F.col(measure)).cast("double") for measure in measures}
+    return F.struct(F.unix_micros("hour_start").alias("at"), *named(values))
+
+
+def _filled_values(measure: str, count: int) -> Column:
+    """The measure in the first ``count`` of ``hours``, filled as ``cleaning.interpolate`` does."""
+    earlier = f"get(filter(hours, other -> other.at < own.at AND other.{measure} IS NOT NULL), 0)"
+    later = f"try_element_at(filter(hours, other -> other.at > own.at AND other.{measure} IS NOT NULL), -1)"
+    left, right = f"gap.earlier.{measure}", f"gap.later.{measure}"
+    share = "((own.at - gap.earlier.at) / (gap.later.at - gap.earlier.at))"
+    gap = f"array(struct({earlier} AS earlier, {later} AS later))"
+    bridged = f"transform({gap}, gap -> coalesce({left} + ({right} - {left}) * {share}, {left}))[0]"
+    return F.expr(f"transform(slice(hours, 1, {count}), own -> coalesce(own.{measure}, {bridged}))")
+
+
+def _trailing(values: str, statistic: str, size: int) -> str:
+    """SQL for the mean or sample standard deviation of the known ones among the first ``size`` of a list."""
+    # Sums of differences from the newest value stay small, so the variance does not drown in rounding.
+    step = f"(value - {values}[0])"
+    added = f"struct(so_far.n + 1 AS n, so_far.total + {step} AS total, so_far.squares + {step} * {step} AS squares)"
+    result = {
+        "mean": f"{values}[0] + try_divide(sums.total, sums.n)",
+        "std": "sqrt(try_divide(sums.squares - try_divide(sums.total * sums.total, sums.n), sums.n - 1))",
+    }
+    return (
+        f"aggregate(slice({values}, 1, {size}), struct(0 AS n, 0D AS total, 0D AS squares),"
+        f" (so_far, value) -> if(value IS NULL, so_far, {added}), sums -> {result[statistic]})"
+    )
 
 
-def newest_features(hourly: DataFrame, keys: Sequence[str], zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The features of the last row of each hourly series that is long enough for the longest lag.
+def newest_features(rows: DataFrame, zone: str = DEFAULT_ZONE, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Replace ``hours``, a list of ``hour_entry`` with the newest first, by the features of that newest hour.
 
-    Filling carries values forward, so a feature that is null here is null in every earlier row too,
-    and no statistic of the series could stand in for it. The models supply their own fallback.
+    Rows whose list is too short for the longest lag are left out. Filling carries values forward, so
+    a feature that is null here is null in every earlier hour too, and no statistic of the series could
+    stand in for it. The models supply their own fallback.
     """
-    series = Series(keys, ["hour_start"])
-    counted = with_positions(hourly.withColumn("base_temp_c", F.col("temp_c")), series)
-    history = _with_history(counted.where(F.col("series_rows") >= MIN_SERVING_HOURS), series)
-    return _with_row_features(history.where("position = series_rows - 1"), series, zone).selectExpr(
-        *keys, "hour_start AS base_hour", "base_temp_c", "int(series_rows) AS hours_seen", *FEATURES
+    keys, measures = [name for name in rows.columns if name != "hours"], measures_behind(features)
+    depths = {_MEASURE[prefix]: steps + 1 for prefix, steps in sorted(_LAGS)}
+    filled = {f"past_{measure}": _filled_values(measure, depths.get(measure, 1)) for measure in measures}
+    past = {prefix: f"past_{measure}" for prefix, measure in _MEASURE.items()}
+    newest = (
+        rows.where(F.size("hours") >= MIN_SERVING_HOURS)
+        .select("*", evaluated_once(filled))
+        .selectExpr(
+            *keys,
+            "timestamp_micros(hours[0].at) AS base_hour",
+            f"cast(hours[0].temp_c AS {OBSERVATIONS.columns['temp_c']}) AS base_temp_c",
+            "size(hours) AS hours_seen",
+            *(f"past_{measure}[0] AS {measure}" for measure in measures),
+            *(f"{past[prefix]}[{steps}] AS {name}" for name, (prefix, steps) in zip(LAG_FEATURES, _LAGS)),
+            *(f"{_trailing(past[prefix], *how)} AS {name}" for name, (prefix, *how) in zip(ROLLING_FEATURES, _ROLLING)),
+        )
     )
+    shown = [*keys, "base_hour", "base_temp_c", "hours_seen", *features]
+    return _with_row_features(newest, "base_hour", zone).selectExpr(*shown)
 
 
-def serving_features(observations: DataFrame, now: datetime | None = None, zone: str = DEFAULT_ZONE) -> DataFrame:
+def serving_features(
+    observations: DataFrame, now: datetime | None = None, zone: str = DEFAULT_ZONE, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """One row of features for each station that has enough hours in the lookback before ``now``."""
+    measures = measures_behind(features)
     recent = observations.where(within("measured_at", as_utc(now) - SERVING_LOOKBACK, None))
-    return newest_features(resample_hourly(recent), STATION, zone)
+    hours = F.sort_array(F.collect_list(hour_entry(measures)), asc=False).alias("hours")
+    return newest_features(resample_hourly(recent, measures).groupBy(*STATION).agg(hours), zone, features)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import any_of
-from skyledger.functions.times import DAY, micros, whole_spans
+from skyledger.functions.times import DAY, epoch_micros, micros, month_of, whole_spans
 
 # Times are summarised per block of this length, so even the years 1 to 9999 give few enough to collect.
 RANGE_BLOCK = 32 * DAY
 MAX_TIME_RANGES = 32
+END_OF_TIME = 1 << 62
 
 
 def spread(scanned: DataFrame, unique_key: str) -> DataFrame:
@@ -59,26 +61,54 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
     return rows.join(members.select(key, F.lit(True).alias(flag)), key, "left").fillna({flag: False})
 
 
+@dataclass(frozen=True)
 class TimeRanges:
-    """The stretches of time in which a batch has rows, as a filter that Parquet can skip files by.
+    """Stretches of time, each a first and a last microsecond, as filters that stored data can be skipped by.
 
-    Joins against a stored table use it so that their cost follows the batch and not the history.
+    Joins against a stored table use them so that their cost follows the batch and not the history.
     """
 
-    def __init__(self, rows: DataFrame, time: str):
+    ranges: Sequence[tuple[int, int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> TimeRanges:
+        """A few stretches that hold all the times of ``rows``."""
         elapsed = F.unix_micros(time)
         blocks = rows.where(elapsed.isNotNull()).groupBy(whole_spans(elapsed, RANGE_BLOCK))
         ranges = sorted((first, last) for _, first, last in blocks.agg(F.min(elapsed), F.max(elapsed)).collect())
-        self._ranges = ranges if len(ranges) <= MAX_TIME_RANGES else [(ranges[0][0], ranges[-1][1])]
+        return cls.around(ranges)
+
+    @classmethod
+    def around(cls, ranges: Sequence[tuple[int, int]]) -> TimeRanges:
+        """Sorted stretches, or their hull if they would make too long a filter."""
+        joined: list[tuple[int, int]] = []
+        for first, last in ranges:
+            touches = joined and joined[-1][1] + 1 == first
+            joined.append((joined.pop()[0] if touches else first, last))
+        return cls(joined if len(joined) <= MAX_TIME_RANGES else [(joined[0][0], joined[-1][1])])
+
+    @classmethod
+    def between(cls, start: datetime, end: datetime | None = None) -> TimeRanges:
+        return cls([(epoch_micros(start), END_OF_TIME if end is None else epoch_micros(end))])
+
+    def __or__(self, other: TimeRanges) -> TimeRanges:
+        return TimeRanges([*self.ranges, *other.ranges])
+
+    def widened(self, margin: timedelta) -> TimeRanges:
+        return TimeRanges([(first - micros(margin), last + micros(margin)) for first, last in self.ranges])
+
+    def onwards(self) -> TimeRanges:
+        """Everything from the first of these times on."""
+        return TimeRanges([(first, END_OF_TIME) for first, _ in sorted(self.ranges)[:1]])
 
-    def cover(self, time: str, margin: timedelta = timedelta(0)) -> Column:
-        """Holds wherever ``time`` is within ``margin`` of one of the batch's times."""
-        extra = micros(margin)
+    def cover(self, time: str) -> Column:
+        """Holds wherever ``time`` lies in one of the stretches."""
         return any_of(
-            F.expr(f"{time} BETWEEN timestamp_micros({first - extra}L) AND timestamp_micros({last + extra}L)")
-            for first, last in self._ranges
+            F.expr(f"{time} >= timestamp_micros({first}L) AND {time} <= timestamp_micros({last}L)")
+            for first, last in self.ranges
         )
 
-    def onwards(self, time: str) -> Column:
-        """Holds wherever ``time`` is at or after the batch's first."""
-        return any_of(F.expr(f"{time} >= timestamp_micros({first}L)") for first, _ in self._ranges[:1])
+    def touch(self, month: str) -> Column:
+        """Holds wherever one of the stretches reaches into ``month``, a column of numbers like 202604."""
+        spans = sorted({(month_of(first), month_of(last)) for first, last in self.ranges})
+        return any_of(F.expr(f"{month} >= {first} AND {month} <= {last}") for first, last in spans)

@@ -120,7 +120,7 @@ def message_outcomes(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """What ingest does with each message: rejects it, finds it stored or repeated, or inserts it."""
     checked = materialize(checked.select("message_id", *READING_KEY, "time_imputed", "problem"))
     accepted = checked.where(F.col("problem").isNull())
-    stored = stored.where(is_live() & TimeRanges(accepted, "measured_at").cover("measured_at"))
+    stored = stored.where(is_live() & TimeRanges.of(accepted, "measured_at").cover("measured_at"))
     claims = accepted.unionByName(stored.select(*READING_KEY), allowMissingColumns=True)
     owners = claims.groupBy(*READING_KEY).agg(
         F.min("message_id").alias("first_message_id"), F.bool_or(F.col("message_id").isNull()).alias("is_stored")

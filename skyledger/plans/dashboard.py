@@ -1,43 +1,33 @@
-"""The data behind the dashboard, and the views that ad-hoc SQL can use."""
+"""The data behind the dashboard."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.times import DAY, as_utc, within
+from skyledger.functions.times import DAY, as_utc
 from skyledger.operators import accuracy, alert_log, reports
+from skyledger.operators.keyed import TimeRanges
+from skyledger.plans.summaries import running_summary
+from skyledger.plans.views import clock_at, register_views
 from skyledger.session import materialize
 from skyledger.sources.report import ReportFolder
-from skyledger.sources.store import STORE_TABLES, Store
+from skyledger.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 DEFAULT_RANGE = 7 * DAY
 
 
-def register_views(observations: DataFrame, predictions: DataFrame, now: datetime | None = None) -> None:
-    """Offer ``last_24_hours`` and ``prediction_accuracy`` to ``spark.sql``."""
-    reports.recent_readings(observations, now).createOrReplaceTempView("last_24_hours")
-    accuracy.prediction_accuracy(predictions, observations).createOrReplaceTempView("prediction_accuracy")
-
-
-def register_store_views(store: Store, now: datetime | None = None) -> None:
-    """Offer a store's tables, as they are at this moment, and the views over them. Missing tables are created."""
-    tables = {name: store.table(name).create().read() for name in STORE_TABLES}
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    register_views(tables["observations"], tables["predictions"], now)
-
-
 def refresh_dashboard(
     stations: DataFrame,
-    observations: DataFrame,
-    alerts: DataFrame,
-    predictions: DataFrame,
+    observations: Table,
+    alerts: Table,
+    predictions: Table,
     output: ReportFolder,
     now: datetime | None = None,
     start: datetime | None = None,
@@ -45,27 +35,33 @@ def refresh_dashboard(
     bucket: timedelta = reports.CHART_BUCKET,
     horizons: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Replace all panels at once and return the status tiles. Charts cover the week up to ``now`` by default."""
+    """Replace all panels at once and return the status tiles. Charts cover the week up to ``now`` by default.
+
+    A repeated refresh reads only the charted time and the rows that were written since the last one.
+    """
     now = as_utc(now)
     end = end or now
     start = start or end - DEFAULT_RANGE
-    register_views(observations, predictions, now)
+    register_views(observations, predictions, clock_at(now))
 
-    charted = observations.where(within("measured_at", start, end))
-    forecasts = predictions.where(within("predicted_for", start, end))
-    paired = materialize(accuracy.prediction_accuracy(forecasts, observations))
+    shown, last_day = TimeRanges.between(start, end), TimeRanges.between(now - DAY, now)
+    readings = observations.read(during=shown.widened(accuracy.MATCH_TOLERANCE) | last_day)
+    charted = readings.where(shown.cover("measured_at"))
+    logged = alerts.read(during=shown | last_day.onwards())
+    paired = materialize(accuracy.paired_forecasts(predictions.read(during=shown), readings))
+    newest = partial(running_summary, observations, reports.newest_readings, output.location)
     output.publish(
         {
-            "status_tiles": lambda: reports.status_tiles(stations, observations, alerts, now),
-            "series_legend": lambda: reports.series_legend(observations, now, start, end, bucket),
-            "last_day_series": lambda: reports.series_between(observations, now - DAY, now),
+            "status_tiles": lambda: reports.status_tiles(stations, newest(), logged, now),
+            "series_legend": lambda: reports.series_legend(readings, now, start, end, bucket),
+            "last_day_series": lambda: reports.series_between(readings, now - DAY, now),
             "bucket_series": lambda: reports.bucket_series(charted, bucket),
             "daily_temperature_band": lambda: reports.daily_temperature_band(charted),
             "predicted_vs_actual_series": lambda: accuracy.predicted_vs_actual_series(paired, horizons),
             "mae_by_horizon": lambda: accuracy.mae_by_horizon(paired),
-            "forecast_horizons": lambda: accuracy.forecast_horizons(predictions),
-            "latest_alerts": lambda: alert_log.latest_alerts(alerts),
-            "alert_annotations": lambda: alert_log.alert_annotations(alerts, start, end),
+            "forecast_horizons": lambda: running_summary(predictions, accuracy.forecast_horizons, output.location),
+            "latest_alerts": lambda: running_summary(alerts, alert_log.latest_alerts, output.location),
+            "alert_annotations": lambda: alert_log.alert_annotations(logged, start, end),
         }
     )
     log.info("Refreshed the dashboard in %s for %s to %s", output.location, start, end)

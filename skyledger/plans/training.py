@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.forecasting import station_models, validation
+from skyledger.forecasting import selection, station_models, validation
 from skyledger.forecasting.models import DEFAULT_TREES, ForecastModels, TreeSettings
-from skyledger.functions.times import DEFAULT_ZONE
-from skyledger.operators import evaluation
-from skyledger.operators.features import training_frame
+from skyledger.functions.times import DEFAULT_ZONE, as_utc, instant
+from skyledger.operators import evaluation, quality
+from skyledger.operators.cleaning import fill_gaps
+from skyledger.operators.features import FEATURES, features_from, serving_features, training_frame
+from skyledger.schemas import MEASURES
 from skyledger.session import materialize
 from skyledger.sources.files import staged
 from skyledger.sources.report import ReportFolder, write_sections
+from skyledger.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -25,14 +30,15 @@ def train_models(
     settings: TreeSettings = DEFAULT_TREES,
     zone: str = DEFAULT_ZONE,
     version: str = "1.0",
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Fit a model per horizon, publish them with their holdout diagnostics, and return their error metrics.
 
     Without training rows the metrics are empty and the models published earlier stay current.
     """
-    with staged(training_frame(observations, zone), "training") as frame:
+    with staged(training_frame(observations, zone, features=features), "training") as frame:
         training_rows = frame.where("is_train")
-        models = ForecastModels.fit(training_rows, settings, zone, version=version)
+        models = ForecastModels.fit(training_rows, settings, zone, version=version, features=features)
         holdout = materialize(models.score_holdout(frame))
         metrics = validation.holdout_metrics(holdout, training_rows.count())
     if not models.horizons:
@@ -58,6 +64,57 @@ def train_models(
     return folder.read("metrics")
 
 
+def train_on_available_measures(
+    observations: DataFrame,
+    folder: ReportFolder,
+    predictions: Table,
+    settings: TreeSettings = DEFAULT_TREES,
+    zone: str = DEFAULT_ZONE,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Train without the measures that stay mostly null, which would otherwise leave no complete row, and forecast once.
+
+    Returns the error metrics with what was dropped and how many stations the reloaded models serve.
+    They are empty if there is nothing to train on, or if the temperature itself is too sparse.
+    """
+    verdicts = quality.sparse_columns(observations, fill_gaps(observations), MEASURES)
+    dropped = sorted(verdict.column_name for verdict in verdicts.where("dropped").collect())
+    log.info("Training without the sparse measures %s", dropped)
+    features = features_from([measure for measure in MEASURES if measure == "temp_c" or measure not in dropped])
+    usable = observations.limit(0) if "temp_c" in dropped else observations
+    metrics = train_models(usable, folder, settings, zone, features=features)
+
+    now = as_utc(now)
+    models = ForecastModels() if metrics.isEmpty() else ForecastModels.load(folder.spark, folder.location)
+    forecasts = models.forecast(serving_features(usable, now, models.zone, models.features))
+    added = predictions.append(forecasts.withColumn("created_at", instant(now)))
+    served = added.rows.groupBy("horizon_hours").agg(F.count("pred_temp_c").alias("n_served"))
+    return metrics.join(served, "horizon_hours", "left").select(
+        "horizon_hours",
+        F.lit(",".join(dropped)).alias("dropped_measures"),
+        F.lit(len(features)).alias("n_features"),
+        *("n_train", "n_test", "mae", "rmse", "baseline_mae"),
+        F.zeroifnull("n_served").alias("n_served"),
+    )
+
+
+def select_models(observations: DataFrame, trees: ForecastModels, output: ReportFolder) -> DataFrame:
+    """Publish the best forecaster of each horizon as models of their own, and return the comparison behind them.
+
+    Without trees or selection rows the comparison is empty and nothing is published.
+    """
+    with staged(training_frame(observations, trees.zone, features=trees.features), "selection") as frame:
+        candidates = selection.fit_candidates(frame, trees)
+        comparison = materialize(selection.compare_candidates(frame, candidates))
+    chosen = {row.horizon_hours: row.candidate for row in comparison.where("chosen").collect()}
+    if chosen:
+        with output.new_edition() as edition:
+            selection.combine({horizon: candidates[name] for horizon, name in chosen.items()}).save(edition)
+            write_sections(edition, {"comparison": lambda: comparison})
+        log.info("Published the forecasters %s in %s", chosen, output.location)
+    return comparison
+
+
 def train_station_models(observations: DataFrame, folder: ReportFolder, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Fit and publish a model for every station and horizon, and return their errors."""
     folder.publish({"models": lambda: station_models.fit_station_models(training_frame(observations, zone))})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import accuracy, evaluation
 from skyledger.operators.keyed import flag_members
+from skyledger.plans.predicting import publish_corrections
 from skyledger.plans.updating import fill_actuals
 from skyledger.queries.snapshot import AS_OF, Workspace, read
 from skyledger.streaming.accuracy import DAILY_ACCURACY, daily_accuracy, start_accuracy_tracker
@@ -28,7 +29,7 @@ def fill_prediction_actuals(spark: SparkSession, folder: str) -> DataFrame:
     """Give due predictions their actual and their error, and return the whole table."""
     work = Workspace(spark, folder)
     predictions = work.copy("predictions")
-    filled = fill_actuals(predictions, work.read("observations"), AS_OF)
+    filled = fill_actuals(predictions, work.source("observations"), AS_OF)
     shown = ("id", "station_id", "predicted_for", "horizon_hours", "pred_temp_c", "actual_temp_c", "mae_temp")
     return flag_members(predictions.read().select(*shown), filled, "id", "filled")
 
@@ -95,3 +96,8 @@ def accuracy_stream(spark: SparkSession, folder: str) -> DataFrame:
     predictions, observations = work.source("predictions").stream(), work.source("observations").stream()
     start_accuracy_tracker(predictions, observations, daily, work.store.progress("accuracy")).awaitTermination()
     return daily_accuracy(daily)
+
+
+def correct_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct every stored forecast by the errors known when it was made, and return the corrected forecasts."""
+    return publish_corrections(*_tables(spark, folder), Workspace(spark, folder).report())

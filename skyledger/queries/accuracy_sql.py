@@ -118,3 +118,23 @@ FROM {RESIDUALS} GROUP BY ALL
 """
 
 SORTED_MISSES = f"SELECT horizon_hours, list(-x ORDER BY -x) AS misses FROM {RESIDUALS} GROUP BY ALL"
+
+CORRECT_FORECASTS = f"""
+WITH scored AS MATERIALIZED (
+    SELECT a.id, a.station_id, a.horizon_hours, a.predicted_for, a.pred_temp_c, p.created_at,
+           (a.pred_temp_c - a.actual_temp_c)::DECIMAL(8,3) AS residual,
+           greatest(p.created_at, a.predicted_for, o.ingested_at) AS known_at
+    FROM ({PREDICTION_ACCURACY}) a JOIN predictions p USING (id) LEFT JOIN observations o ON o.id = a.observation_id),
+history AS MATERIALIZED (
+    SELECT own.id, past.id AS past_id, past.predicted_for, past.residual
+    FROM scored own JOIN scored past USING (station_id, horizon_hours)
+    WHERE past.residual IS NOT NULL AND past.known_at < own.created_at),
+lasts AS (SELECT id, arg_max(residual, (predicted_for, past_id)) AS last_residual FROM history GROUP BY id),
+slopes AS (
+    SELECT history.id, sum(residual * last_residual) / nullif(sum(last_residual * last_residual), 0) AS slope
+    FROM history JOIN lasts ON lasts.id = past_id GROUP BY history.id)
+SELECT id, station_id, horizon_hours, predicted_for, pred_temp_c, residual, last_residual,
+       least(greatest(coalesce(slope, 0), 0), 1) AS weight,
+       pred_temp_c - weight * coalesce(last_residual, 0) AS corrected_temp_c
+FROM scored LEFT JOIN lasts USING (id) LEFT JOIN slopes USING (id)
+"""

@@ -16,7 +16,8 @@ from skyledger.queries.snapshot import Workspace, read
 def _filled_series(spark: SparkSession, folder: str, measures: Sequence[str]) -> tuple[DataFrame, Series]:
     observations = read(spark, folder, "observations")
     series = Series.sliced(observations)
-    return fill_gaps(observations, measures, series), series
+    filled = fill_gaps(observations, measures, series).select(*series.keys, *series.order, *measures)
+    return series.between_steps(filled), series
 
 
 def _filled(spark: SparkSession, folder: str, measures: Sequence[str]) -> DataFrame:
@@ -130,3 +131,8 @@ def step_change_histograms(spark: SparkSession, folder: str) -> DataFrame:
 def clipped_step_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's normal temperature step, with wild jumps discarded."""
     return steps.clipped_step_limits(read(spark, folder, "observations"))
+
+
+def wind_rose(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how hard the wind blows from each direction at each station."""
+    return exploration.wind_rose(read(spark, folder, "observations"))

@@ -197,3 +197,15 @@ SELECT DISTINCT ON (station_id) station_id, n, len(steps) AS kept, passes AS rou
        list_stddev_samp(steps) AS sd_step
 FROM clipping ORDER BY passes DESC
 """
+
+WIND_ROSE = """
+SELECT station_id,
+       if(wind_speed_ms = 0, 'calm', string_split('N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW N', ' ')[
+           1 + round((wind_deg % 360 + 360) % 360 / 22.5)::INT]) AS direction,
+       count(*) AS hours, count(*) / sum(count(*)) OVER (PARTITION BY station_id) AS share,
+       avg(wind_speed_ms) AS mean_speed_ms, max(wind_speed_ms) AS max_speed_ms,
+       count(*) FILTER (wind_speed_ms > 15) AS high_wind_hours
+FROM (SELECT DISTINCT ON (station_id, floor(epoch_us(measured_at) / 3600e6)) * FROM observations
+      WHERE wind_deg IS NOT NULL AND wind_speed_ms >= 0 ORDER BY measured_at DESC, id DESC)
+GROUP BY station_id, direction
+"""

@@ -1,35 +1,43 @@
 """Training and checking the models, and forecasting with them.
 
 A snapshot holds no models. Queries that need them load those that this Spark application last
-trained on the snapshot, and train them first if it has not done so yet.
+trained on the same files with the same settings, and train them first if it has not done so yet.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.forecasting import validation
-from skyledger.forecasting.models import ForecastModels
+from skyledger.forecasting.models import ForecastModels, TreeSettings
 from skyledger.plans import predicting, training
 from skyledger.plans.loading import publish_polls
 from skyledger.queries.features import training_frame
 from skyledger.queries.snapshot import AS_OF, Workspace, read
 from skyledger.session import shared_folder
-from skyledger.sources.files import Folder
+from skyledger.sources.files import fingerprint
 from skyledger.sources.report import ReportFolder
 from skyledger.streaming.forecaster import start_forecaster
 from skyledger.streaming.services import Services
 
+# JSON with any fields of ``TreeSettings`` that these queries should use instead of the defaults.
+TREES_SETTING = "spark.skyledger.trees"
+
 _PROMPTLY = timedelta(milliseconds=250)
 
 
+def tree_settings(spark: SparkSession) -> TreeSettings:
+    return TreeSettings(**json.loads(spark.conf.get(TREES_SETTING, "{}")))
+
+
 def model_folder(spark: SparkSession, folder: str) -> ReportFolder:
-    """Where this application publishes its models for the snapshot's current observations."""
-    observations = Folder(spark, f"{folder}/observations.parquet")
-    origin = f"{spark.sparkContext.applicationId} {observations.absolute()} {observations.modified_at()}"
+    """Where this application publishes its models for the current settings and files of observations."""
+    files = fingerprint(spark, f"{folder}/observations.parquet")
+    origin = f"{spark.sparkContext.applicationId} {files} {tree_settings(spark)}"
     digest = hashlib.sha256(origin.encode()).hexdigest()
     return ReportFolder(spark, f"{shared_folder(spark)}/skyledger-models-{digest}")
 
@@ -43,7 +51,13 @@ def _saved_models(spark: SparkSession, folder: str, *horizons: int) -> ForecastM
 
 def train_forecast_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and publish one model per horizon, and return their holdout errors."""
-    return training.train_models(read(spark, folder, "observations"), model_folder(spark, folder))
+    return training.train_models(read(spark, folder, "observations"), model_folder(spark, folder), tree_settings(spark))
+
+
+def select_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the saved trees with no change and a linear model, and publish the best of each horizon."""
+    work = Workspace(spark, folder)
+    return training.select_models(work.read("observations"), _saved_models(spark, folder), work.report())
 
 
 def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +94,8 @@ def station_forecast_models(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast every station once with the saved models, and return the predictions that this adds."""
     work = Workspace(spark, folder)
-    models = _saved_models(spark, folder)
-    return predicting.prediction_cycle(work.read("observations"), models, work.copy("predictions"), AS_OF).added.select(
+    models, predictions = _saved_models(spark, folder), work.copy("predictions")
+    return predicting.prediction_cycle(work.source("observations"), models, predictions, AS_OF).added.select(
         *("station_id", "horizon_hours", "base_hour", "base_temp_c", "predicted_for", "created_at"),
         *("pred_temp_c", "model_name", "model_version"),
     )

@@ -172,3 +172,14 @@ FROM (SELECT station_id, measured_at, temp_c, 'stored' AS origin FROM observatio
                 FROM ({BACKFILL_ARCHIVE}) ANTI JOIN live USING (station_id, measured_at))
 GROUP BY ALL
 """
+
+STORE_BY_TIME = """
+SELECT table_name, timezone('UTC', lookup_at)::DATE AS store_date, count(*) AS row_count,
+       count(*) FILTER (arrived_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00') AS added_rows,
+       count(DISTINCT station_id) AS station_count, min(lookup_at) AS first_at, max(lookup_at) AS last_at
+FROM (SELECT 'observations' AS table_name, station_id, measured_at AS lookup_at, ingested_at AS arrived_at
+      FROM observations
+      UNION ALL SELECT 'alerts', station_id, created_at, created_at FROM alerts
+      UNION ALL SELECT 'predictions', station_id, predicted_for, created_at FROM predictions)
+GROUP BY ALL
+"""

@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.times import HOUR, MICROSECOND, within
 from skyledger.operators import reports
 from skyledger.plans.dashboard import refresh_dashboard
-from skyledger.queries.snapshot import AS_OF, WEEK_START, Workspace, read
+from skyledger.plans.loading import deliver
+from skyledger.plans.views import clock_at, offer_live_views
+from skyledger.queries.snapshot import ARRIVAL_TIMES, AS_OF, WEEK_START, Workspace, read
+from skyledger.session import scratch_folder, separate_session
 from skyledger.streaming import rollups
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write every dashboard panel, and return each station's status tiles."""
     work = Workspace(spark, folder)
-    tables = map(work.read, ("stations", "observations", "alerts", "predictions"))
-    return refresh_dashboard(*tables, output=work.report(), now=AS_OF)
+    tables = map(work.source, ("observations", "alerts", "predictions"))
+    return refresh_dashboard(work.read("stations"), *tables, output=work.report(), now=AS_OF)
+
+
+def live_views(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers of the two views see at four times, twelve hours apart, while an empty store fills up."""
+    session = separate_session(spark)
+    work, sightings = Workspace(session, folder), scratch_folder(spark, "sightings")
+    session.sql("DECLARE VARIABLE as_of TIMESTAMP")
+    offer_live_views(work.store, clock="session.as_of")
+
+    times = [AS_OF + half_days * 12 * HOUR for half_days in (-2, -1, 0, 1)]
+    for step, (after, until) in enumerate(pairwise([None, *times[:-1], None])):
+        for name in ("observations", "predictions"):
+            arrived = within(ARRIVAL_TIMES[name], after and after + MICROSECOND, until)
+            deliver(work.read(name).where(arrived), work.store.table(name), str(step))
+        session.sql(f"SET VARIABLE as_of = {clock_at(times[step])}")
+        seen = reports.view_contents(session.table("last_24_hours"), session.table("prediction_accuracy"))
+        seen.selectExpr("session.as_of AS as_of", "*").write.mode("append").parquet(sightings)
+    return spark.read.parquet(sightings)
 
 
 def last_24_hours(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,22 @@ SELECT station_id, max(measured_at) AS last_measured_at, {_last_known("temp_c",
        {_last_known("visibility_m", "visibility_at")}
 FROM observations GROUP BY station_id
 """
+
+LIVE_VIEWS = f"""
+WITH clock AS (SELECT {NOW} + INTERVAL 12 HOUR * step AS as_of, step = 1 AS is_last FROM range(-2, 2) steps(step)),
+readings AS (FROM clock JOIN observations ON is_last OR ingested_at <= as_of),
+recent AS (
+    SELECT as_of, station_id, count(*) AS n, min(measured_at) AS oldest_at, max(measured_at) AS newest_at
+    FROM readings WHERE measured_at >= as_of - INTERVAL 24 HOUR GROUP BY ALL),
+pairs AS (
+    SELECT DISTINCT ON (clock.as_of, p.id) clock.as_of, p.station_id, abs(pred_temp_c - temp_c) AS miss
+    FROM clock JOIN predictions p ON clock.is_last OR created_at <= clock.as_of
+    LEFT JOIN readings r ON r.as_of = clock.as_of AND r.station_id = p.station_id
+        AND measured_at BETWEEN predicted_for - INTERVAL 5 MINUTE AND predicted_for + INTERVAL 5 MINUTE
+    WHERE pred_temp_c IS NOT NULL
+    ORDER BY abs(epoch_us(measured_at) - epoch_us(predicted_for)), measured_at, r.id),
+accuracy AS (SELECT as_of, station_id, count(*) AS n, count(miss) AS scored, avg(miss) AS mae FROM pairs GROUP BY ALL)
+SELECT as_of, station_id, coalesce(recent.n, 0) AS recent_rows, oldest_at, newest_at,
+       coalesce(accuracy.n, 0) AS prediction_rows, coalesce(scored, 0) AS scored_rows, mae
+FROM recent FULL JOIN accuracy USING (as_of, station_id)
+"""

@@ -20,6 +20,9 @@ AS_OF = datetime(2026, 4, 1, 12, tzinfo=timezone.utc)
 WEEK_START = AS_OF - 7 * DAY
 BACKFILL_START = date(2026, 1, 1)
 
+# The column that tells when a row of each stored table arrived.
+ARRIVAL_TIMES = {"observations": "ingested_at", "alerts": "created_at", "predictions": "created_at"}
+
 SNAPSHOT_TABLES = {
     "stations": schemas.STATIONS,
     "weather_codes": schemas.WEATHER_CODES,

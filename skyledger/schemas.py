@@ -11,15 +11,15 @@ class Layout:
     """The columns of a table and how its rows are identified.
 
     ``key`` lists columns that identify a row and never change; filters on them reach the files even
-    after updates. ``serial`` names a column that the table numbers itself. Files are sorted by
-    ``sort_by`` so that Parquet statistics can skip time ranges. Data from other systems may lack the
-    ``optional`` columns.
+    after updates. ``serial`` names a column that the table numbers itself. ``time`` names the one that
+    rows are looked up by, which any key must include: files are partitioned by its month and sorted by
+    it. Data from other systems may lack the ``optional`` columns.
     """
 
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     serial: str | None = None
-    sort_by: tuple[str, ...] = ()
+    time: str | None = None
     optional: tuple[str, ...] = ()
     file_format: str = "parquet"
 
@@ -152,7 +152,7 @@ OBSERVATIONS = Layout(
     },
     key=("id", "station_id", "measured_at"),
     serial="id",
-    sort_by=("measured_at",),
+    time="measured_at",
     optional=("message_id", "doc_id", "time_imputed"),
 )
 
@@ -174,11 +174,12 @@ ALERTS = Layout(
     },
     key=("id", "station_id", "created_at"),
     serial="id",
-    sort_by=("created_at",),
+    time="created_at",
     optional=("observation_id", "message_id"),
 )
 
-# The optional columns record what a forecast was made from and, for the hourly service, in which cycle.
+# The optional columns record what a forecast was made from and, for the hourly service, in which cycle and as of
+# when its actual was taken.
 PREDICTIONS = Layout(
     {
         "id": "bigint",
@@ -200,11 +201,12 @@ PREDICTIONS = Layout(
         "base_temp_c": "decimal(7,3)",
         "hours_seen": "int",
         "cycle_at": "timestamp",
+        "verified_at": "timestamp",
     },
-    key=("id", "station_id", "created_at"),
+    key=("id", "station_id", "created_at", "predicted_for"),
     serial="id",
-    sort_by=("created_at",),
-    optional=("base_hour", "base_temp_c", "hours_seen", "cycle_at"),
+    time="predicted_for",
+    optional=("base_hour", "base_temp_c", "hours_seen", "cycle_at", "verified_at"),
 )
 
 # An input that could not be used: its own id, why, and its text.
@@ -215,5 +217,5 @@ REJECTS = Layout(
 ALERT_FIRINGS = Layout(
     {"station_id": "bigint", "evaluated_at": "timestamp", "new_alerts": "bigint"},
     key=("station_id", "evaluated_at"),
-    sort_by=("evaluated_at",),
+    time="evaluated_at",
 )

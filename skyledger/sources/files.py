@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,12 +30,14 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._new_path = self._java_class("org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(self.location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.location}/{name}")
+        child = copy(self)
+        child.location, child._path = f"{self.location}/{name}", self._new_path(self._path, name)
+        return child
 
     def absolute(self) -> str:
         return self._system.makeQualified(self._path).toString()
@@ -45,17 +48,12 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def modified_at(self) -> int:
-        return self._system.getFileStatus(self._path).getModificationTime()
-
-    def names(self) -> list[str]:
-        """The entries that Spark does not treat as hidden, sorted. Fetched in one call however many."""
-        if not self.exists():
-            return []
-        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
-        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = re.findall(r"/([^/,]+)(?:,|}$)", listing.replace(self.absolute(), ""))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self) -> Iterator[str]:
+        """The entries that Spark does not treat as hidden, fetched only as far as they are asked for."""
+        entries = self._system.listStatusIterator(self._path) if self.exists() else None
+        while entries is not None and entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                yield name
 
     def create(self) -> None:
         self._system.mkdirs(self._path)
@@ -78,53 +76,92 @@ class Folder:
         finally:
             stream.close()
 
-    def _java_class(self, name: str) -> Any:
-        return getattr(self.spark._jvm, name)
-
 
 @dataclass(frozen=True)
 class Commit:
     """One finished write: its place in the order, what it did and who made it."""
 
-    location: str
     number: int
     kind: str
     token: str
 
+    @classmethod
+    def parse(cls, name: str) -> Commit | None:
+        match = _COMMIT_NAME.fullmatch(name)
+        return match and cls(int(match["number"]), match["kind"], match["token"])
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}.{self.kind}.{self.token}"
+
 
 class CommitFolder:
-    """A folder of numbered subfolders, each of which appears whole or not at all.
+    """A folder of subfolders numbered from 1, each of which appears whole or not at all.
 
     A write goes to a hidden subfolder and is then renamed. Nothing is ever changed or removed, so
     readers are undisturbed by writers. One writer at a time is assumed.
+
+    Just before the rename, the new name is noted in an index under its number and its token. Commits
+    are looked up there, so that neither reading nor writing has to list all that were ever made.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.folder = Folder(spark, location)
+        self._noted = 0
 
     def commits(self) -> list[Commit]:
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
-        return [
-            Commit(f"{self.folder.location}/{match[0]}", int(match["number"]), match["kind"], match["token"])
-            for match in matches
-        ]
+        """All of them, by a full listing."""
+        return list(filter(None, map(Commit.parse, sorted(self.folder.names()))))
+
+    def numbered(self, number: int) -> Commit | None:
+        return self._look_up(f"number-{number}") if number > 0 else None
+
+    def with_token(self, token: str | None) -> Commit | None:
+        return None if token is None else self._look_up(f"token-{token}")
+
+    def latest(self) -> Commit | None:
+        """The newest commit. Its number is found in steps that double while they succeed and halve when they fail."""
+        noted, step = self._noted, 1
+        while step:
+            if (self.folder / f"_index/number-{noted + step}").exists():
+                noted, step = noted + step, 2 * step
+            else:
+                step //= 2
+        self._noted = noted
+        return self.numbered(noted) or self.numbered(noted - 1)
 
     @contextmanager
     def commit(self, kind: str, token: str | None = None) -> Iterator[Folder]:
         """Yield a hidden folder to fill, and publish it unless the block fails."""
-        earlier = self.commits()
+        earlier = self.latest()
+        commit = Commit(earlier.number + 1 if earlier else 1, kind, token or uuid.uuid4().hex)
+        if Commit.parse(commit.name) is None:
+            raise ValueError(f"A token may hold only letters, digits, hyphens and underscores, unlike {token!r}.")
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         yield draft
-        if self.commits()[-1:] != earlier[-1:]:
+        if self.numbered(commit.number):
             raise RuntimeError(f"Another writer changed {self.folder.location} meanwhile; run the job again.")
-        number = earlier[-1].number + 1 if earlier else 1
-        draft.rename(self.folder / f"{number:010d}.{kind}.{token or uuid.uuid4().hex}")
+        (self.folder / f"_index/number-{commit.number}/{commit.name}").create()
+        if token:
+            (self.folder / f"_index/token-{token}/{commit.name}").create()
+        draft.rename(self.folder / commit.name)
+
+    def _look_up(self, key: str) -> Commit | None:
+        """An attempt that stopped before its rename leaves a name in the index that no subfolder has."""
+        noted = (self.folder / f"_index/{key}").names()
+        return next((Commit.parse(name) for name in noted if (self.folder / name).exists()), None)
 
 
-def write_files(rows: DataFrame, location: str, file_format: str = "parquet") -> None:
+def write_files(rows: DataFrame, location: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` to a location that must not exist yet."""
     options = _JSON_OPTIONS if file_format == "json" else {}
-    rows.write.format(file_format).options(**options).save(location)
+    rows.write.save(location, file_format, partitionBy=list(partition_by) or None, **options)
+
+
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A short text that changes when a file anywhere under ``location`` is added, removed or rewritten."""
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return "{}-{}".format(*files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
 
 
 @contextmanager

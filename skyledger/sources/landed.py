@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.schemas import ARCHIVE_DOCUMENTS, WEATHER_CODES, Layout
 from skyledger.sources.files import ALL_FILES, Folder
 
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"multiLine": True, "mode": "FAILFAST", "timeZone": "UTC"}}
+BROKEN_FILE = "broken_file"
+
+_JSON_OPTIONS = {"multiLine": True, "columnNameOfCorruptRecord": BROKEN_FILE, "timeZone": "UTC"}
 
 # WMO weather interpretation codes with their group and description.
 WMO_CODES = (
@@ -44,17 +48,40 @@ def standard_weather_codes(spark: SparkSession) -> DataFrame:
     return spark.sql(f"VALUES {rows}").toDF(*WEATHER_CODES.columns)
 
 
+def _load(reader: DataFrameReader | DataStreamReader, location: str, layout: Layout, file_format: str) -> DataFrame:
+    if file_format != "json":
+        return reader.load(location, file_format, layout.ddl)
+    rows = reader.load(location, "json", f"{layout.ddl}, {BROKEN_FILE} string", **_JSON_OPTIONS)
+    path = F.when(F.col(BROKEN_FILE).isNotNull(), F.col("_metadata.file_path"))
+    own_id, *others = layout.columns
+    return rows.select(
+        F.when(path.isNull(), F.col(own_id)).otherwise(-F.shiftrightunsigned(F.xxhash64(path), 1)).alias(own_id),
+        *(F.when(path.isNull(), F.col(name)).alias(name) for name in others),
+        path.alias(BROKEN_FILE),
+    )
+
+
 def read_landed(spark: SparkSession, location: str, layout: Layout, file_format: str = "parquet") -> DataFrame:
-    """Landed files with their declared schema. A JSON file holds one object or a list of them."""
-    return spark.read.load(str(location), file_format, layout.ddl, **_FORMAT_OPTIONS[file_format])
+    """Landed files with their declared schema. A JSON file holds one object or a list of them.
+
+    A JSON file that cannot be read gives a row of nulls with a negative id and its path in ``BROKEN_FILE``.
+    """
+    return _load(spark.read, str(location), layout, file_format)
+
+
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes all waiting files at once, or in micro-batches of about ``batch_bytes``."""
+    return spark.readStream.options(**ALL_FILES, **({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
 
 
-def stream_landed(spark: SparkSession, location: str, layout: Layout, file_format: str = "parquet") -> DataFrame:
+def stream_landed(
+    spark: SparkSession, location: str, layout: Layout, file_format: str = "parquet", batch_bytes: int | None = None
+) -> DataFrame:
     """The same files as a stream: those that are there, and then each as it lands."""
     source = Folder(spark, location)
     # A file stream takes a folder or a pattern, so a single file is written as a pattern.
     pattern = f"{source.location[:-1]}[{source.location[-1]}]" if source.is_file() else source.location
-    return spark.readStream.load(pattern, file_format, layout.ddl, **ALL_FILES, **_FORMAT_OPTIONS[file_format])
+    return _load(file_stream(spark, batch_bytes), pattern, layout, file_format)
 
 
 def read_archive(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:

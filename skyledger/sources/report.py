@@ -35,13 +35,13 @@ class ReportFolder:
             write_sections(edition, sections)
 
     def is_published(self) -> bool:
-        return bool(self._log.commits())
+        return self._log.latest() is not None
 
     def current(self) -> Folder:
-        editions = self._log.commits()
-        if not editions:
+        edition = self._log.latest()
+        if edition is None:
             raise FileNotFoundError(f"Nothing has been published in {self.location}.")
-        return Folder(self.spark, editions[-1].location)
+        return self._log.folder / edition.name
 
     def read(self, section: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.current().location}/{section}")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -25,11 +26,15 @@ STORE_TABLES = {
 
 
 class Store:
-    """A folder with a subfolder for each of ``STORE_TABLES`` and for each service's progress."""
+    """A folder with a subfolder for each of ``STORE_TABLES`` and for each service's progress.
+
+    ``listeners`` are called with a table's name after each write to it through this object.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.listeners: list[Callable[[str], None]] = []
 
     def create(self, starting_from: Mapping[str, str] | None = None) -> Store:
         """Create the tables that are missing, some of them from the existing Parquet data named for them."""
@@ -38,10 +43,14 @@ class Store:
         return self
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", STORE_TABLES[name])
+        return Table(self.spark, f"{self.root}/{name}", STORE_TABLES[name], partial(self._announce, name))
 
     def topic(self, name: str) -> FolderTopic:
-        return FolderTopic(self.spark, self.table(name).create().location)
+        return FolderTopic(self.table(name).create())
 
     def progress(self, service: str) -> str:
         return f"{self.root}/progress/{service}"
+
+    def _announce(self, name: str) -> None:
+        for listener in self.listeners:
+            listener(name)

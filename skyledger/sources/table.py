@@ -5,22 +5,27 @@ Plain Parquet can neither update rows nor hide a half-finished write, and the jo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import takewhile
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.keyed import first_per_key
+from skyledger.functions.times import month_span, month_sql
+from skyledger.operators.keyed import TimeRanges, first_per_key
 from skyledger.schemas import Layout
-from skyledger.sources.files import ALL_FILES, Commit, CommitFolder, Folder, write_files
-from skyledger.sources.landed import stream_landed
+from skyledger.sources.files import Commit, CommitFolder, Folder, write_files
+from skyledger.sources.landed import file_stream, stream_landed
 
 ADOPT, APPEND, UPSERT = "adopt", "append", "upsert"
-# These stand in for a run of earlier writes, whose first and last numbers are their token.
+# These stand in for a run of earlier writes.
 MERGED_APPENDS, MERGED_UPSERTS = "appends", "upserts"
 
+# The partition column of a table that has a lookup time.
+MONTH = "month"
+# A row of an upsert that has this column set removes its key instead of replacing it.
+WITHDRAWN = "withdrawn"
+
 MAX_OPEN_WRITES = 32
 # A write is merged again only once this many times its rows have followed, so large ones stay put.
 MERGE_GROWTH = 4
@@ -28,6 +33,19 @@ MERGE_GROWTH = 4
 _MANIFEST = "_commit.json"
 
 
+@dataclass(frozen=True)
+class Write(Commit):
+    """A commit with how many rows it has and in which months, or with the plain Parquet that it adopts."""
+
+    rows: int = 0
+    months: Sequence[int] = ()
+    source: str | None = None
+
+    @property
+    def replaces(self) -> bool:
+        return self.kind in (UPSERT, MERGED_UPSERTS)
+
+
 @dataclass(frozen=True)
 class Written:
     """The rows of one write, read back from the table's files."""
@@ -37,18 +55,20 @@ class Written:
 
 
 class Table:
-    """A table whose every write is a new subfolder.
+    """A table whose every write is a new subfolder, partitioned by month if its layout has a time.
 
     A write may carry a ``token``; repeating it with the same token changes nothing, which is what
     makes a replayed micro-batch harmless. A plain Parquet file or folder can be opened too, but only
-    for reading.
+    for reading. ``on_write`` is called after each write.
     """
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout):
+    def __init__(self, spark: SparkSession, location: str, layout: Layout, on_write: Callable[[], None] | None = None):
         self.spark = spark
         self.layout = layout
         self._log = CommitFolder(spark, location)
         self.location = self._log.folder.location
+        self._on_write = on_write
+        self._partitions = {MONTH: "int"} if layout.time else {}
 
     def create(self, starting_from: str | None = None) -> Table:
         """Create the table unless it has been written to.
@@ -56,139 +76,196 @@ class Table:
         ``starting_from`` names plain Parquet that becomes its first rows. Those files are neither
         copied nor ever changed, so this costs the same for any amount of history.
         """
-        self._require_writable()
-        self._log.folder.create()
-        if starting_from and not self._log.commits():
-            self._require_columns(str(starting_from))
-            with self._log.commit(ADOPT) as draft:
-                draft.write_json(_MANIFEST, {"location": Folder(self.spark, starting_from).absolute()})
+        if self._log.latest() is None:
+            self._require_writable()
+            self._log.folder.create()
+            if starting_from:
+                self._require_columns(str(starting_from))
+                with self._log.commit(ADOPT) as draft:
+                    adoption = {"source": Folder(self.spark, starting_from).absolute(), "months": []}
+                    draft.write_json(_MANIFEST, {"write": adoption, "earlier": []})
         return self
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the write with the token ``before``."""
-        commits = self._log.commits()
-        if not commits and not self._is_created():
+    def read(self, before: str | None = None, during: TimeRanges | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the write with the token ``before``.
+
+        With ``during``, only those whose time lies in these ranges; other months are not opened.
+        """
+        rows = self.by_month(before)
+        if during is not None:
+            rows = rows.where(during.cover(self.layout.time) & during.touch(MONTH))
+        return rows.drop(MONTH)
+
+    def by_month(self, before: str | None = None) -> DataFrame:
+        """The same rows with their partition column, for filters that are not known yet."""
+        own = self._log.with_token(before)
+        last = self._log.numbered(own.number - 1) if own else self._log.latest()
+        if last is None and not self._is_created():
             self._require_columns(self.location)
-            return self._scan([self.location], "parquet")
-        return self._combine(_open_writes(list(takewhile(lambda commit: commit.token != before, commits))))
+            return self._scan_plain(self.location)
+        return _standing(self._combine(self._open_after(last)))
+
+    def version(self) -> int:
+        """How many writes there have been. Plain Parquet has none."""
+        latest = self._log.latest()
+        return latest.number if latest else 0
+
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that were added or changed after a version, and older ones that were merged with them."""
+        return _standing(self._combine([write for write in self.open_writes() if write.number > version])).drop(MONTH)
 
     def appended(self) -> DataFrame:
         """Every row that ``append`` has added, as it was added."""
-        return self._scan([commit.location for commit in self._log.commits() if commit.kind == APPEND])
+        return self._scan([commit for commit in self._log.commits() if commit.kind == APPEND]).drop(MONTH, WITHDRAWN)
+
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows that the table started from, then each append, whole, as it is committed.
 
-    def stream(self) -> DataFrame:
-        """The rows that the table started from, then each append, whole, as it is committed."""
+        ``batch_bytes`` splits a backlog into micro-batches by files, which suits only readers that need no order.
+        """
         if not self._is_created():
             self._require_columns(self.location)
-            return stream_landed(self.spark, self.location, self.layout)
-        committed = f"{self.location}/*.{APPEND}.*"
-        appends = self.spark.readStream.load(committed, self.layout.file_format, self.layout.ddl, **ALL_FILES)
-        adopted = self._adopted(self._log.commits())
-        return stream_landed(self.spark, adopted, self.layout).unionByName(appends) if adopted else appends
+            return stream_landed(self.spark, self.location, self.layout, batch_bytes=batch_bytes)
+        reader = file_stream(self.spark, batch_bytes).option("recursiveFileLookup", True)
+        appends = reader.load(f"{self.location}/*.{APPEND}.*", self.layout.file_format, self.layout.ddl)
+        if adopted := _adopted(self._open_after(self._log.numbered(1))):
+            return stream_landed(self.spark, adopted, self.layout, batch_bytes=batch_bytes).unionByName(appends)
+        return appends
 
     def append(self, rows: DataFrame, token: str | None = None) -> Written:
         """Add rows. Columns that they lack become null, except the serial one, which is numbered."""
-        self._merge_if_crowded(token)
-        return self._write(APPEND, rows, token)
+        return self._write_once(APPEND, rows, token)
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> Written:
         """Store whole rows, at most one per key, in place of any rows with those keys."""
-        self._merge_if_crowded(token)
-        return self._write(UPSERT, rows, token)
+        return self._write_once(UPSERT, rows, token)
 
     def compact(self) -> None:
         """Rewrite all current rows as one write in time order, adopted ones included."""
-        if writes := self.open_writes():
-            self._merge(writes, MERGED_APPENDS)
+        if self.open_writes():
+            self._write(MERGED_APPENDS, self._arranged(self.read()), None, earlier=[])
 
     def has_write(self, token: str | None) -> bool:
-        return any(commit.token == token for commit in self._log.commits())
+        return self._log.with_token(token) is not None
 
-    def open_writes(self) -> list[Commit]:
+    def open_writes(self) -> list[Write]:
         """The writes that a reader has to combine."""
-        return _open_writes(self._log.commits())
-
-    def _combine(self, writes: Sequence[Commit]) -> DataFrame:
-        rows = self._scan([write.location for write in writes if write.kind in (APPEND, MERGED_APPENDS)])
-        if adopted := self._adopted(writes):
-            rows = self._scan([adopted], "parquet").unionByName(rows)
-        if upserts := [write.location for write in writes if write.kind in (UPSERT, MERGED_UPSERTS)]:
-            changed = self._scan(upserts)
-            rows = rows.join(changed, list(self.layout.key), "left_anti")
-            if len(upserts) > 1:
-                versions = changed.withColumn("_version", F.col("_metadata.file_path"))
-                changed = first_per_key(versions, self.layout.key, [F.desc("_version")]).drop("_version")
-            rows = changed.unionByName(rows)
-        return rows
-
-    def _merge_if_crowded(self, token: str | None) -> None:
+        return self._open_after(self._log.latest())
+
+    def _open_after(self, commit: Commit | None) -> list[Write]:
+        if commit is None:
+            return []
+        manifest = self._manifest(commit)
+        writes = (Write(**fields) for fields in [*manifest["earlier"], asdict(commit) | manifest["write"]])
+        return [write for write in writes if write.rows or write.source]
+
+    def _combine(self, writes: Sequence[Write]) -> DataFrame:
+        """The latest version of every row in these writes, withdrawn or not."""
+        added = [write for write in writes if not write.replaces]
+        rows = self._scan([write for write in added if not write.source])
+        if adopted := _adopted(writes):
+            rows = self._scan_plain(adopted).withColumn(WITHDRAWN, F.lit(False)).unionByName(rows)
+        upserts = [write for write in writes if write.replaces]
+        if not upserts:
+            return rows
+        key, changes = [*self.layout.key, *self._partitions], self._scan(upserts, "_metadata.file_path AS _version")
+        latest = (first_per_key(changes, key, [F.desc("_version")]) if len(upserts) > 1 else changes).drop("_version")
+        if not added:
+            return latest
+        # Only the months that have changes take part in the anti join. Adopted files are skipped by time instead.
+        months = sorted({month for write in upserts for month in write.months})
+        exposed = TimeRanges.around([*map(month_span, months)])
+        inside = exposed.cover(self.layout.time) & exposed.touch(MONTH) if months else F.lit(True)
+        outside = ~exposed.cover(self.layout.time) & ~exposed.touch(MONTH) if months else F.lit(False)
+        return latest.unionByName(rows.where(inside).join(changes, key, "left_anti")).unionByName(rows.where(outside))
+
+    def _write_once(self, kind: str, rows: DataFrame, token: str | None) -> Written:
+        done = self._log.with_token(token)
+        if done is None:
+            self.create()._merge_if_crowded()
+            done = self._write(kind, rows, token, self.open_writes())
+        return Written(_standing(self._scan([done])).drop(MONTH), self._manifest(done)["write"]["rows"])
+
+    def _merge_if_crowded(self) -> None:
         """Fold the small recent writes into one, so that a long-running stream does not slow its readers."""
-        writes = [write for write in self.open_writes() if write.kind != ADOPT]
-        if len(writes) < MAX_OPEN_WRITES or self.has_write(token):
+        writes = self.open_writes()
+        sizes = [write.rows for write in writes if not write.source]
+        if len(sizes) < MAX_OPEN_WRITES:
             return
-        sizes = [self._manifest(write)["rows"] for write in writes]
-        small = (place for place, size in enumerate(sizes[:-1]) if size * MERGE_GROWTH <= sum(sizes[place + 1 :]))
-        recent = writes[next(small, -2) :]
-        has_upserts = any(write.kind in (UPSERT, MERGED_UPSERTS) for write in recent)
-        self._merge(recent, MERGED_UPSERTS if has_upserts else MERGED_APPENDS)
-
-    def _merge(self, writes: Sequence[Commit], kind: str) -> None:
-        rows = self._combine(writes)
-        arranged = rows.repartitionByRange(*self.layout.sort_by) if self.layout.sort_by else rows.hint("rebalance")
-        self._write(kind, arranged, f"{_first_number(writes[0])}-{writes[-1].number}")
-
-    def _write(self, kind: str, rows: DataFrame, token: str | None) -> Written:
-        commits = self._log.commits()
-        if not commits:
-            self._require_writable()
-        done = next((commit for commit in commits if commit.token == token), None)
-        if done is None:
-            serial = self.layout.serial
-            last_serial = self._last_serial(commits) if serial else 0
-            figures = Observation()
-            rows = self._conform(rows, last_serial).observe(
-                figures, F.count("*").alias("rows"), F.max(serial or F.lit(0)).alias("serial")
-            )
-            with self._log.commit(kind, token) as draft:
-                write_files(rows, draft.location, self.layout.file_format)
-                last_serial = max(last_serial, figures.get["serial"] or 0)
-                draft.write_json(_MANIFEST, {"rows": figures.get["rows"], "last_serial": last_serial})
-            done = self._log.commits()[-1]
-        return Written(self._scan([done.location]), self._manifest(done)["rows"])
-
-    def _conform(self, rows: DataFrame, last_serial: int) -> DataFrame:
-        values = {name: name if name in rows.columns else "NULL" for name in self.layout.columns}
+        small = (place for place in range(-len(sizes), -1) if sizes[place] * MERGE_GROWTH <= sum(sizes[place + 1 :]))
+        first = next(small, -2)
+        kind = MERGED_UPSERTS if any(write.replaces for write in writes[first:]) else MERGED_APPENDS
+        self._write(kind, self._arranged(self._combine(writes[first:])), None, earlier=writes[:first])
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(self.layout.time) if self.layout.time else rows.hint("rebalance")
+
+    def _write(self, kind: str, rows: DataFrame, token: str | None, earlier: Sequence[Write]) -> Commit:
+        serial = self.layout.serial
+        last_serial = self._last_serial() if serial else 0
+        figures = Observation()
+        months = F.collect_set(MONTH if self.layout.time else F.lit(None).cast("int")).alias("months")
+        rows = self._conform(rows, last_serial, kind).observe(
+            figures, F.count("*").alias("rows"), months, F.max(serial or F.lit(0)).alias("serial")
+        )
+        if self.layout.time:
+            rows = rows.sortWithinPartitions(MONTH, self.layout.time)
+        with self._log.commit(kind, token) as draft:
+            write_files(rows, draft.location, self.layout.file_format, list(self._partitions))
+            written = figures.get
+            last_serial = max(last_serial, written.pop("serial") or 0)
+            manifest = {"write": written, "last_serial": last_serial, "earlier": [*map(asdict, earlier)]}
+            draft.write_json(_MANIFEST, manifest)
+        if self._on_write:
+            self._on_write()
+        return self._log.latest()
+
+    def _stored_columns(self, kind: str) -> dict[str, str]:
+        withdrawn = {WITHDRAWN: "boolean"} if kind in (UPSERT, MERGED_UPSERTS) else {}
+        return {**self.layout.columns, **withdrawn, **self._partitions}
+
+    def _conform(self, rows: DataFrame, last_serial: int, kind: str) -> DataFrame:
+        columns, given = self._stored_columns(kind), rows.columns
+        values = {name: name if name in given else "NULL" for name in columns}
         if serial := self.layout.serial:
             # Every task numbers from a range of its own, so numbers stay unique when one is run again.
             values[serial] = f"coalesce({values[serial]}, {last_serial + 1}L + monotonically_increasing_id())"
-        if self.layout.sort_by:
-            rows = rows.sortWithinPartitions(*self.layout.sort_by)
-        typed = (f"cast({values[name]} AS {kind}) AS {name}" for name, kind in self.layout.columns.items())
-        return rows.selectExpr(*typed)
+        if time := self.layout.time:
+            values[MONTH] = f"coalesce({month_sql(time)}, raise_error('Every stored row needs its {time}.'))"
+        return rows.selectExpr(*(f"cast({values[name]} AS {type_}) AS {name}" for name, type_ in columns.items()))
 
-    def _last_serial(self, commits: Sequence[Commit]) -> int:
-        if not commits:
+    def _last_serial(self) -> int:
+        latest = self._log.latest()
+        if latest is None:
             return 0
-        if commits[-1].kind == ADOPT:
+        if latest.kind == ADOPT:
             return self.read().agg(F.max(self.layout.serial)).first()[0] or 0
-        return self._manifest(commits[-1])["last_serial"]
-
-    def _scan(self, locations: list[str], file_format: str | None = None) -> DataFrame:
-        if not locations:
-            nulls = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in self.layout.columns.items())
-            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        return self.spark.read.load(locations, file_format or self.layout.file_format, self.layout.ddl)
+        return self._manifest(latest)["last_serial"]
+
+    def _scan(self, commits: Sequence[Commit], *extras: str) -> DataFrame:
+        """The rows of commits that all add or all replace, with ``WITHDRAWN`` and any partition column."""
+        columns = self._stored_columns(commits[0].kind if commits else APPEND)
+        if commits:
+            locations = [f"{self.location}/{commit.name}" for commit in commits]
+            # Spark expects one root above all partitions, and here each commit is a root of its own.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            rows = reader.load(locations, self.layout.file_format, Layout(columns).ddl).selectExpr("*", *extras)
+        else:
+            nulls = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            rows = self.spark.sql(f"SELECT {nulls} LIMIT 0")
+        return rows.withColumn(WITHDRAWN, F.expr(f"{WITHDRAWN} <=> true" if WITHDRAWN in columns else "false"))
+
+    def _scan_plain(self, location: str) -> DataFrame:
+        rows = self.spark.read.load(location, "parquet", self.layout.ddl)
+        return rows.withColumn(MONTH, F.expr(month_sql(self.layout.time))) if self.layout.time else rows
 
     def _manifest(self, commit: Commit) -> dict:
-        return Folder(self.spark, commit.location).read_json(_MANIFEST)
-
-    def _adopted(self, commits: Sequence[Commit]) -> str | None:
-        return self._manifest(commits[0])["location"] if commits and commits[0].kind == ADOPT else None
+        return (self._log.folder / commit.name).read_json(_MANIFEST)
 
     def _is_created(self) -> bool:
         """Whether the location is a folder that is empty or holds writes, as opposed to plain files or nothing."""
         folder = self._log.folder
-        return folder.exists() and not folder.is_file() and (bool(self._log.commits()) or not folder.names())
+        return self._log.latest() is not None or folder.exists() and not folder.is_file() and not any(folder.names())
 
     def _require_columns(self, location: str) -> None:
         """Reading with a declared schema would turn the columns that the wrong data lacks into nulls."""
@@ -201,13 +278,9 @@ class Table:
             raise ValueError(f"{self.location} holds plain files. Create a table elsewhere that starts from them.")
 
 
-def _first_number(write: Commit) -> int:
-    return int(write.token.partition("-")[0]) if write.kind in (MERGED_APPENDS, MERGED_UPSERTS) else write.number
+def _adopted(writes: Sequence[Write]) -> str | None:
+    return writes[0].source if writes else None
 
 
-def _open_writes(commits: Sequence[Commit]) -> list[Commit]:
-    writes: list[Commit] = []
-    for commit in reversed(commits):
-        if not writes or commit.number < _first_number(writes[-1]):
-            writes.append(commit)
-    return writes[::-1]
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {WITHDRAWN}").drop(WITHDRAWN)

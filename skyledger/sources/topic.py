@@ -9,11 +9,15 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.series import STATION, Series
 from skyledger.schemas import MESSAGES
+from skyledger.session import materialize
 from skyledger.sources.table import Table
 
 MAX_KAFKA_PARTITIONS = 1 << 16
 
+_SENDING_ORDER = ("received_at", "source_id")
+
 
 class Topic(Protocol):
     """Messages have the ``MESSAGES`` columns; ``message_id`` rises within each station."""
@@ -24,8 +28,8 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """Every message from the earliest on."""
 
-    def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        """Add rows of ``source_id``, ``station_id``, ``received_at`` and ``payload`` in time order."""
+    def publish(self, messages: DataFrame, token: str | None = None, ordered: bool = True) -> None:
+        """Add rows of ``source_id``, ``station_id``, ``received_at`` and ``payload``, by default in time order."""
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
@@ -33,14 +37,14 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
     address = urlsplit(str(location))
     if address.scheme == "kafka":
         return KafkaTopic(spark, address.netloc, address.path.strip("/"), dict(parse_qsl(address.query)))
-    return FolderTopic(spark, location)
+    return FolderTopic(Table(spark, location, MESSAGES))
 
 
 class FolderTopic:
     """A topic kept as UTF-8 JSON lines. Publishing again under the same token adds nothing."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.table = Table(spark, location, MESSAGES)
+    def __init__(self, table: Table):
+        self.table = table
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -48,8 +52,8 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         return self.table.stream()
 
-    def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        self.table.append(messages.orderBy("received_at", "source_id"), token)
+    def publish(self, messages: DataFrame, token: str | None = None, ordered: bool = True) -> None:
+        self.table.append(messages.orderBy(*_SENDING_ORDER) if ordered else messages, token)
 
 
 class KafkaTopic:
@@ -67,8 +71,9 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return from_kafka_records(self.spark.readStream.load(format="kafka", **self.read_options))
 
-    def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        to_kafka_records(messages).write.save(format="kafka", **self.write_options)
+    def publish(self, messages: DataFrame, token: str | None = None, ordered: bool = True) -> None:
+        for wave in sending_waves(materialize(messages)) if ordered else [messages]:
+            to_kafka_records(wave).write.save(format="kafka", **self.write_options)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -83,9 +88,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records. Kafka keeps a key's order only if one task sends all its records."""
-    return (
-        messages.repartition("station_id")
-        .sortWithinPartitions("received_at", "source_id")
-        .select(F.col("station_id").cast("string").alias("key"), F.col("payload").alias("value"))
-    )
+    """Messages as Kafka records, in the tasks where they are."""
+    return messages.select(F.col("station_id").cast("string").alias("key"), F.col("payload").alias("value"))
+
+
+def sending_waves(messages: DataFrame) -> list[DataFrame]:
+    """Parts to send one after the other. Kafka keeps a key's order only while one task at a time sends its records.
+
+    A station with more messages than a task should take is therefore cut into ranges of time, one for each wave.
+    """
+    waves = Series.sliced(messages, STATION, _SENDING_ORDER).layers(messages)
+    return [wave.repartition(*STATION).sortWithinPartitions(*_SENDING_ORDER) for wave in waves]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import local_date
+from skyledger.functions.times import HOUR, floor_time, local_date, shift
 from skyledger.operators.accuracy import MATCH_TOLERANCE
 from skyledger.operators.asof import with_nearest_reading
 from skyledger.operators.keyed import TimeRanges
@@ -37,7 +37,7 @@ DAILY_ACCURACY = Layout(
 
 SEEN_READINGS = Layout(
     {"id": "bigint", "station_id": "bigint", "measured_at": "timestamp", "temp_c": "decimal(7,3)"},
-    sort_by=("measured_at",),
+    time="measured_at",
 )
 
 MATCHES = Layout(
@@ -50,7 +50,7 @@ MATCHES = Layout(
         "error": "decimal(8,3)",
     },
     key=("id", "predicted_for"),
-    sort_by=("predicted_for",),
+    time="predicted_for",
 )
 
 
@@ -59,8 +59,17 @@ def daily_accuracy(daily: Table) -> DataFrame:
     return daily.read().where(F.col("n") > 0).select(*DAILY_ACCURACY.key, "n", "mae", "bias")
 
 
-def _changed_matches(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+def _within_reach(matches: DataFrame, readings: DataFrame) -> DataFrame:
+    """The matches for the stations and hours that the readings lie in or next to."""
+    hours = F.array(*(floor_time(shift("measured_at", MATCH_TOLERANCE, side), HOUR) for side in (-1, 1)))
+    reached = readings.select("station_id", F.explode(hours).alias("hour")).distinct()
+    by_hour = matches.withColumn("hour", floor_time("predicted_for", HOUR))
+    return by_hour.join(reached, ["station_id", "hour"], "left_semi").drop("hour")
+
+
+def _changed_matches(forecasts: DataFrame, seen: Table) -> DataFrame:
     """The forecasts that are new or whose error has changed, with the error counted so far as ``old_error``."""
+    readings = seen.read(during=TimeRanges.of(forecasts, "predicted_for").widened(MATCH_TOLERANCE))
     return (
         with_nearest_reading(forecasts, "predicted_for", readings, "temp_c", MATCH_TOLERANCE)
         .withColumns({"old_error": F.col("error"), "error": F.col("pred_temp_c") - F.col("nearest.value")})
@@ -98,12 +107,13 @@ def start_accuracy_tracker(
     def update(batch: DataFrame, token: str) -> None:
         with cached(batch) as arrived:
             new_readings = readings.append(arrived.where(F.col("measured_at").isNotNull()), token).rows
-            affected = TimeRanges(new_readings, "measured_at").cover("predicted_for", MATCH_TOLERANCE)
+            nearby = TimeRanges.of(new_readings, "measured_at").widened(MATCH_TOLERANCE)
+            affected = _within_reach(matches.read(before=token, during=nearby), new_readings)
             new = arrived.where(F.col("pred_temp_c").isNotNull()).drop("measured_at", "temp_c")
             forecasts = new.withColumn("is_new", F.lit(True)).unionByName(
-                matches.read(before=token).where(affected).withColumn("is_new", F.lit(False)), allowMissingColumns=True
+                affected.withColumn("is_new", F.lit(False)), allowMissingColumns=True
             )
-            with cached(_changed_matches(forecasts, readings.read())) as changed:
+            with cached(_changed_matches(forecasts, readings)) as changed:
                 matches.upsert(changed, token)
                 daily.upsert(_moved_totals(changed, daily.read(before=token)), token)
 

@@ -14,7 +14,7 @@ from skyledger.sources.table import Table
 from skyledger.sources.topic import Topic
 from skyledger.streaming.batches import start_batches
 
-HANDLED_POLLS = Layout({"poll_id": "bigint", "fetched_at": "timestamp"}, sort_by=("fetched_at",))
+HANDLED_POLLS = Layout({"poll_id": "bigint", "fetched_at": "timestamp"}, time="fetched_at")
 
 
 def start_publisher(
@@ -24,8 +24,8 @@ def start_publisher(
     handled = Table(responses.sparkSession, f"{progress}/handled_polls", HANDLED_POLLS).create()
 
     def publish(batch: DataFrame, token: str) -> None:
-        arrived = handled.append(batch.select(*HANDLED_POLLS.columns).distinct(), token).rows
-        earlier = handled.read(before=token).where(TimeRanges(arrived, "fetched_at").cover("fetched_at"))
+        arrived = handled.append(batch.select(*HANDLED_POLLS.columns).dropna().distinct(), token).rows
+        earlier = handled.read(before=token, during=TimeRanges.of(arrived, "fetched_at"))
         publish_polls(batch.join(earlier, "poll_id", "left_anti"), topic, failures, token)
 
     return start_batches(responses, publish, progress, every)

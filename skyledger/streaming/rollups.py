@@ -56,7 +56,7 @@ HOURLY_LATEST = Layout(
         "temp_c": "decimal(7,3)",
     },
     key=_STATION_HOUR,
-    sort_by=("hour_start",),
+    time="hour_start",
 )
 
 LIVE_BUCKETS = Layout(
@@ -70,12 +70,12 @@ LIVE_BUCKETS = Layout(
         "max_wind_gust_ms": "double",
     },
     key=_STATION_HOUR,
-    sort_by=("hour_start",),
+    time="hour_start",
 )
 
 COUNTED_READINGS = Layout(
     {"station_id": "bigint", "measured_at": "timestamp", **dict.fromkeys(_BUCKET_MEASURES, "double")},
-    sort_by=("measured_at",),
+    time="measured_at",
 )
 
 
@@ -104,7 +104,7 @@ def start_hourly_latest(
     def merge(batch: DataFrame, token: str) -> None:
         with cached(hourly_latest(batch)) as arrived:
             rank = F.struct("measured_at", "observation_id")
-            kept = hours.read().where(TimeRanges(arrived, "hour_start").cover("hour_start"))
+            kept = hours.read(during=TimeRanges.of(arrived, "hour_start"))
             compared = arrived.join(kept.select(*_STATION_HOUR, rank.alias("kept")), list(_STATION_HOUR), "left")
             hours.upsert(compared.where(F.col("kept").isNull() | (rank > F.col("kept"))), token)
 
@@ -122,8 +122,7 @@ def start_live_buckets(
         timed = raw_readings(batch, *_BUCKET_MEASURES).where(F.col("stated_at").isNotNull())
         readings = timed.selectExpr("message_id", "station_id", "stated_at AS measured_at", *_BUCKET_MEASURES)
         with cached(readings) as arrived:
-            nearby = TimeRanges(arrived, "measured_at").cover("measured_at", margin=HOUR)
-            earlier = counted.read(before=token).where(nearby)
+            earlier = counted.read(before=token, during=TimeRanges.of(arrived, "measured_at").widened(HOUR))
             new = counted.append(first_unseen(arrived, earlier, READING_KEY, ["message_id"]), token).rows
         hours = (
             new.withColumn("is_new", F.lit(True))

@@ -5,11 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.forecasting.models import ForecastModels, TreeSettings
+from skyledger.forecasting.models import ForecastModels
 from skyledger.operators.series import SLICE_ROWS_SETTING
-from skyledger.plans.training import train_models
-from skyledger.queries.forecasting import model_folder
-from skyledger.queries.snapshot import read
+from skyledger.queries.forecasting import TREES_SETTING, model_folder, train_forecast_models
 from skyledger.session import CHECKPOINT_SETTING, build_session
 from skyledger.sources.landed import standard_weather_codes
 from skyledger.sources.report import ReportFolder
@@ -20,7 +18,7 @@ from tests.building import settings, write_snapshot
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in an odd time zone, so that any reliance on the session's zone shows."""
+    """A session in an odd time zone, so that any reliance on the session's zone shows, with small models."""
     session = build_session(
         "local[*]",
         {
@@ -28,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
+            TREES_SETTING: '{"trees": 20, "max_depth": 3}',
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         },
     )
@@ -72,9 +71,8 @@ def codes(spark):
 @pytest.fixture(scope="session")
 def trained(spark, awkward) -> ReportFolder:
     """Small models for the awkward snapshot, published where the queries over it look for theirs."""
-    folder = model_folder(spark, awkward)
-    train_models(read(spark, awkward, "observations"), folder, TreeSettings(trees=20, max_depth=3))
-    return folder
+    train_forecast_models(spark, awkward)
+    return model_folder(spark, awkward)
 
 
 @pytest.fixture(scope="session")

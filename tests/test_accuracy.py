@@ -26,13 +26,22 @@ def test_the_nearest_reading_is_matched(spark, minutes, matched):
     assert records(accuracy, "observation_id") == [(matched,)]
 
 
+def test_readings_are_matched_across_the_edges_of_the_blocks_that_are_searched(spark):
+    rows = [{"id": minute, "station_id": 1, "predicted_for": at(minute), "pred_temp_c": 0} for minute in range(1800)]
+    observations = readings(spark, range(0, 1801, 9), temp_c=[0] * 201)
+    matched = records(prediction_accuracy(frame(spark, PREDICTIONS, rows), observations), "id", "observation_id")
+    assert matched == [(minute, (minute + 4) // 9) for minute in range(1800)]
+
+
 def test_the_two_definitions_of_the_actual_can_disagree(spark, store):
-    observations, predictions = readings(spark, [0, 45], temp_c=[11, 14]), store.table("predictions")
+    observations, predictions = store.table("observations"), store.table("predictions")
+    observations.append(readings(spark, [0, 45], temp_c=[11, 14]))
     predictions.append(forecasts(spark, 1))
-    assert records(prediction_accuracy(predictions.read(), observations), "abs_error_temp") == [(1,)]
+    assert records(prediction_accuracy(predictions.read(), observations.read()), "abs_error_temp") == [(1,)]
     assert fill_actuals(predictions, observations, NOON).isEmpty()
     assert fill_actuals(predictions, observations, at(120)).count() == 1
-    assert fill_actuals(predictions, readings(spark, [50], temp_c=[0]), at(120)).isEmpty()
+    observations.append(readings(spark, [50], temp_c=[0]).drop("id"))
+    assert fill_actuals(predictions, observations, at(120)).isEmpty()
     assert records(predictions.read(), "actual_temp_c", "mae_temp", "model_name") == [(14, 4, "kept")]
 
 

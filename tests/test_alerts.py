@@ -4,7 +4,6 @@ import json
 
 import pytest
 
-from skyledger.functions.times import DAY
 from skyledger.operators.alert_log import alert_episodes, firing_evaluations
 from skyledger.operators.rules import Rules, history_alerts
 from skyledger.plans.scanning import ScanCounts, scan_history
@@ -59,7 +58,7 @@ def test_an_alert_is_resolved_by_the_first_later_calm_reading(spark, store):
 def test_the_monitor_counts_an_alert_at_fifteen_evaluations(spark):
     alerts = frame(spark, ALERTS, [{"station_id": delay, "created_at": at(microseconds=delay)} for delay in (0, 1)])
     expected = [(delay, at(delay + minute), 1) for delay in (0, 1) for minute in range(15)]
-    assert records(firing_evaluations(alerts, DAY)) == expected
+    assert records(firing_evaluations(alerts)) == expected
 
 
 def test_an_episode_ends_after_more_than_an_hour(spark):

@@ -4,21 +4,28 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from skyledger.forecasting.models import ForecastModels, TreeSettings
+from skyledger.forecasting.models import ForecastModels, TreeSettings, as_examples
 from skyledger.forecasting.station_models import predict_by_station
 from skyledger.operators.evaluation import error_metrics
 from skyledger.operators.features import FEATURES, serving_features
 from skyledger.plans.predicting import prediction_cycle
-from skyledger.plans.training import load_station_model, train_models, train_station_models
+from skyledger.plans.training import (
+    load_station_model,
+    select_models,
+    train_models,
+    train_on_available_measures,
+    train_station_models,
+)
 from skyledger.queries import accuracy_sql, forecasting, forecasting_sql
 from skyledger.queries.features import training_frame
 from skyledger.queries.snapshot import AS_OF, Workspace, read
 from skyledger.schemas import MODEL_MEASURES
 from skyledger.sources.report import ReportFolder
 from tests.awkward import BLANK, PATCHY, SINGLE, UNLISTED
-from tests.building import readings
+from tests.building import at, readings, settings
 from tests.comparing import assert_matches, assert_same, records, run_sql
 
 
@@ -39,11 +46,61 @@ def test_reloaded_models_score_the_holdout_as_the_fitted_ones_did(spark, trained
 
 
 def test_fitting_does_not_depend_on_how_rows_are_partitioned(spark, sample):
-    frame, settings = training_frame(spark, sample).checkpoint(), TreeSettings(trees=3, max_depth=3)
-    first, second = (ForecastModels.fit(rows, settings, horizons=[3]) for rows in (frame, frame.repartition(5)))
+    frame, trees = training_frame(spark, sample).checkpoint(), TreeSettings(trees=3, max_depth=3)
+    first, second = (ForecastModels.fit(rows, trees, horizons=[3]) for rows in (frame, frame.repartition(5)))
     assert_same(first.score_holdout(frame), second.score_holdout(frame))
 
 
+def test_fitting_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    noise = (f"xxhash64(id, '{name}') % 100 AS {name}" for name in (*FEATURES, "target_temp_1h"))
+    rows, fitted = spark.range(25_000).selectExpr("id AS station_id", *noise), []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = TreeSettings(trees=2, max_depth=2).fit(as_examples(rows, 25_000, [1]), 1)
+        fitted.append(model.toDebugString.partition("\n")[2])
+    assert fitted[0] == fitted[1]
+
+
+def test_saved_models_are_reused_only_for_the_same_files_and_settings(spark, tmp_path):
+    def after_appending() -> str:
+        readings(spark, temp_c=[1]).write.mode("append").parquet(f"{tmp_path}/observations.parquet/part=1")
+        return forecasting.model_folder(spark, str(tmp_path)).location
+
+    first, second = after_appending(), after_appending()
+    assert first != second == forecasting.model_folder(spark, str(tmp_path)).location
+    with settings(spark, {forecasting.TREES_SETTING: '{"trees": 21}'}):
+        assert forecasting.model_folder(spark, str(tmp_path)).location != second
+
+
+def test_a_network_without_some_sensors_trains_and_serves_on_the_rest(spark, store, tmp_path):
+    present = ("temp_c", "feels_like_c", "humidity_pct", "wind_speed_ms", "wind_deg", "visibility_m")
+    observations = readings(spark, **dict.fromkeys(present, [hour % 24 for hour in range(122)]))
+    folder, predictions = ReportFolder(spark, tmp_path / "models"), store.table("predictions")
+    result = train_on_available_measures(observations, folder, predictions, TreeSettings(trees=2), now=at(hours=122))
+    shown = ("dropped_measures", "n_features", "n_train", "n_test", "n_served")
+    assert records(result, *shown) == [("clouds_pct,pressure_hpa", 46, 40, 10, 1)] * 4
+    assert "visibility_m" in ForecastModels.load(spark, folder.location, [1]).features
+    blind = observations.withColumn("temp_c", F.expr("if(id > 100, temp_c, NULL)"))
+    assert train_on_available_measures(blind, folder, predictions, now=at(hours=122)).isEmpty()
+    assert predictions.read().count() == 4
+
+
+def test_the_chosen_forecasters_are_published_and_serve_a_cycle(spark, models, awkward):
+    work = Workspace(spark, awkward)
+    comparison = select_models(work.read("observations"), models, work.report()).toPandas()
+    chosen = comparison[comparison["chosen"]].set_index("horizon_hours").sort_index()
+    assert len(comparison) == 12
+    assert chosen["select_mae"].tolist() == comparison.groupby("horizon_hours")["select_mae"].min().tolist()
+
+    reloaded = ForecastModels.load(spark, work.report().location)
+    errors = error_metrics(reloaded.score_holdout(training_frame(spark, awkward)))
+    both_halves = chosen.eval("(select_mae * n_select + final_mae * n_final) / (n_select + n_final)")
+    assert [mae for _, mae in records(errors, "horizon_hours", "mae")] == pytest.approx(both_halves.tolist())
+    added = prediction_cycle(work.source("observations"), reloaded, work.store.table("predictions"), AS_OF).added
+    names = dict(records(added.where("pred_temp_c IS NOT NULL"), "horizon_hours", "model_name"))
+    assert names == chosen["candidate"].str.replace("_", "-").to_dict()
+
+
 def test_a_single_constant_training_row_gives_models_without_splits(spark, tmp_path):
     folder = ReportFolder(spark, tmp_path)
     observations = readings(spark, **dict.fromkeys(MODEL_MEASURES, [1] * 74))
@@ -80,7 +137,7 @@ def test_a_cycle_forecasts_and_verifies_only_stations_with_enough_hours(spark, m
     work = Workspace(spark, awkward)
     predictions, skipped = work.copy("predictions"), {PATCHY, SINGLE, BLANK, UNLISTED}
     stored = predictions.read().count()
-    cycle = prediction_cycle(work.read("observations"), models, predictions, AS_OF)
+    cycle = prediction_cycle(work.source("observations"), models, predictions, AS_OF)
 
     assert_matches(cycle.added, forecasting_sql.CYCLE_TARGETS, awkward)
     outputs = models.predict(serving_features(work.read("observations"), AS_OF))
@@ -91,7 +148,7 @@ def test_a_cycle_forecasts_and_verifies_only_stations_with_enough_hours(spark, m
     older = cycle.verified.where("base_hour IS NULL")
     assert records(older, "id") == [(key,) for key, station, filled in fillable if filled and station not in skipped]
 
-    prediction_cycle(work.read("observations"), models, predictions, AS_OF)
+    prediction_cycle(work.source("observations"), models, predictions, AS_OF)
     assert len(set(records(predictions.read(), "id"))) == stored + 2 * cycle.added.count()
 
 

@@ -19,6 +19,7 @@ from skyledger.plans.updating import repair_from_payloads
 from skyledger.queries import loading
 from skyledger.queries.snapshot import AS_OF, BACKFILL_START, Workspace, read
 from skyledger.schemas import ARCHIVE_DOCUMENTS, STATIONS
+from skyledger.sources.landed import read_archive
 from tests.building import NOON, at, document, frame, messages, payload
 from tests.comparing import assert_same, records
 
@@ -136,3 +137,41 @@ def test_repairs_change_only_nulls_and_only_once(spark, awkward):
     stored = observations.read().toArrow().to_pylist()
     assert len(stored) == len(expected)
     assert {row["id"]: row for row in stored} == expected
+
+
+def test_text_after_the_object_cannot_pass_for_part_of_the_parsers_own_wrapping(spark):
+    # Made-up attacks on a parser that reads a text as an entry of a list.
+    reasons = {
+        '{"current":{"temperature_2m":5}},null]}': "malformed",
+        '{"a":1},{"end of text":true}] junk': "malformed",
+        '{}],"entries":[{"current":{"temperature_2m":5}}': "malformed",
+        '{"current":{"temperature_2m":5}},{}],"other":[1': "malformed",
+        '{"current":{"temperature_2m":{"a":1,"a":2}}}': "bad_type",
+        '{"current":{"temperature_2m":5}}': None,
+    }
+    sent = messages(spark, list(reasons))
+    assert records(live.check_messages(sent), "message_id", "problem") == list(enumerate(reasons.values()))
+    polls = live.check_polls(sent.selectExpr("message_id AS poll_id", "200 AS http_status", "payload AS body"))
+    assert records(polls.where("problem IS NULL"), "poll_id") == [(4,), (5,)]
+
+
+def test_a_broken_json_file_is_set_aside_and_the_others_are_loaded(spark, store, codes, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "good.json").write_text(json.dumps(document(1, [0, 1]), default=str))
+    # Two made-up defects: a file cut off, and one that is no JSON.
+    (landing / "cut.json").write_text('{"doc_id": 2, "hourly": {"ti')
+    (landing / "page.json").write_text("<html>")
+    observations, rejects = store.table("observations"), store.table("rejected_documents")
+    for _ in range(2):
+        documents, stations = read_archive(spark, landing, "json"), frame(spark, STATIONS, [])
+        backfill_archive(documents, observations, rejects, stations, codes, BACKFILL_START, now=AS_OF)
+    assert observations.read().count() == 2
+    set_aside = rejects.read().selectExpr("reason", "substring_index(content, '/', -1)")
+    assert records(set_aside) == [("broken_file", "cut.json"), ("broken_file", "page.json")]
+
+
+def test_a_batch_without_rejects_writes_none(spark, store, codes):
+    rejects = store.table("rejected_messages")
+    load_messages(messages(spark, [payload()]), store.table("observations"), rejects, codes, "batch-0")
+    assert rejects.version() == 0 and rejects.read().isEmpty()

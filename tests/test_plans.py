@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from skyledger.forecasting.station_models import fit_station_models
 from skyledger.operators.keyed import TimeRanges, look_up
+from skyledger.operators.series import SLICE_ROWS_SETTING
 from skyledger.queries.catalog import all_queries
-from tests.building import readings, settings
+from tests.building import at, readings, settings
 from tests.comparing import records
 
 QUERIES = all_queries()
@@ -66,7 +67,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark, sample, plan_of):
 
 
 def test_a_clean_message_is_parsed_once(spark, sample, plan_of):
-    assert plan_of(QUERIES["flatten_live_messages"](spark, sample)).count('{"entries":[') == 1
+    assert plan_of(QUERIES["flatten_live_messages"](spark, sample)).count('{"entries_') == 1
 
 
 def test_a_batch_reads_only_its_own_times_even_from_an_updated_table(spark, store, plan_of):
@@ -76,12 +77,41 @@ def test_a_batch_reads_only_its_own_times_even_from_an_updated_table(spark, stor
     for _ in range(2):
         table.upsert(table.read().withColumn("temp_c", F.col("temp_c") + 10))
     batch = readings(spark, [0, 2 * year], temp_c=[0, 0])
-    nearby = table.read().where(TimeRanges(batch, "measured_at").cover("measured_at"))
+    nearby = table.read(during=TimeRanges.of(batch, "measured_at"))
     scans = [line for line in plan_of(nearby).splitlines() if "FileScan" in line]
     assert scans and all(re.search(r"PushedFilters: \[.*LessThanOrEqual\(measured_at", line) for line in scans)
     assert records(nearby, "temp_c") == [(20,), (22,)]
 
 
+def test_an_hour_opens_one_month_of_a_year_and_unchanged_months_bypass_the_anti_join(spark, store, plan_of):
+    table = store.table("observations")
+    table.append(readings(spark, range(0, 365 * 1440, 1440), temp_c=[0] * 365).coalesce(1))
+    table.upsert(table.read().where("id = 200").withColumn("temp_c", F.lit(9)))
+    for day, temperature, month in [(100, 0, 202606), (200, 9, 202610)]:
+        hour = table.read(during=TimeRanges.between(at(days=day), at(days=day, hours=1)))
+        assert [row.temp_c for row in hour.collect()] == [temperature]
+        plan = plan_of(hour).partition("Initial Plan")[0]
+        scans = [line for line in plan.splitlines() if "FileScan" in line]
+        assert scans and all(re.search(rf"PartitionFilters: \[[^\]]*month#\d+ >= {month}", line) for line in scans), plan
+        assert ("LeftAnti" in plan) == (day == 200)
+
+
+@pytest.mark.parametrize("name", ["history_alerts", "fill_gaps", "rolling_features"])
+def test_sliced_windows_scan_everything_once_and_the_long_series_by_their_keys(spark, sample, plan_of, name):
+    with settings(spark, {SLICE_ROWS_SETTING: "200"}):
+        scans = [line for line in plan_of(QUERIES[name](spark, sample)).splitlines() if "FileScan" in line]
+    by_key = [line for line in scans if re.search(r"PushedFilters: \[.*(In|EqualTo)\(station_id", line)]
+    assert len(scans) - 1 == len(by_key) > 0
+
+
+@pytest.mark.parametrize(("name", "first_step"), [("targets_and_split", "lead(temp_c"), ("strongest_lags", "last(")])
+def test_chained_sliced_windows_do_not_repeat_the_first(spark, sample, plan_of, name, first_step):
+    assert first_step in plan_of(QUERIES[name](spark, sample))
+    with settings(spark, {SLICE_ROWS_SETTING: "200"}):
+        plan = plan_of(QUERIES[name](spark, sample))
+    assert first_step not in plan and "FileScan" not in plan
+
+
 def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, plan_of):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,12 +1,18 @@
 from __future__ import annotations
 
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 from skyledger.functions.times import DAY
+from skyledger.operators.alert_log import latest_alerts
 from skyledger.operators.reports import recent_alert_counts, recent_readings
 from skyledger.plans.dashboard import refresh_dashboard
 from skyledger.plans.exploring import drop_sparse_columns, explore_history
+from skyledger.plans.views import offer_live_views
 from skyledger.queries import accuracy_sql, alerts_sql, exploration_sql, reports_sql
 from skyledger.queries.shared_sql import LAST_WEEK
-from skyledger.queries.snapshot import AS_OF, read
+from skyledger.queries.snapshot import ARRIVAL_TIMES, AS_OF, Workspace, read
 from skyledger.schemas import ALERTS
 from skyledger.sources.report import ReportFolder
 from tests.building import NOON, at, frame, readings
@@ -19,7 +25,8 @@ def test_a_day_old_reading_is_recent_but_a_day_old_alert_is_not(spark):
 
 
 def test_a_refresh_replaces_all_panels_and_offers_the_views(spark, awkward, tmp_path):
-    tables = [read(spark, awkward, name) for name in ("stations", "observations", "alerts", "predictions")]
+    work = Workspace(spark, awkward)
+    tables = [work.read("stations"), *map(work.source, ARRIVAL_TIMES)]
     panels = ReportFolder(spark, tmp_path)
     refresh_dashboard(*tables, panels, AS_OF, AS_OF - 999 * DAY, AS_OF + DAY)
     assert_same(panels.read("bucket_series"), run_sql(reports_sql.BUCKET_SERIES, awkward))
@@ -33,6 +40,35 @@ def test_a_refresh_replaces_all_panels_and_offers_the_views(spark, awkward, tmp_
     assert_same(spark.table("prediction_accuracy"), run_sql(accuracy_sql.PREDICTION_ACCURACY, awkward))
 
 
+def test_a_second_refresh_leaves_old_history_unread_and_silent_stations_keep_their_tiles(spark, store, tmp_path):
+    observations, alerts, predictions = map(store.create().table, ARRIVAL_TIMES)
+    stations, panels = spark.range(1, 3).toDF("station_id"), ReportFolder(spark, tmp_path / "panels")
+    history = observations.append(readings(spark, temp_c=[5, 6]))
+    alerts.append(frame(spark, ALERTS, [{"station_id": 1, "created_at": at(minute)} for minute in range(3)]))
+    refresh_dashboard(stations, observations, alerts, predictions, panels, at(days=200))
+
+    # Spoiling the files, which this test made, proves that they are not opened again.
+    for file in history.rows.inputFiles():
+        Path(file.removeprefix("file://")).write_bytes(b"spoiled")
+    observations.append(readings(spark, [200 * 1440], temp_c=[7]).withColumn("station_id", F.lit(2)).drop("id"))
+    alerts.upsert(alerts.read().orderBy("id").limit(1).withColumn("resolved_at", F.lit(NOON)))
+    tiles = refresh_dashboard(stations, observations, alerts, predictions, panels, at(days=200))
+    assert records(tiles, "station_id", "temp_c", "stale_band") == [(1, 6, "red"), (2, 7, "green")]
+    assert_same(panels.read("latest_alerts"), latest_alerts(alerts.read()))
+
+
+def test_offering_views_starts_no_job_and_they_follow_writes_and_the_wall_clock(spark, store):
+    observations, jobs = store.table("observations"), spark.sparkContext._jsc.sc().dagScheduler()
+    observations.append(readings(spark, [-10 * 525_600], temp_c=[1]))
+    started = jobs.numTotalJobs()
+    offer_live_views(store)
+    assert jobs.numTotalJobs() == started
+    assert spark.table("last_24_hours").isEmpty()
+    observations.append(readings(spark, temp_c=[2]).withColumn("measured_at", F.current_timestamp()))
+    assert records(spark.table("last_24_hours"), "temp_c") == [(2,)]
+    assert spark.table("observations").count() == 2
+
+
 def test_the_exploratory_report_holds_every_section(spark, awkward, tmp_path):
     report = ReportFolder(spark, tmp_path)
     explore_history(read(spark, awkward, "observations"), report)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import ALERTS, Layout
 from skyledger.sources.database import as_layout
-from skyledger.sources.files import CommitFolder, staged
+from skyledger.sources.files import CommitFolder, Folder, staged
 from skyledger.sources.landed import read_archive
 from skyledger.sources.report import ReportFolder
-from skyledger.sources.table import Table
-from skyledger.sources.topic import from_kafka_records, open_topic, to_kafka_records
+from skyledger.sources.table import WITHDRAWN, Table
+from skyledger.sources.topic import from_kafka_records, open_topic, sending_waves, to_kafka_records
 from tests.building import at, document
 from tests.comparing import assert_same, records, run_sql
 
@@ -79,6 +79,30 @@ def test_small_writes_are_merged_and_large_ones_left_alone(spark, table, monkeyp
     assert table.appended().count() == 105
 
 
+def test_a_withdrawn_row_stays_gone_when_writes_are_merged(spark, table, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.table.MAX_OPEN_WRITES", 2)
+    table.upsert(notes(spark, (70, "gone")).withColumn(WITHDRAWN, F.lit(True)))
+    for row_id in (1, 2):
+        table.append(notes(spark, (row_id, "new")))
+    assert records(table.read(), "id") == [(-4,), (1,), (2,)]
+
+
+def test_commits_are_found_without_listing_them_even_after_a_stop_before_the_rename(spark, tmp_path, monkeypatch):
+    for number in range(1, 101):
+        with CommitFolder(spark, tmp_path).commit("append", f"batch-{number}") as draft:
+            draft.create()
+    (tmp_path / "_index/number-101/0000000101.append.stopped").mkdir(parents=True)
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.extend(names(folder)) or names(folder))
+
+    folder = CommitFolder(spark, tmp_path)
+    assert (folder.latest().number, folder.with_token("batch-3").number, folder.with_token("stopped")) == (100, 3, None)
+    with folder.commit("append", "next") as draft:
+        draft.create()
+    assert folder.latest().name == "0000000101.append.next"
+    assert len(listed) < 10
+
+
 def test_a_failed_write_leaves_no_trace(spark, table):
     for write in (table.append, table.upsert):
         with pytest.raises(PySparkException):
@@ -153,6 +177,17 @@ def test_kafka_records_carry_station_and_payload(spark):
     assert records(from_kafka_records(delivered), "station_id", "payload") == [(7, "ż")]
 
 
+def test_a_busy_station_is_sent_in_several_waves_that_keep_its_order(spark, tiny_slices):
+    messages = spark.range(60).selectExpr(
+        "id AS source_id", "if(id % 3 = 0, id, 1) AS station_id", "timestamp_micros(id) AS received_at", "id AS payload"
+    )
+    waves = [to_kafka_records(wave).collect() for wave in sending_waves(messages)]
+    busy = [[record.value for record in wave if record.key == "1"] for wave in waves]
+    assert sum(map(len, waves)) == 60
+    assert sum(busy, []) == [number for number in range(60) if number % 3]
+    assert max(map(len, busy)) <= 7
+
+
 def test_archive_documents_can_be_json_files(spark, tmp_path):
     (tmp_path / "one.json").write_text(json.dumps(document(1, [0, 1], visibility=[24140, None]), default=str, indent=1))
     landed = read_archive(spark, tmp_path, "json").select("fetched_at", "hourly.visibility")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -9,11 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from skyledger.forecasting.models import ForecastModels
 from skyledger.operators.alert_log import alert_fields
 from skyledger.operators.features import serving_features
 from skyledger.queries import accuracy_sql, alerts_sql, forecasting_sql, loading_sql, reports_sql
 from skyledger.queries.forecasting import run_all_services
-from skyledger.schemas import POLL_RESPONSES, PREDICTIONS
+from skyledger.schemas import ALERTS, POLL_RESPONSES, PREDICTIONS
 from skyledger.sources.files import Folder
 from skyledger.sources.landed import stream_landed
 from skyledger.sources.table import Table
@@ -24,7 +26,8 @@ from skyledger.streaming.detector import start_detector
 from skyledger.streaming.forecaster import start_forecaster
 from skyledger.streaming.ingest import start_ingest
 from skyledger.streaming.publisher import start_publisher
-from tests.building import NOON, at, frame, readings
+from skyledger.streaming.services import Services
+from tests.building import NOON, at, frame, messages, payload, readings
 from tests.comparing import assert_matches, assert_same, records, run_sql
 
 DELIVERIES = 3
@@ -105,12 +108,22 @@ def test_detector(replay, store, awkward):
     assert len(set(records(alerts.read().where("created_at IS NOT NULL"), "id"))) == published.count()
 
 
-def test_monitor(replay, store, awkward):
+@pytest.mark.parametrize("order", ["created_at", [("created_at", "descending")], "id"], ids=str)
+def test_monitor_in_any_order_of_arrival(replay, store, awkward, order):
     alerts, firings = store.table("alerts"), store.table("alert_firings")
-    replay(lambda: start_monitor(alerts.stream(), firings, store.progress("monitor")), alerts="created_at")
+    replay(lambda: start_monitor(alerts.stream(), firings, store.progress("monitor")), alerts=order)
     assert_matches(firings.read(), alerts_sql.ALERT_MONITOR_STREAM, awkward)
 
 
+def test_the_monitor_counts_an_alert_that_comes_days_late_and_can_take_a_backlog_in_steps(spark, store):
+    alerts, firings = store.table("alerts"), store.table("alert_firings")
+    for day in (3, 0, 3):
+        alerts.append(frame(spark, ALERTS, [{"station_id": 1, "created_at": at(days=day)}]))
+    start_monitor(alerts.stream(batch_bytes=1), firings, store.progress("monitor")).awaitTermination()
+    assert firings.version() == 3
+    assert records(firings.read(), "new_alerts") == [(1,)] * 15 + [(2,)] * 15
+
+
 def test_alert_feed(replay, store, awkward):
     topic = store.topic("alert_messages")
     replay(lambda: start_alert_feed(store.table("alerts").stream(), topic, store.progress("feed")), alerts="id")
@@ -179,6 +192,9 @@ def test_forecaster(replay, store, models, awkward):
     assert_matches(stored, forecasting_sql.STREAMED_CYCLE_TARGETS, awkward)
     assert len(set(records(stored.where("pred_temp_c IS NOT NULL"), "id"))) == stored.count()
     assert not stored.where("mae_temp = abs(pred_temp_c - actual_temp_c)").isEmpty()
+    in_one_batch = Table(store.spark, f"{store.root}/in_one_batch", PREDICTIONS)
+    start_forecaster(observations, models, in_one_batch, store.progress("one_batch")).awaitTermination()
+    assert_same(stored, in_one_batch.read(), ignoring=("id",))
 
     (last_cycle,) = max(records(stored, "cycle_at"))
     for cycle_at in (last_cycle, last_cycle - timedelta(hours=30)):
@@ -199,6 +215,38 @@ def test_the_forecaster_verifies_an_old_prediction_when_its_reading_finally_arri
     assert records(predictions.read(), "actual_temp_c", "mae_temp") == [(13, 3)]
 
 
+def test_an_actual_is_the_last_reading_of_its_hour_although_the_hour_came_in_pieces(spark, store, models):
+    observations, predictions = store.table("observations"), store.table("predictions")
+    forecast = {"station_id": 1, "created_at": at(-60), "predicted_for": NOON, "horizon_hours": 1, "pred_temp_c": 10}
+    predictions.append(frame(spark, PREDICTIONS, [forecast]))
+    for minute, temperature in [(0, 11), (45, 14), (100 * 1440, 0)]:
+        if minute > 60:
+            predictions.append(frame(spark, PREDICTIONS, [{**forecast, "created_at": at(days=50)}]))
+        observations.append(readings(spark, [minute], temp_c=[temperature]).drop("id"))
+        start_forecaster(observations, models, predictions, store.progress("forecaster")).awaitTermination()
+    assert records(predictions.read(), "verified_at", "actual_temp_c") == [(at(60), 14), (at(days=50), 14)]
+
+
+def test_a_failed_forecast_batch_leaves_ingest_running_and_is_tried_again(spark, store, models, codes, monkeypatch):
+    failures, forecast = [OSError("simulated crash")], ForecastModels.forecast
+
+    def fail_once(self, serving):
+        if failures:
+            raise failures.pop()
+        return forecast(self, serving)
+
+    monkeypatch.setattr(ForecastModels, "forecast", fail_once)
+    store.table("live_messages").append(messages(spark, [payload(temperature_2m=1)]))
+    promptly, deadline = timedelta(milliseconds=200), time.monotonic() + 120
+    with Services(store, models, codes).start(promptly, promptly) as services:
+        first = dict(services.running)
+        while services.running["forecaster"] is first["forecaster"]:
+            assert services.supervise() and time.monotonic() < deadline
+            time.sleep(0.1)
+        services.settle()
+        assert first["ingest"].isActive and services.running["forecaster"].isActive
+
+
 def test_all_services_together_handle_every_message_once(spark, trained, awkward):
     totals = run_all_services(spark, awkward).drop("station_id").toArrow().to_pandas().sum()
     waiting = sum(run_sql(sql, awkward).num_rows for sql in ("FROM live_messages", loading_sql.PUBLISHED_STAMPS))

@@ -5,6 +5,9 @@ Every stage takes the session, the documents that the stage before kept, and the
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from skyledger.llm.pii import fit_pii
 from skyledger.llm.queries import SOURCE_WEIGHTS
 from skyledger.llm.tables import read_table
 from skyledger.llm.toxicity import fit_toxicity
-from skyledger.session import scratch_folder
+from skyledger.session import build_session, scratch_folder
+from skyledger.sources.files import staged
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +56,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again from there."""
-    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
-        kept = stage(spark, docs, sf_dir)
-        kept.write.parquet(f"{results}/{name}")
-        docs = spark.read.schema(kept.schema).parquet(f"{results}/{name}")
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each to the Parquet that the one before wrote, and return the last's.
+
+    That goes to ``output``, which must not exist yet, or else to the shared folder. The others are removed again.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or scratch_folder(spark, "corpus")
+    *preparing, (_, last_stage) = STAGES
+    with ExitStack() as intermediate:
+        for name, stage in preparing:
+            docs = intermediate.enter_context(staged(stage(spark, docs, sf_dir), name))
+        result = last_stage(spark, docs, sf_dir)
+        result.write.parquet(output)
+    return spark.read.schema(result.schema).parquet(output)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    given = parser.parse_args()
+    run(build_session(), given.corpus, given.output)

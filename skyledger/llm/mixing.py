@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.frames import join_side, settle, unused_name
 from skyledger.llm.words import WORD_PATTERN
+from skyledger.operators.series import Series, sum_before
 
 # Probabilities are kept this far from 0 and 1, so that their odds are finite.
 _MARGIN = 1e-15
@@ -49,9 +50,10 @@ class Mixture:
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight``, dealt from ``cycle`` in the order of their code points, null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    sources = settle(docs.select("source").distinct()).selectExpr("source", "0 AS corpus", "source IS NULL AS unnamed")
+    numbered = Series.sliced(sources, ["corpus"], ["unnamed", "source"]).running(sources, {"n": sum_before(F.lit(1))})
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
-    return docs.select("source").distinct().withColumn("weight", weights[place % len(cycle)])
+    return numbered.select("source", weights[F.col("n") % len(cycle)].alias("weight"))
 
 
 def allocate(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import Ragged, ranges
+from skyledger.llm.frames import settle
 from skyledger.operators.keyed import first_per_key, top_per_key
 
 # Lengths within a factor of 2 ** (1 / 8) form a class, so finite doubles fall into at most 8,400.
@@ -57,7 +58,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    vectors, queries = _usable(vectors), _usable(queries)
+    vectors, queries = settle(_usable(vectors)), settle(_usable(queries))
     shelved, shelf_lengths = _shelve(vectors, layout.shelf_vectors)
     longest = vectors.orderBy(F.desc("length"), "vec_id").limit(layout.bucket_vectors + k).toArrow()
     blocks = max(1, -(-queries.count() // layout.block_queries))

@@ -23,7 +23,8 @@ def test_excess_is_reshared_until_no_target_is_above_its_cap(spark):
 
 def test_the_sample_is_the_head_of_a_full_pareto_ordering(spark):
     chance = random.Random(0)
-    docs = documents(spark, ("w " * int(chance.paretovariate(1.2)) for _ in range(3000))).withColumn("source", F.lit("a"))
+    texts = ["w " * int(chance.paretovariate(1.2)) for _ in range(3000)]
+    docs = documents(spark, texts).withColumn("source", F.lit("a"))
     rows = allocate(docs, weighing(spark, a=1), Mixture(total_share=1.3, seed=7))
     rows = rows.selectExpr("*", "(shiftrightunsigned(xxhash64(7, doc_id), 12) + 0.5D) / pow(2, 52) AS draw")
     rows = rows.selectExpr("*", "log2(size + 2) AS priority").toPandas()

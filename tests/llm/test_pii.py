@@ -53,7 +53,8 @@ def test_reliabilities_are_recovered_from_votes_alone():
     chance, reliabilities = np.random.default_rng(0), [0.95, 0.85, 0.75, 0.65]
     truth = chance.choice([-1, 1], (50_000, 1))
     cast = np.where(chance.random((50_000, 4)) < reliabilities, truth, -truth) * (chance.random((50_000, 4)) < 0.7)
-    assert estimate_reliabilities(*np.unique(cast, axis=0, return_counts=True)) == pytest.approx(reliabilities, abs=0.02)
+    patterns, counts = np.unique(cast, axis=0, return_counts=True)
+    assert estimate_reliabilities(patterns, counts) == pytest.approx(reliabilities, abs=0.02)
 
 
 def test_votes_add_spans_that_no_pattern_proves_and_leave_lookalikes(spark):
@@ -84,8 +85,8 @@ def test_odd_rows(spark):
     docs = documents(spark, texts, [0, 1, 2, 3, 3, None])
     for model in (fit_pii(docs), fit_pii(documents(spark, []))):
         found = {row.doc_id: [span[:3] for span in row.spans] for row in model.find(docs).collect()}
-        overlapping = [("email", 0, 20), ("ip", 0, 8)]
-        assert found == {0: [], 1: [], 2: [("email", len(runs), len(runs) + 13)], 3: overlapping, None: [("phone", 0, 16)]}
+        far, overlapping = [("email", len(runs), len(runs) + 13)], [("email", 0, 20), ("ip", 0, 8)]
+        assert found == {0: [], 1: [], 2: far, 3: overlapping, None: [("phone", 0, 16)]}
     redacted = model.redact(docs)
     assert redacted.columns == docs.columns
     assert [text for _, text in records(redacted, "doc_id", "text")] == [

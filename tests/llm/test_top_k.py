@@ -26,10 +26,11 @@ def test_results_equal_brute_force_with_ties_skewed_lengths_and_negative_scores(
     vectors = embeddings(spark, matrix.tolist())
     found = top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, k, layout=SearchLayout(64, 16, 8))
     products = matrix @ matrix.T
+    best_first = np.argsort(-products, kind="stable")
     assert records(found) == [
         (query, rank, other, products[query, other])
         for query in range(0, 600, 10)
-        for rank, other in enumerate([row for row in np.argsort(-products[query], kind="stable") if row != query][:k], 1)
+        for rank, other in enumerate([row for row in best_first[query] if row != query][:k], 1)
     ]
 
 

@@ -44,7 +44,8 @@ def test_offending_sentences_are_located_although_only_documents_were_labelled(s
 
 def test_odd_rows(spark, model):
     long = "w1 w2 w3. " * 200_000
-    docs = documents(spark, [None, "", "?!", long, f"{long}{INSULT}", INSULT, INSULT, INSULT], [0, 1, 2, 3, 4, 5, 5, None])
+    texts = [None, "", "?!", long, f"{long}{INSULT}", INSULT, INSULT, INSULT]
+    docs = documents(spark, texts, [0, 1, 2, 3, 4, 5, 5, None])
     scores = records(model.score(docs), "doc_id", "score")
     assert [doc_id for doc_id, score in scores if 0.5 < score <= 1] == [None, 4, 5, 5]
     assert [doc_id for doc_id, score in scores if 0 <= score < 0.1] == [0, 1, 2, 3]
@@ -59,15 +60,15 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rows):
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(labelled):
-    docs, known = labelled
-    first, second = (fit_toxicity(rows, known, ToxicityTraining(max_documents=150)) for rows in (docs, docs.coalesce(1)))
+    (docs, known), half = labelled, ToxicityTraining(max_documents=150)
+    first, second = (fit_toxicity(rows, known, half) for rows in (docs, docs.coalesce(1)))
     assert first.weights.tolist() == second.weights.tolist() != []
     assert not len(fit_toxicity(docs, known, ToxicityTraining(max_text_bytes=10)).cues)
 
 
 def test_the_query_predicts_held_out_labels(spark, medium_sample):
     truth = dict(records(run_sql("SELECT doc_id, toxic FROM labels", medium_sample)))
-    rows = [row for row in queries.toxicity_scores(spark, medium_sample).collect() if row.held_out and row.doc_id in truth]
-    caught, accused = ([row.predicted for row in rows if truth[row.doc_id] == label] for label in (1, 0))
+    rows = queries.toxicity_scores(spark, medium_sample).where("held_out").collect()
+    caught, accused = ([row.predicted for row in rows if truth.get(row.doc_id) == label] for label in (1, 0))
     assert sum(caught) >= 0.5 * len(caught)
     assert sum(accused) <= 0.03 * len(accused)

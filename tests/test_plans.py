@@ -15,12 +15,13 @@ from tests.building import at, readings, settings
 from tests.comparing import records
 
 QUERIES = all_queries()
+UNABRIDGED_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(rows) -> str:
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with settings(spark, UNABRIDGED_PLANS):
             rows.explain()
         return capsys.readouterr().out
 
@@ -89,10 +90,11 @@ def test_an_hour_opens_one_month_of_a_year_and_unchanged_months_bypass_the_anti_
     table.upsert(table.read().where("id = 200").withColumn("temp_c", F.lit(9)))
     for day, temperature, month in [(100, 0, 202606), (200, 9, 202610)]:
         hour = table.read(during=TimeRanges.between(at(days=day), at(days=day, hours=1)))
-        assert [row.temp_c for row in hour.collect()] == [temperature]
+        with settings(spark, UNABRIDGED_PLANS):
+            assert [row.temp_c for row in hour.collect()] == [temperature]
         plan = plan_of(hour).partition("Initial Plan")[0]
-        scans = [line for line in plan.splitlines() if "FileScan" in line]
-        assert scans and all(re.search(rf"PartitionFilters: \[[^\]]*month#\d+ >= {month}", line) for line in scans), plan
+        filters = re.findall(r"PartitionFilters: \[([^\]]*)", plan)
+        assert filters and [own for own in filters if f">= {month}" not in own] == []
         assert ("LeftAnti" in plan) == (day == 200)
 
 

@@ -55,6 +55,16 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def bounded_sample(rows: DataFrame, size: int, *identity: str) -> DataFrame:
+    """The ``size`` rows with the smallest ``draw``, a hash of their distinct ``identity``, in that order.
+
+    All but about twice as many are filtered out first, or every partition would send ``size`` rows to one task.
+    """
+    drawn = settle(rows.withColumn("draw", F.xxhash64(*identity)))
+    share = (2 * size + 100) / max(1, drawn.count())
+    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(size)
+
+
 def join_side(narrow: DataFrame) -> DataFrame:
     """Rows of a few short columns, computed once and marked for broadcast only if they are counted to be few."""
     narrow = settle(narrow)

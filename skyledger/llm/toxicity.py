@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import HashIndex, Ragged
 from skyledger.llm.descent import minimise, sigmoid
-from skyledger.llm.frames import map_pieces, readable, settle, texts_of
+from skyledger.llm.frames import bounded_sample, map_pieces, readable, settle, texts_of
 from skyledger.llm.words import Words, pieces
 
 STEM_BYTES = (3, 4, 5, 6, 7, 8)
@@ -162,7 +162,7 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, training: ToxicityTrai
     """The sampled texts with their label, and how many are toxic and clean. Only ids and sizes are shuffled."""
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("bool_or(boolean(toxic)) AS toxic"))
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("size"), F.count("*").alias("rows"))
-    drawn = sizes.join(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(training.max_documents).toArrow()
+    drawn = bounded_sample(sizes.join(known, "doc_id"), training.max_documents, "doc_id").toArrow()
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= training.max_text_bytes)
     clean_count, toxic_count = np.bincount(drawn["toxic"].to_numpy().astype(int), drawn["rows"].to_numpy(), 2)
     chosen = texts.sparkSession.createDataFrame(drawn.select(["doc_id", "toxic"]), "doc_id long, toxic boolean")

@@ -49,12 +49,13 @@ class InterpolatedModel:
             raise ValueError(f"order must be from 1 to {MAX_ORDER}.")
         texts = texts_of(docs, F.coalesce(training, F.lit(False)).alias("training"))
         self.order = order
-        # With a multiple of deleted_every as their number, the deleted documents fill whole shards.
+        # With a multiple of deleted_every as their number, the deleted documents fill the first shards.
         self._shards = Shards.of(texts, multiple_of=deleted_every)
         self._bits = self._shards.key_bits(_NGRAM_COLLISIONS)
-        self._counts = settle(self._count(deleted_every))
+        deleted_shards = self._shards.count // deleted_every
+        self._counts = settle(self._count(deleted_shards))
         self.vocabulary_size = nonzero_keys(self._counts, family=1)
-        self.weights = self._fit_weights(deleted_every)
+        self.weights = self._fit_weights(deleted_shards)
 
     def scores(self) -> DataFrame:
         """Per row: ``training``, ``n_tokens``, ``n_known``, the model's ``train_tokens``, and two log10 probabilities.
@@ -88,13 +89,13 @@ class InterpolatedModel:
         )
         return self._shards.resolve(self._counts, score, schema)
 
-    def _count(self, deleted_every: int) -> DataFrame:
-        """For every n-gram of every shard, its count in all training documents and in the deleted ones."""
+    def _count(self, deleted_shards: int) -> DataFrame:
+        """For every n-gram of every shard, its counts over the training documents."""
         order, bits = self.order, self._bits
 
         def ask(shard: pa.Table) -> Iterator[Lookup]:
             tokens = _Tokens(shard, order, bits)
-            deleted = shard["shard"][0].as_py() % deleted_every == 0
+            deleted = shard["shard"][0].as_py() < deleted_shards
             for keys, key_bits in tokens.ngrams():
                 distinct, numbers = np.unique(keys, return_inverse=True)
                 counts = np.bincount(numbers[tokens.training], minlength=len(distinct))
@@ -102,7 +103,7 @@ class InterpolatedModel:
 
         return self._shards.pool(ask, add_up)
 
-    def _fit_weights(self, deleted_every: int) -> np.ndarray:
+    def _fit_weights(self, deleted_shards: int) -> np.ndarray:
         order, bits, vocabulary_size = self.order, self._bits, self.vocabulary_size
         shares = [f"share_{length}" for length in range(order + 1)]
 
@@ -119,7 +120,7 @@ class InterpolatedModel:
             fitted = mixture_weights(np.column_stack([cells[name].to_numpy() for name in usable]))
             return pa.table({"bucket": [bucket], "weights": [fitted]})
 
-        is_deleted = F.col("shard") % deleted_every == 0
+        is_deleted = F.col("shard") < deleted_shards
         deleted = replace(self._shards, rows=self._shards.rows.where(is_deleted))
         schema = ", ".join(["bucket long", "cell long", *(f"{name} double" for name in shares)])
         cells = deleted.resolve(self._counts.where(is_deleted), held_out, schema)

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,9 +28,9 @@ SHARDS_PER_RANGE = 2
 
 _PARCEL = pa.schema(
     {
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "family": pa.int32(),
-        "key_range": pa.int64(),
+        "key_range": pa.int32(),
         "entries": pa.int32(),
         "nonzero_keys": pa.int64(),
         "columns": pa.list_(pa.binary()),
@@ -81,7 +81,7 @@ def _parcel(shard: int, family: int, key_range: int, columns: Columns) -> dict:
 def _requests(shard: int, lookups: Iterable[Lookup], range_count: int) -> pa.Table:
     parcels = []
     for family, (keys, bits, values) in enumerate(lookups):
-        key_ranges = ((keys >> (bits - 32)) * range_count) >> 32
+        key_ranges = family * range_count + ((keys >> (bits - 32)) * range_count >> 32)
         for start, end in pairwise([*np.flatnonzero(run_starts(key_ranges)), len(keys)]):
             steps = np.diff(keys[start:end], prepend=np.uint64(0))
             columns = [steps, *(column[start:end].astype(np.int64) for column in values)]
@@ -119,7 +119,7 @@ def nonzero_keys(replies: DataFrame, family: int) -> int:
 
 @dataclass(frozen=True)
 class Shards:
-    """Rows with ``doc_id`` and ``text``, each with the ``shard`` that ``xxhash64(doc_id)`` leaves modulo ``count``."""
+    """Rows with ``doc_id`` and ``text``. Each ``shard``, of ``count``, is an equal range of the ids' hashes."""
 
     rows: DataFrame
     count: int
@@ -154,19 +154,25 @@ class Shards:
         returns columns with an answer for every entry.
         """
         range_count = math.ceil(self.count / SHARDS_PER_RANGE)
-        requests = self.rows.groupBy("shard").applyInArrow(
+        requests = _in_turn(self.rows, "shard").applyInArrow(
             lambda key, shard: _requests(key[0].as_py(), ask(shard), range_count), from_arrow_schema(_PARCEL)
         )
-        by_range = requests.groupBy("family", "key_range")
+        by_range = _in_turn(requests, "key_range")
         return by_range.applyInArrow(lambda parcels: _replies(parcels, combine), from_arrow_schema(_PARCEL))
 
     def resolve(
         self, replies: DataFrame, use: Callable[[pa.Table, dict[int, Columns]], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Call ``use`` with each shard and the answers to each family in which it had keys, in those keys' order."""
-        together = self.rows.groupBy("shard").cogroup(replies.groupBy("shard"))
+        together = _in_turn(self.rows, "shard").cogroup(_in_turn(replies, "shard"))
         return together.applyInArrow(lambda shard, parcels: use(shard, _answers(parcels)), schema)
 
 
 def _with_shard(rows: DataFrame, count: int) -> DataFrame:
-    return rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+    return rows.withColumn("shard", F.expr(f"int(shiftright(shiftrightunsigned(xxhash64(doc_id), 32) * {count}, 32))"))
+
+
+def _in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Deal numbered groups to the partitions in turn. By hash, some would get several times their share."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, number).groupBy(number)

@@ -50,7 +50,8 @@ def chained():
     for _ in range(400):
         words = [chance.randrange(200)]
         for _ in range(chance.randrange(100)):
-            words.append((3 * words[-1] + chance.randrange(2)) % 200 if chance.random() < 0.7 else chance.randrange(900))
+            follows = chance.random() < 0.7
+            words.append((3 * words[-1] + chance.randrange(2)) % 200 if follows else chance.randrange(900))
         texts.append(" ".join(f"W{word}" for word in words))
     return texts
 
@@ -65,7 +66,8 @@ def test_scores_and_weights_match_a_plain_implementation(spark, small_shards, ch
         total = sum(counts.probability((*context, word), model.weights) for word in [*counts.vocabulary, "unknown"])
         assert total == pytest.approx(1)
 
-    deleted = {row.doc_id for row in docs.where("doc_id < 350 AND pmod(xxhash64(doc_id), 8) = 0").collect()}
+    first_eighth = docs.where("doc_id < 350 AND shiftrightunsigned(xxhash64(doc_id), 61) = 0")
+    deleted = {row.doc_id for row in first_eighth.collect()}
     retained = Counts(chained[row] for row in range(350) if row not in deleted)
     retained.vocabulary = counts.vocabulary
     held_out = [retained.estimates(trigram) for row in deleted for trigram in trigrams(chained[row])]

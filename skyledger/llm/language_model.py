@@ -28,7 +28,7 @@ MAX_ORDER = 5
 _START, _END = np.uint64(1), np.uint64(2)
 # Words are told apart by 64 bits. Of the longer n-grams, at most this share is counted together with another.
 _NGRAM_COLLISIONS = 1e-5
-_SHARE_OCTAVES = 16
+_SHARE_LEVELS = 32
 _MAX_EM_STEPS = 500
 _WEIGHT_DIGITS = 7
 
@@ -152,7 +152,7 @@ def mixture_weights(shares: np.ndarray) -> np.ndarray:
 
 
 def _held_out_counts(buckets: np.ndarray, estimates: Columns) -> list[np.ndarray]:
-    """Pool the tokens of a bucket whose components have the same shares to within an octave.
+    """Pool the tokens of a bucket whose components have nearly the same shares.
 
     Only the ratios of a token's estimates bear on the weights, so a table of bounded size can stand for all tokens.
     """
@@ -160,11 +160,11 @@ def _held_out_counts(buckets: np.ndarray, estimates: Columns) -> list[np.ndarray
     shares = [estimate / total for estimate in estimates]
     cells = buckets
     for share in shares:
-        octaves = -np.log2(np.maximum(share, 2.0 ** (1 - _SHARE_OCTAVES)))
-        cells = cells * _SHARE_OCTAVES + octaves.astype(np.int64)
+        # On the scale of the fourth root, both tiny shares and those that compete with others are told apart.
+        cells = cells * _SHARE_LEVELS + np.ceil(share**0.25 * (_SHARE_LEVELS - 1)).astype(np.int64)
     distinct, numbers = np.unique(cells, return_inverse=True)
     sums = [np.bincount(numbers, share).astype(float) for share in shares]
-    return [distinct // _SHARE_OCTAVES ** len(shares), distinct, *sums]
+    return [distinct // _SHARE_LEVELS ** len(shares), distinct, *sums]
 
 
 class _Tokens:

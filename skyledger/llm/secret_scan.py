@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import readable, settle, texts_of
+from skyledger.session import scratch_folder
 
 CONTEXT_CHARACTERS = 40
 NEIGHBOUR_WORDS = 3
@@ -191,7 +192,10 @@ def fit_secret_filter(findings: DataFrame, training: ForestTraining = ForestTrai
     dictionary = {*COMMON_WORDS, *_commonest(sample, around, training.dictionary_size)}
     features = _Features(_commonest(sample, _clues(), training.clue_count), sorted(dictionary))
     forest = RandomForestClassifier(numTrees=training.trees, maxDepth=training.max_depth, seed=training.seed)
-    return SecretFilter(features, forest.fit(settle(features.add(sample).select("features", "label"))))
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has observed metrics.
+    saved = scratch_folder(findings.sparkSession, "forest")
+    forest.fit(settle(features.add(sample).select("features", "label"))).save(saved)
+    return SecretFilter(features, RandomForestClassificationModel.load(saved))
 
 
 def _commonest(sample: DataFrame, words: Column, count: int) -> list[str]:

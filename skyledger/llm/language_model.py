@@ -99,9 +99,9 @@ class InterpolatedModel:
             for keys, key_bits in tokens.ngrams():
                 distinct, numbers = np.unique(keys, return_inverse=True)
                 counts = np.bincount(numbers[tokens.training], minlength=len(distinct))
-                yield Lookup(distinct, key_bits, [counts, counts * deleted])
+                yield Lookup(distinct, key_bits, [counts, np.full(len(counts), deleted)])
 
-        return self._shards.pool(ask, add_up)
+        return self._shards.pool(ask, _total_and_deleted)
 
     def _fit_weights(self, deleted_shards: int) -> np.ndarray:
         order, bits, vocabulary_size = self.order, self._bits, self.vocabulary_size
@@ -134,6 +134,13 @@ class InterpolatedModel:
         return weights / weights.sum(axis=1, keepdims=True)
 
 
+def _total_and_deleted(groups: np.ndarray, values: Columns) -> Columns:
+    """Answer with an n-gram's whole count and, only to the shards of deleted documents, with its count in those."""
+    counts, is_deleted = values
+    total, deleted = add_up(groups, [counts, counts * is_deleted])
+    return [total, deleted * is_deleted]
+
+
 def mixture_weights(shares: np.ndarray) -> np.ndarray:
     """The mixture weights that maximise the likelihood of held-out tokens, by expectation-maximisation.
 

@@ -56,6 +56,10 @@ class Distribution:
         )
         return cls(materialize(counts), tuple(keys))
 
+    def pooled(self, keys: Sequence[str]) -> Distribution:
+        """The counts merged into the larger groups that some of the keys leave."""
+        return Distribution(materialize(self.counts.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))), keys)
+
     def summary(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
         """``n``, ``mean``, sample ``sd``, ``minimum``, the named exact quantiles and ``maximum``."""
         weight = F.col("weight")

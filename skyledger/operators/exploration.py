@@ -22,11 +22,13 @@ from skyledger.schemas import MEASURES
 CHARTED_MEASURES = ("temp_c", "pressure_hpa", "humidity_pct", "wind_speed_ms", "clouds_pct", "visibility_m")
 # Wind direction wraps around, so a linear correlation would mean nothing for it.
 CORRELATED_MEASURES = tuple(measure for measure in MEASURES if measure != "wind_deg")
+BINS, POINTS = 50, 1000
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 COMPASS_POINTS = tuple("N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW".split())
 
 
-def _by_measure(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Distribution:
+def value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = CHARTED_MEASURES) -> Distribution:
+    """The distribution of each ``measure`` in each group."""
     values = rows.selectExpr(*keys, *(f"double({measure}) AS {measure}" for measure in measures))
     return Distribution.of(values.unpivot(list(keys), list(measures), "measure", "value"), [*keys, "measure"])
 
@@ -46,7 +48,7 @@ def _month(zone: str) -> Column:
 def describe_measures(observations: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Exact descriptive statistics per station and measure, with ``n`` 0 where there are no values."""
     expected = observations.select("station_id").distinct().withColumn("measure", F.explode(F.lit(list(measures))))
-    described = _by_measure(observations, ["station_id"], measures).summary()
+    described = value_counts(observations, ["station_id"], measures).summary()
     return expected.join(described, ["station_id", "measure"], "left").fillna({"n": 0})
 
 
@@ -69,14 +71,14 @@ def approx_monthly_quantiles(
     )
 
 
-def measure_histograms(filled: DataFrame, measures: Sequence[str] = CHARTED_MEASURES, bins: int = 50) -> DataFrame:
+def measure_histograms(filled: DataFrame, measures: Sequence[str] = CHARTED_MEASURES, bins: int = BINS) -> DataFrame:
     """A histogram per station and measure."""
-    return _by_measure(filled, ["station_id"], measures).histogram(bins)
+    return value_counts(filled, ["station_id"], measures).histogram(bins)
 
 
-def measure_densities(filled: DataFrame, measures: Sequence[str] = CHARTED_MEASURES, points: int = 1000) -> DataFrame:
+def measure_densities(filled: DataFrame, measures: Sequence[str] = CHARTED_MEASURES, points: int = POINTS) -> DataFrame:
     """A smooth density curve per measure, over all stations."""
-    return _by_measure(filled, [], measures).density(points)
+    return value_counts(filled, [], measures).density(points)
 
 
 def monthly_temperature_boxes(filled: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -26,13 +26,14 @@ def explore_history(observations: DataFrame, report: ReportFolder, zone: str = D
     stored = _analysed_columns(observations)
     series = Series.sliced(stored)
     with staged(fill_gaps(stored, series=series), "filled") as filled:
+        counts = exploration.value_counts(filled, ["station_id"])
         report.publish(
             {
                 "correlations": lambda: correlation.correlation_matrix(filled, exploration.CORRELATED_MEASURES),
                 "temperature_autocorrelation": lambda: correlation.autocorrelation(filled, "temp_c", series),
                 "statistics": lambda: exploration.describe_measures(stored),
-                "densities": lambda: exploration.measure_densities(filled),
-                "histograms": lambda: exploration.measure_histograms(filled),
+                "densities": lambda: counts.pooled(["measure"]).density(exploration.POINTS),
+                "histograms": lambda: counts.histogram(exploration.BINS),
                 "monthly_temperature_boxes": lambda: exploration.monthly_temperature_boxes(filled, zone),
                 "nulls_before_filling": lambda: quality.null_profile(stored),
                 "nulls_after_filling": lambda: quality.null_profile(filled),

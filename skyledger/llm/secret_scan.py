@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import readable, settle, texts_of
+from skyledger.llm.frames import bounded_sample, readable, settle, texts_of
 from skyledger.session import scratch_folder
 
 CONTEXT_CHARACTERS = 40
@@ -34,17 +34,15 @@ COMMON_WORDS = tuple(
     "server service session set string system table test text todo token type update user value view write your".split()
 )
 
-_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+_TOKEN_CHARACTER = r"[\w+/-]"
 _ASSIGNED = r"""[=:][ \t]{0,3}["']?"""
-# The cheap look-behinds come first, so that the names are only tried after an assignment.
-CANDIDATE_PATTERN = "|".join(
-    [
-        rf"""(?<=[=:"' \t])(?<={_ASSIGNED})(?<=(?i:{"|".join(SECRET_NAMES)})["']?[ \t]{{0,3}}{_ASSIGNED})"""
-        r"""[^\s"'`,;]{5,}[^\s"'`,;.]""",
-        r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s:/@]{4,128}+(?=@)",
-        rf"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{20,}}+(?:\.{_TOKEN_CHARACTER}{{20,}}+){{0,2}}(?:={{1,2}}(?!\w))?",
-    ]
+_CANDIDATE_FORMS = (
+    rf"""(?<={_ASSIGNED})(?<=(?i:{"|".join(SECRET_NAMES)})["']?[ \t]{{0,3}}{_ASSIGNED})[^\s"'`,;]{{5,}}[^\s"'`,;.]""",
+    r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s:/@]{4,128}+(?=@)",
+    rf"{_TOKEN_CHARACTER}{{20,}}+(?:\.{_TOKEN_CHARACTER}{{20,}}+){{0,2}}(?:={{1,2}}(?!\w))?",
 )
+# Cheap tests come first, so that the forms are tried only at the start of a longer word.
+CANDIDATE_PATTERN = rf"(?<!{_TOKEN_CHARACTER})(?=\S{{6}})(?:{'|'.join(_CANDIDATE_FORMS)})"
 
 # Patterns whose matches per character are features: classes of characters, then transitions between neighbours.
 _CHARACTER_RATES = (
@@ -180,8 +178,7 @@ def fit_secret_filter(findings: DataFrame, training: ForestTraining = ForestTrai
     """
     columns = [readable(name) for name in ("value", "before", "after", "path")]
     labelled = findings.select(*columns, F.col("is_secret").cast("boolean").cast("double").alias("label")).dropna()
-    drawn = labelled.distinct().withColumn("draw", F.xxhash64("*"))
-    sample = settle(drawn.orderBy("draw").limit(training.max_findings))
+    sample = settle(bounded_sample(labelled.distinct(), training.max_findings, *labelled.columns))
     size, verdicts = sample.agg(F.count("*"), F.count_distinct("label")).first()
     if verdicts < 2:
         return SecretFilter(_Features((), COMMON_WORDS), None)

@@ -20,7 +20,7 @@ from skyledger.llm.components import connected_components
 from skyledger.llm.frames import settle, texts_of, without_documents
 from skyledger.llm.prefixes import PrefixScheme
 from skyledger.llm.shards import Columns, Lookup, Shards, add_up
-from skyledger.llm.words import Words
+from skyledger.llm.words import piecewise
 from skyledger.operators.keyed import look_up
 
 BLOCK_SHINGLES = 1 << 19
@@ -120,7 +120,7 @@ class _ShardSets:
         self.ids = np.array([doc_id for doc_id, _ in copies], np.int64)
         self.copies = np.array(list(copies.values()), np.int64)
         texts = shard["text"].take(np.array([rows[key] for key in copies], np.int64))
-        self.sets = Words(texts).shingle_sets(shingle_words)
+        self.sets = piecewise(texts, lambda words: words.shingle_sets(shingle_words))
         self.keys = self.sets.values >> (64 - bits)
 
 

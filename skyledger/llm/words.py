@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -104,3 +104,9 @@ class Words:
             grams[words.bounds[short]] = gram_hashes(words.take(short).values, size)[::size]
             usable[words.bounds[short]] = True
         return Ragged(grams, words.bounds).keep(usable).distinct()
+
+
+def piecewise(texts: pa.ChunkedArray, hashes_of: Callable[[Words], Ragged]) -> Ragged:
+    """``hashes_of(Words(texts))``, with the work arrays of only one piece in memory at a time."""
+    parts = [hashes_of(Words(piece["text"])) for piece in pieces(pa.table({"text": texts}).to_batches())]
+    return Ragged.from_rows([part[row] for part in parts for row in range(len(part))], np.uint64)

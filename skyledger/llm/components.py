@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import settle
 from skyledger.operators.keyed import look_up
+from skyledger.sources.files import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,10 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The smallest node itself gets no row. Only minima are aggregated, so a node may have any number of neighbours,
     and the number of steps grows with the logarithm of a component's size.
     """
-    edges = settle(edges.select("node", "root").distinct())
-    while not _only_stars(edges):
-        edges = settle(_small_star(_large_star(edges)))
-    return edges
+    # A checkpoint keeps its plan's estimated size, whose digits would multiply with every step until planning stalls.
+    with ExitStack() as tables:
+        edges = tables.enter_context(staged(edges.select("node", "root").distinct(), "edges"))
+        while not _only_stars(edges):
+            edges = tables.enter_context(staged(_small_star(_large_star(edges)), "edges"))
+        return settle(edges)
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

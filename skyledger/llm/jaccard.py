@@ -3,35 +3,32 @@
 1. Equal texts collapse into their smallest ``doc_id``, the representative.
 2. Every shingle's document frequency is counted, and each representative gets its prefix signatures. Those with too
    many shingles of their own get none and are finished, which in most corpora is nearly all.
-3. The others are put into blocks of bounded size, beside the documents that they share signatures with. Two blocks
-   form a tile if they have a signature in common, so a frequent signature pairs blocks and never documents.
-4. One task per tile takes the pairs that share a signature and verifies them on their whole shingle sets.
+3. Representatives of equal size that differ only in shingles of their own, as filled-in templates do, are twins. They
+   overlap alike with every other set, so one stands in for all.
+4. The pairs that share a signature are verified in tiles of bounded size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import Ragged, ranges
+from skyledger.llm.arrays import Ragged
 from skyledger.llm.components import connected_components
-from skyledger.llm.frames import settle, texts_of, without_documents
+from skyledger.llm.frames import join_side, settle, texts_of, without_documents
 from skyledger.llm.prefixes import PrefixScheme
 from skyledger.llm.shards import Columns, Lookup, Shards, add_up
+from skyledger.llm.tiles import BLOCK_SHINGLES, Tiling
 from skyledger.llm.words import piecewise
 from skyledger.operators.keyed import look_up
 
-BLOCK_SHINGLES = 1 << 19
-
-# A document fills a block as if it had at least so many shingles, which bounds the documents in one too.
-_LEAST_LOAD = 512
 # Frequencies only order the shingles, so a shingle that is counted together with another loses no link.
 _FREQUENCY_COLLISIONS = 1e-3
-# Tokens that fewer pairs of a tile share are counted pair by pair, the others by matrix products.
-_DENSE_PAIRS = 32
-_DENSE_COLUMNS = 2048
 
 
 class JaccardJoin:
@@ -50,11 +47,11 @@ class JaccardJoin:
         block_shingles: int = BLOCK_SHINGLES,
     ):
         texts = texts_of(docs).where("doc_id IS NOT NULL").withColumn("digest", F.unhex(F.sha2("text", 256)))
-        self._percent = scheme.percent
+        self._tiling = Tiling(scheme.percent, block_shingles)
         self._members = settle(_equal_texts(texts))
         chosen = self._members.where("doc_id = representative").select("doc_id", "digest", "copies")
         self._sets = settle(_signed_sets(Shards.of(texts).including(chosen), shingle_words, scheme))
-        self._tiles = _tiles(self._sets.where("size(signatures) > 0"), block_shingles)
+        self._candidates = self._sets.where("size(signatures) > 0")
 
     def members(self) -> DataFrame:
         """Each ``doc_id`` with its ``representative``, the smallest id that has the same text."""
@@ -62,31 +59,34 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between representatives once: ``doc_id``, a larger ``other_id`` and their ``similarity``."""
-        percent = self._percent
-        return self._tiles.groupBy("low", "high").applyInArrow(
-            lambda rows: _Tile(rows, percent).pairs(), "doc_id long, other_id long, similarity double"
-        )
+        return self._tiling.pairs(self._candidates)
 
     def classes(self) -> DataFrame:
         """Per document: ``n_shingles``, the smallest reachable id as ``component_id``, and ``n_links``.
 
-        Links are counted inside the tiles, copies included, and only a spanning forest of them is shuffled.
+        Links are counted inside the tiles, copies and twins included, and only a spanning forest of them is shuffled.
         """
-        percent = self._percent
-        linked = settle(
-            self._tiles.groupBy("low", "high").applyInArrow(
-                lambda rows: _Tile(rows, percent).forest(), "node long, root long, links long"
-            )
+        return self._classes(self._tiling.counted_forest)
+
+    def components(self) -> DataFrame:
+        """``classes`` without ``n_links``, which spares a large family of near copies the comparison of all pairs."""
+        return self._classes(self._tiling.spanning_forest).drop("n_links")
+
+    def _classes(self, forest_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        twins = _with_twins(self._candidates, self._tiling.percent)
+        forest = forest_of(twins.where("doc_id = node").withColumn("copies", F.col("twin_copies")))
+        nodes = (
+            forest.drop("root")
+            .unionByName(connected_components(forest.where("root < node")), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.sum("links").alias("links"), F.min("root").alias("root"))
         )
-        roots = connected_components(linked.where("root < node"))
-        facts = (
-            self._sets.selectExpr("doc_id AS node", "n_shingles")
-            .unionByName(linked.drop("root"), allowMissingColumns=True)
-            .unionByName(roots, allowMissingColumns=True)
-            .groupBy(F.col("node").alias("representative"))
-            .agg(F.max("n_shingles").alias("n_shingles"), F.sum("links").alias("links"), F.min("root").alias("root"))
+        linked = look_up(twins.select("doc_id", "node", "twin_links"), nodes, ["node"]).selectExpr(
+            "doc_id", "coalesce(root, node) AS root", "coalesce(links, 0) + twin_links AS links"
         )
-        return look_up(self._members, facts, ["representative"]).selectExpr(
+        facts = self._sets.select("doc_id", "n_shingles").join(linked.where("links > 0"), "doc_id", "left")
+        by_representative = facts.withColumnRenamed("doc_id", "representative")
+        return look_up(self._members, by_representative, ["representative"]).selectExpr(
             "doc_id",
             "n_shingles",
             "IF(n_shingles = 0, doc_id, coalesce(root, representative)) AS component_id",
@@ -96,8 +96,8 @@ class JaccardJoin:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, scheme: PrefixScheme = PrefixScheme()) -> DataFrame:
     """Keep the rows of the smallest ``doc_id`` in each component of the join, and rows that have no id."""
-    classes = JaccardJoin(docs, shingle_words, scheme).classes()
-    return without_documents(docs, classes.where("doc_id != component_id"))
+    components = JaccardJoin(docs, shingle_words, scheme).components()
+    return without_documents(docs, components.where("doc_id != component_id"))
 
 
 def _equal_texts(texts: DataFrame) -> DataFrame:
@@ -106,6 +106,19 @@ def _equal_texts(texts: DataFrame) -> DataFrame:
     return look_up(digests, groups, ["digest"])
 
 
+def _with_twins(sets: DataFrame, percent: int) -> DataFrame:
+    """Add the smallest id among each set's twins as ``node``, the copies of them all, and its links to the others."""
+    groups = sets.groupBy("profile", "n_shingles").agg(
+        F.min("doc_id").alias("node"), F.sum("copies").alias("twin_copies"), F.count("*").alias("twins")
+    )
+    twins_link = f"100L * size(shingles) >= {percent} * (2 * n_shingles - size(shingles))"
+    return (
+        sets.join(join_side(groups.where("twins > 1").drop("twins")), ["profile", "n_shingles"], "left")
+        .withColumns({"node": F.coalesce("node", "doc_id"), "twin_copies": F.coalesce("twin_copies", "copies")})
+        .withColumn("twin_links", F.expr(f"IF({twins_link}, twin_copies - copies, 0)"))
+    )
+
+
 class _ShardSets:
     """The shingle sets of a shard's representatives, which the rows that have ``copies`` name."""
 
@@ -125,7 +138,10 @@ class _ShardSets:
 
 
 def _signed_sets(shards: Shards, shingle_words: int, scheme: PrefixScheme) -> DataFrame:
-    """Every representative with its set's size, and with signatures and shingles if it can have a link."""
+    """Every representative with its set's size.
+
+    One that can have a link also gets signatures, the ``shingles`` that others have too, and their digest ``profile``.
+    """
     bits = shards.key_bits(_FREQUENCY_COLLISIONS)
 
     def ask(shard: pa.Table) -> list[Lookup]:
@@ -141,113 +157,20 @@ def _signed_sets(shards: Shards, shingle_words: int, scheme: PrefixScheme) -> Da
             scheme.signatures(sets[row], frequencies[row]) if possible else sets.values[:0]
             for row, possible in enumerate(may_link)
         ]
+        shared = sets.keep(np.repeat(may_link, sets.sizes) & (frequencies.values > 1))
+        profiles = [
+            blake2b(shared[row], digest_size=16).digest() if possible else None for row, possible in enumerate(may_link)
+        ]
         return pa.table(
             {
                 "doc_id": own.ids,
                 "copies": own.copies,
                 "n_shingles": sets.sizes,
                 "signatures": Ragged.from_rows(signatures, np.uint64).to_arrow(),
-                "shingles": sets.keep(np.repeat(may_link, sets.sizes)).to_arrow(),
+                "shingles": shared.to_arrow(),
+                "profile": pa.array(profiles, pa.binary()),
             }
         )
 
-    schema = "doc_id long, copies long, n_shingles long, signatures array<long>, shingles array<long>"
+    schema = "doc_id long, copies long, n_shingles long, signatures array<long>, shingles array<long>, profile binary"
     return shards.resolve(shards.pool(ask, add_up), sign, schema)
-
-
-def _blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Each document's ``block``: the smallest id that it shares a signature with, salted if that leads many."""
-    postings = sets.select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
-    first = postings.groupBy("signature").agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
-    led = (
-        look_up(postings, first.where("holders > 1"), ["signature"], "inner")
-        .groupBy("doc_id")
-        .agg(F.min("leader").alias("leader"), F.greatest(F.max("n_shingles"), F.lit(_LEAST_LOAD)).alias("load"))
-    )
-    led = settle(led)
-    parts = led.groupBy("leader").agg(F.ceil(F.sum("load") / block_shingles).alias("parts"))
-    return look_up(led, parts, ["leader"]).selectExpr("doc_id", "xxhash64(leader, pmod(xxhash64(doc_id), parts)) block")
-
-
-def _tiles(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """A row for each document and each pair of blocks (``low``, ``high``) that it must be compared in."""
-    placed = settle(sets.join(_blocks(sets, block_shingles), "doc_id"))
-    index = placed.select(F.explode("signatures").alias("signature"), "block").distinct()
-    neighbours = index.join(index.withColumnRenamed("block", "other"), "signature").select("block", "other").distinct()
-    return placed.join(neighbours, "block").selectExpr(
-        "least(block, other) AS low",
-        "greatest(block, other) AS high",
-        "block",
-        "doc_id",
-        "copies",
-        "signatures",
-        "shingles",
-    )
-
-
-def overlap_sizes(left: Ragged, right: Ragged) -> np.ndarray:
-    """The size of the intersection of each set on the left with each set on the right."""
-    tokens, numbers = np.unique(np.concatenate([left.values, right.values]), return_inverse=True)
-    left_tokens, right_tokens = np.split(numbers, [len(left.values)])
-    left_rows, right_rows = left.owners(), right.owners()
-    holders = np.bincount(right_tokens, minlength=len(tokens))
-    dense = np.bincount(left_tokens, minlength=len(tokens)) * holders >= _DENSE_PAIRS
-
-    partners = np.where(dense, 0, holders)[left_tokens]
-    postings = right_rows[np.argsort(right_tokens)]
-    paired = postings[ranges((np.cumsum(holders) - holders)[left_tokens], partners)]
-    cells = np.bincount(np.repeat(left_rows, partners) * len(right) + paired, minlength=len(left) * len(right))
-    sizes = cells.reshape(len(left), len(right))
-
-    columns, column_count = np.where(dense, np.cumsum(dense) - 1, -1), int(dense.sum())
-    for first in range(0, column_count, _DENSE_COLUMNS):
-        width = min(_DENSE_COLUMNS, column_count - first)
-        left_matrix = _incidence(left_rows, columns[left_tokens] - first, len(left), width)
-        right_matrix = _incidence(right_rows, columns[right_tokens] - first, len(right), width)
-        sizes += (left_matrix @ right_matrix.T).astype(np.int64)
-    return sizes
-
-
-def _incidence(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> np.ndarray:
-    matrix = np.zeros((height, width), np.float32)
-    inside = (columns >= 0) & (columns < width)
-    matrix[rows[inside], columns[inside]] = 1
-    return matrix
-
-
-class _Tile:
-    """The verified links between two blocks, or within one, as row numbers ``first`` and ``second``."""
-
-    def __init__(self, rows: pa.Table, percent: int):
-        rows = rows.sort_by("doc_id")
-        self.ids, self.copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
-        blocks, low, high = rows["block"].to_numpy(), rows["low"][0].as_py(), rows["high"][0].as_py()
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        signatures, sets = Ragged.from_arrow(rows["signatures"]), Ragged.from_arrow(rows["shingles"])
-
-        candidates = overlap_sizes(signatures.take(left), signatures.take(right)) > 0
-        if low == high:
-            candidates = np.triu(candidates, 1)
-        on_left, on_right = candidates.any(axis=1), candidates.any(axis=0)
-        left, right = left[on_left], right[on_right]
-        cells = np.nonzero(candidates[np.ix_(on_left, on_right)])
-
-        first, second = left[cells[0]], right[cells[1]]
-        shared = overlap_sizes(sets.take(left), sets.take(right))[cells]
-        union = sets.sizes[first] + sets.sizes[second] - shared
-        linked = 100 * shared >= percent * union
-        self.first, self.second, self.similarity = first[linked], second[linked], shared[linked] / union[linked]
-
-    def pairs(self) -> pa.Table:
-        smaller, larger = np.minimum(self.first, self.second), np.maximum(self.first, self.second)
-        return pa.table({"doc_id": self.ids[smaller], "other_id": self.ids[larger], "similarity": self.similarity})
-
-    def forest(self) -> pa.Table:
-        """Each linked document with the smallest that it reaches in this tile, and its links here."""
-        ends, others = np.concatenate([self.first, self.second]), np.concatenate([self.second, self.first])
-        links = np.bincount(ends, self.copies[others], len(self.ids)).astype(np.int64)
-        roots = np.arange(len(self.ids))
-        while (roots[self.first] != roots[self.second]).any():
-            np.minimum.at(roots, ends, roots[others])
-            roots = roots[roots]
-        return pa.table({"node": self.ids, "root": self.ids[roots], "links": links}).filter(links > 0)

@@ -9,8 +9,9 @@ import pytest
 from skyledger.llm import queries, queries_sql
 from skyledger.llm.arrays import Ragged, scramble
 from skyledger.llm.components import connected_components
-from skyledger.llm.jaccard import JaccardJoin, drop_near_duplicates, overlap_sizes
+from skyledger.llm.jaccard import JaccardJoin, drop_near_duplicates
 from skyledger.llm.prefixes import PrefixScheme
+from skyledger.llm.tiles import Tiling, overlap_sizes
 from tests.comparing import assert_same, records
 from tests.llm.corpus import documents, edited, plain_words, prose, run_sql, shingles
 
@@ -55,6 +56,30 @@ def test_the_join_finds_every_link_across_many_shards_and_blocks(spark, small_sh
     assert records(join.pairs(), "doc_id", "other_id") == [link for link in links if representatives.issuperset(link)]
 
 
+def test_components_are_exact_where_known_families_are_not_compared_again(spark, families):
+    join = JaccardJoin(documents(spark, families), block_shingles=4_000)
+    assert records(join.components()) == [row[:3] for row in brute_force(families)[1]]
+
+
+def test_twins_link_with_each_other_only_through_a_third_text_or_not_at_all(spark):
+    chance = random.Random(3)
+    close, bridged, apart = (prose(chance, 104) for _ in range(3))
+    texts = [base + prose(chance, own) for base, own in [(close, 12), (bridged, 13), (apart, 13)] for _ in range(5)]
+    texts = [" ".join(words) for words in [*texts, bridged, close + prose(chance, 13), *texts[1::5]]]
+    join, (links, classes) = JaccardJoin(documents(spark, texts)), brute_force(texts)
+    assert [row[2] for row in classes[:15]] == [0] * 5 + [5] * 5 + [10, 11, 12, 13, 14]
+    assert records(join.classes()) == classes
+    assert records(join.pairs(), "doc_id", "other_id") == [link for link in links if max(link) < 17]
+
+
+def test_a_large_family_is_connected_with_two_tiles_per_member(spark):
+    shared = "array(7L) AS signatures", "sequence(1L, 19L) AS shingles"
+    sets = spark.range(2_000).selectExpr("id AS doc_id", "1L AS copies", "20L AS n_shingles", *shared)
+    forest = Tiling(80, block_shingles=25_000).spanning_forest(sets)
+    assert forest.count() == 2 * 2_000
+    assert records(connected_components(forest.where("root < node"))) == [(node, 0) for node in range(1, 2_000)]
+
+
 @pytest.mark.parametrize("percent", [30, 80, 100])
 def test_sets_at_the_threshold_share_a_signature_even_if_they_differ_in_their_rarest_tokens(percent):
     scheme, chance = PrefixScheme(percent, (3, 6)), np.random.default_rng(percent)
@@ -85,10 +110,10 @@ def test_overlaps_agree_for_rare_and_frequent_tokens():
 
 
 def test_components_of_a_long_shuffled_path(spark):
-    nodes = random.Random(0).sample(range(-50, 150), 200)
-    edges = [sorted(pair, reverse=True) for pair in zip(nodes, nodes[1:])] + [(501, 500)]
+    nodes = random.Random(0).sample(range(-50, 4950), 5000)
+    edges = [sorted(pair, reverse=True) for pair in zip(nodes, nodes[1:])] + [(5001, 5000)]
     stars = connected_components(spark.createDataFrame(edges, "node long, root long"))
-    assert records(stars) == [*((node, -50) for node in range(-49, 150)), (501, 500)]
+    assert records(stars) == [*((node, -50) for node in range(-49, 4950)), (5001, 5000)]
 
 
 def test_odd_rows(spark):

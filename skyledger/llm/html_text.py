@@ -2,7 +2,7 @@
 
 Blocks start new lines and paragraphs are set off by blank ones. List items get bullets or numbers and nest by
 indentation, preformatted text keeps its spacing, and table cells are padded into columns. Nothing visible is judged to
-be boilerplate. Visibility follows tags, attributes and inline styles; style sheets and scripts are not evaluated.
+be boilerplate. Visibility follows tags, attributes and the page's own styles; nothing is fetched and no script is run.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import readable
+from skyledger.llm.html_style import Styles
 from skyledger.llm.html_tree import BLOCKS, CELLS, HEADINGS, Element, parse
 
 # Element names by how browsers show them.
@@ -37,7 +38,6 @@ _MAX_TABLE_DEPTH = 8
 _COLUMN_GAP = 2
 
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([\w.-]+)")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -55,8 +55,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(page: str) -> str:
     """The visible text of one page. The tree is walked without recursion, so it may be of any depth."""
-    lines = _Lines()
-    walk = [(iter([parse(page)]), _Box(lines))]
+    root, lines = parse(page), _Lines()
+    styles, walk = Styles(root), [(iter([root]), _Box(lines))]
     while walk:
         children, box = walk[-1]
         child = next(children, None)
@@ -65,7 +65,7 @@ def render(page: str) -> str:
             box.close()
         elif isinstance(child, str):
             box.write(child)
-        elif inner := box.open(child):
+        elif inner := box.open(child, styles.of(child)):
             walk.append((iter(_shown_children(child)), inner))
     return "\n".join(lines.finished())
 
@@ -175,10 +175,9 @@ class _Box:
                 if line:
                     self.lines.put(line, self.indent)
 
-    def open(self, element: Element) -> _Box | None:
+    def open(self, element: Element, style: dict[str, str]) -> _Box | None:
         """The box for an element's content, or None if it is not displayed."""
         tag, attributes = element.tag, element.attributes
-        style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
         closed_dialog = tag == "dialog" and "open" not in attributes
         if tag in _UNRENDERED or "hidden" in attributes or closed_dialog or style.get("display") == "none":
             return None

@@ -98,3 +98,36 @@ def test_the_query_keeps_all_text_of_the_body_in_order(spark, sample):
     for page_id, page in pages.items():
         stripped = html.unescape(re.sub("<[^>]*>", "", page.partition("<body>")[2]))
         assert re.sub(r"[\s*]", "", texts[page_id]) == re.sub(r"[\s*]", "", stripped)
+
+
+@pytest.mark.parametrize(
+    ("sheet", "text"),
+    [
+        ("/* .tab { display: none } */ #last { DISPLAY: none }", "a b"),
+        ("@import 'x.css'; .tab { display: none } .tab.open { display: inline }", "b c"),
+        ("#last { display: inline } SPAN, .tab { display: none }", "c"),
+        (".tab { display: none } .open { display: inline } .Tab { display: inline }", "b c"),
+        ("span { visibility: hidden }", "c"),
+        ("#last { visibility: hidden !important }", "a b"),
+        ("@media print { .tab { display: none } } @media screen { .open { display: none } }", "a c"),
+        ("@media (max-width: 30em) { .tab { display: none } } nav #last { display: none }", "a b c"),
+        (".tab { display: none } body > .open { display: block } .tab:hover { display: block }", "b c"),
+        ("} .open { display: block", "a\nb\nc"),
+    ],
+)
+def test_style_sheets_cascade_and_hide_only_what_is_certain(sheet, text):
+    body = "<span class=tab>a</span> <span class='open tab'>b</span> <span id=last style='visibility:visible'>c</span>"
+    assert render(f"<style>{sheet}</style>{body}") == render(f"{body}<style>{sheet}</style>") == text
+    assert render(f"<style media=print>{sheet}</style><template><style>{sheet}</style></template>{body}") == "a b c"
+
+
+@given(st.lists(st.sampled_from([*"{};,.#> ", "a", "/*", "*/", "@media", "display:none", "!important"]), max_size=30))
+@settings(deadline=None, max_examples=300)
+def test_a_broken_style_sheet_hides_nothing_that_it_does_not_name(parts):
+    assert render(f"<style>{''.join(parts)}</style><p class=b>c") == "c"
+
+
+def test_many_rules_and_elements_with_one_common_class():
+    rules = "".join(f".row.n{number} {{ display: none }}" for number in range(1, 20_000))
+    rows = "".join(f"<p class='row n{number}'>{number}" for number in range(20_000))
+    assert render(f"<style>{rules}</style>{rows}") == "0"

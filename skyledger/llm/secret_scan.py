@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import bounded_sample, readable, settle, texts_of
@@ -43,6 +43,8 @@ _CANDIDATE_FORMS = (
 )
 # Cheap tests come first, so that the forms are tried only at the start of a longer word.
 CANDIDATE_PATTERN = rf"(?<!{_TOKEN_CHARACTER})(?=\S{{6}})(?:{'|'.join(_CANDIDATE_FORMS)})"
+# No form is shorter than four characters, so this many candidates fill a context.
+_CONTEXT_CANDIDATES = -(-CONTEXT_CHARACTERS // 4)
 
 # Patterns whose matches per character are features: classes of characters, then transitions between neighbours.
 _CHARACTER_RATES = (
@@ -95,13 +97,26 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     pieces = f"""posexplode(transform(values, (value, place) -> struct(
         value,
         length(gaps[place]) + length(value) AS advance,
-        substring_index(right(gaps[place], {CONTEXT_CHARACTERS}), '\\n', -1) AS before,
-        substring_index(left(gaps[place + 1], {CONTEXT_CHARACTERS}), '\\n', 1) AS after
+        right(gaps[place], {CONTEXT_CHARACTERS}) AS gap_before,
+        left(gaps[place + 1], {CONTEXT_CHARACTERS}) AS gap_after
     ))) AS (place, piece)"""
     listed = matched.selectExpr("doc_id", "path", "variant", pieces).select("*", "piece.*").drop("piece").distinct()
-    end = F.sum("advance").over(Window.partitionBy("doc_id", "path", "variant").orderBy("place"))
+    in_text = Window.partitionBy("doc_id", "path", "variant").orderBy("place")
+    end = F.sum("advance").over(in_text)
     return listed.select(
-        "doc_id", "path", (end - F.length("value")).alias("start"), end.alias("end"), "value", "before", "after"
+        "doc_id", "path", (end - F.length("value")).alias("start"), end.alias("end"), "value", *_context(in_text)
+    )
+
+
+def _context(in_text: WindowSpec) -> tuple[Column, Column]:
+    """``before`` and ``after``, read on through neighbouring candidates, since a long telling name is one itself."""
+    width = F.lit(CONTEXT_CHARACTERS)
+    tail, head = F.right(F.concat("gap_before", "value"), width), F.left(F.concat("value", "gap_after"), width)
+    earlier = F.collect_list(tail).over(in_text.rowsBetween(-_CONTEXT_CANDIDATES, -1))
+    later = F.collect_list(head).over(in_text.rowsBetween(1, _CONTEXT_CANDIDATES))
+    return (
+        F.substring_index(F.right(F.concat_ws("", earlier, "gap_before"), width), "\n", -1).alias("before"),
+        F.substring_index(F.left(F.concat_ws("", "gap_after", later), width), "\n", 1).alias("after"),
     )
 
 

@@ -3,6 +3,10 @@
 Documents are dealt by id into shards of a few megabytes. A shard reduces its n-grams to sorted distinct keys and
 sends each range of keys, compressed, to the task that pools that range. The answers come back in the order of the
 keys, so they need not repeat them. A key that a third of the corpus shares costs one entry per shard, like any other.
+
+Shards and ranges both grow with the corpus, so a parcel for every pair of them would in the end hold single keys. Where
+there are more ranges than ``FAN_OUT``, parcels go through relays instead. A relay merges what a group of senders has in
+one wide range, sends it on in narrower ones, and hands the answers back. The answers are the same either way.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -25,19 +30,24 @@ from skyledger.llm.arrays import run_starts
 SHARD_BYTES_SETTING = "spark.skyledger.shardBytes"
 SHARD_BYTES = 6 << 20
 SHARDS_PER_RANGE = 2
+# The most parcels that a sender cuts a family of keys into, which leaves a full shard some hundred keys for each.
+FAN_OUT = 4096
 
 _PARCEL = pa.schema(
     {
         "shard": pa.int32(),
         "family": pa.int32(),
         "key_range": pa.int32(),
+        "key_bits": pa.int32(),
         "entries": pa.int32(),
         "nonzero_keys": pa.int64(),
         "columns": pa.list_(pa.binary()),
     }
 )
+_PARCEL_ROWS = from_arrow_schema(_PARCEL)
 
 Columns = Sequence[np.ndarray]
+Combine = Callable[[np.ndarray, Columns], Columns]
 
 
 class Lookup(NamedTuple):
@@ -78,31 +88,77 @@ def _parcel(shard: int, family: int, key_range: int, columns: Columns) -> dict:
     return {**address, "entries": len(columns[0]), "columns": [_pack(column) for column in columns]}
 
 
-def _requests(shard: int, lookups: Iterable[Lookup], range_count: int) -> pa.Table:
+def _requests(shard: int, families: Iterable[tuple[int, Lookup]], range_count: int) -> pa.Table:
     parcels = []
-    for family, (keys, bits, values) in enumerate(lookups):
+    for family, (keys, bits, values) in families:
         key_ranges = family * range_count + ((keys >> (bits - 32)) * range_count >> 32)
         for start, end in pairwise([*np.flatnonzero(run_starts(key_ranges)), len(keys)]):
             steps = np.diff(keys[start:end], prepend=np.uint64(0))
             columns = [steps, *(column[start:end].astype(np.int64) for column in values)]
-            parcels.append(_parcel(shard, family, int(key_ranges[start]), columns))
+            parcels.append({**_parcel(shard, family, int(key_ranges[start]), columns), "key_bits": bits})
     return pa.Table.from_pylist(parcels, _PARCEL)
 
 
-def _replies(requests: pa.Table, combine: Callable[[np.ndarray, Columns], Columns]) -> pa.Table:
-    parcels = requests.to_pylist()
-    steps, *values = zip(*map(_opened, parcels))
-    keys, groups = np.unique(np.concatenate([np.cumsum(column) for column in steps]), return_inverse=True)
-    answers = combine(groups, [np.concatenate(column) for column in values])
-    bounds = np.cumsum([0, *(parcel["entries"] for parcel in parcels)])
-    replies = [
-        _parcel(parcel["shard"], parcel["family"], parcel["key_range"], [column[start:end] for column in answers])
-        for parcel, (start, end) in zip(parcels, pairwise(bounds))
-    ]
-    nonzero = np.zeros(len(keys), bool)
-    nonzero[groups[answers[0] != 0]] = True
-    replies[0]["nonzero_keys"] = int(nonzero.sum())
-    return pa.Table.from_pylist(replies, _PARCEL)
+class _Inbox:
+    """The entries of the requests for one range of keys, in the order of their senders however they arrived."""
+
+    def __init__(self, requests: pa.Table):
+        self._parcels = requests.sort_by("shard").to_pylist()
+        steps, *values = zip(*map(_opened, self._parcels))
+        self._keys = np.concatenate([np.cumsum(column) for column in steps]).view(np.uint64)
+        self._values = [np.concatenate(column) for column in values]
+
+    def answer(self, combine: Combine) -> pa.Table:
+        keys, groups = np.unique(self._keys, return_inverse=True)
+        answers = combine(groups, self._values)
+        nonzero = np.zeros(len(keys), bool)
+        nonzero[groups[answers[0] != 0]] = True
+        return self._replies(answers, int(nonzero.sum()))
+
+    def send_on(self, fan_out: int, range_count: int) -> pa.Table:
+        """All entries as the requests of one sender, for ``range_count`` narrower ranges."""
+        first, order = self._parcels[0], np.argsort(self._keys, kind="stable")
+        merged = Lookup(self._keys[order], first["key_bits"], [column[order] for column in self._values])
+        return _requests(first["shard"] // fan_out, [(first["family"], merged)], range_count)
+
+    def hand_back(self, replies: pa.Table) -> pa.Table:
+        """Turn the replies to what was sent on into those to the requests."""
+        places = np.argsort(np.argsort(self._keys, kind="stable"))
+        (answers,) = _answers(replies).values()
+        return self._replies([column[places] for column in answers], pc.sum(replies["nonzero_keys"]).as_py())
+
+    def _replies(self, answers: Columns, nonzero_count: int | None) -> pa.Table:
+        bounds = np.cumsum([0, *(parcel["entries"] for parcel in self._parcels)])
+        replies = [
+            _parcel(parcel["shard"], parcel["family"], parcel["key_range"], [column[start:end] for column in answers])
+            for parcel, (start, end) in zip(self._parcels, pairwise(bounds))
+        ]
+        replies[0]["nonzero_keys"] = nonzero_count
+        return pa.Table.from_pylist(replies, _PARCEL)
+
+
+def route(range_count: int) -> tuple[int, int]:
+    """The fewest relays in a row that reach so many ranges, and into how many each sender then cuts its keys."""
+    relays = 0
+    while FAN_OUT ** (relays + 1) < range_count:
+        relays += 1
+    return relays, next(width for width in range(1, FAN_OUT + 1) if width ** (relays + 1) >= range_count)
+
+
+def _delivered(requests: DataFrame, combine: Combine, relays: int, fan_out: int, range_count: int) -> DataFrame:
+    """The replies to requests for ``range_count`` ranges that have ``relays`` still to pass."""
+    if not relays:
+        return _in_turn(requests, "key_range").applyInArrow(lambda rows: _Inbox(rows).answer(combine), _PARCEL_ROWS)
+    narrower = range_count * fan_out
+    gathered = _by_relay(requests, f"shard div {fan_out}", "key_range")
+    sent = gathered.applyInArrow(lambda rows: _Inbox(rows).send_on(fan_out, narrower), _PARCEL_ROWS)
+    returned = _by_relay(_delivered(sent, combine, relays - 1, fan_out, narrower), "shard", f"key_range div {fan_out}")
+    return gathered.cogroup(returned).applyInArrow(lambda rows, replies: _Inbox(rows).hand_back(replies), _PARCEL_ROWS)
+
+
+def _by_relay(parcels: DataFrame, senders: str, wide_range: str) -> GroupedData:
+    addressed = parcels.selectExpr("*", f"int({senders}) AS senders", f"int({wide_range}) AS wide_range")
+    return addressed.groupBy("senders", "wide_range")
 
 
 def _answers(replies: pa.Table) -> dict[int, Columns]:
@@ -145,20 +201,17 @@ class Shards:
         most_words = self.text_bytes / 2
         return min(64, max(32, math.ceil(math.log2(most_words / collision_rate))))
 
-    def pool(
-        self, ask: Callable[[pa.Table], Iterable[Lookup]], combine: Callable[[np.ndarray, Columns], Columns]
-    ) -> DataFrame:
+    def pool(self, ask: Callable[[pa.Table], Iterable[Lookup]], combine: Combine) -> DataFrame:
         """The replies to what ``ask`` makes of each shard.
 
         ``combine`` gets the values that all shards sent for a range of keys, with a number for each entry's key, and
         returns columns with an answer for every entry.
         """
-        range_count = math.ceil(self.count / SHARDS_PER_RANGE)
+        relays, fan_out = route(math.ceil(self.count / SHARDS_PER_RANGE))
         requests = _in_turn(self.rows, "shard").applyInArrow(
-            lambda key, shard: _requests(key[0].as_py(), ask(shard), range_count), from_arrow_schema(_PARCEL)
+            lambda key, shard: _requests(key[0].as_py(), enumerate(ask(shard)), fan_out), _PARCEL_ROWS
         )
-        by_range = _in_turn(requests, "key_range")
-        return by_range.applyInArrow(lambda parcels: _replies(parcels, combine), from_arrow_schema(_PARCEL))
+        return _delivered(requests, combine, relays, fan_out, range_count=fan_out)
 
     def resolve(
         self, replies: DataFrame, use: Callable[[pa.Table, dict[int, Columns]], pa.Table], schema: StructType | str

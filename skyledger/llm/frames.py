@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.words import pieces
@@ -75,3 +75,18 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` does not occur in ``rejected``."""
     key = unused_name(docs, "rejected_id")
     return docs.join(join_side(rejected.select(F.col("doc_id").alias(key))), F.col("doc_id") == F.col(key), "left_anti")
+
+
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row, the same in every run, of those that share a non-null ``doc_id`` and a text.
+
+    The ids are counted first, so that only the rows of repeated ones have to be ranked.
+    """
+    repeated = settle(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"))
+    if repeated.isEmpty():
+        return docs
+    key, place = unused_name(docs, "repeated_id"), unused_name(docs, "place")
+    suspects = docs.join(join_side(repeated.select(F.col("doc_id").alias(key))), F.col("doc_id") == F.col(key), "semi")
+    alike = Window.partitionBy("doc_id", F.sha2("text", 256)).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
+    firsts = suspects.withColumn(place, F.row_number().over(alike)).where(F.col(place) == 1).drop(place)
+    return without_documents(docs, repeated).union(firsts)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import Ragged
 from skyledger.llm.components import connected_components
-from skyledger.llm.frames import join_side, settle, texts_of, without_documents
+from skyledger.llm.frames import join_side, settle, texts_of, without_documents, without_repeated_rows
 from skyledger.llm.prefixes import PrefixScheme
 from skyledger.llm.shards import Columns, Lookup, Shards, add_up
 from skyledger.llm.tiles import BLOCK_SHINGLES, Tiling
@@ -95,9 +95,12 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, scheme: PrefixScheme = PrefixScheme()) -> DataFrame:
-    """Keep the rows of the smallest ``doc_id`` in each component of the join, and rows that have no id."""
+    """Keep the rows of the smallest ``doc_id`` in each component of the join, and rows that have no id.
+
+    Of rows that repeat both an id and its text, one stays.
+    """
     components = JaccardJoin(docs, shingle_words, scheme).components()
-    return without_documents(docs, components.where("doc_id != component_id"))
+    return without_documents(without_repeated_rows(docs), components.where("doc_id != component_id"))
 
 
 def _equal_texts(texts: DataFrame) -> DataFrame:

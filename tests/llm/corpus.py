@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Names that operators use for working columns and results.
 CLASHING_NAMES = (
     "shard digest copies copy plan size score spans verdict values cuts training toxic rejected_id weight length "
-    "threshold start count"
+    "threshold start count place repeated_id"
 ).split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import queries, queries_sql
 from skyledger.llm.arrays import Ragged, scramble
@@ -126,6 +127,15 @@ def test_odd_rows(spark):
     assert_same(drop_near_duplicates(docs), docs.where("doc_id IS NULL OR doc_id NOT IN (5, 6, 8)"))
 
 
+def test_one_of_the_rows_that_repeat_an_id_and_its_text_stays(spark):
+    rows = [(None, "no id"), (None, "no id"), (1, "same"), (2, None), (2, "other"), (3, "alone")]
+    ids, texts = zip(*rows, *[(1, "same"), (2, None)] * 50)
+    docs = documents(spark, texts, ids).withColumn("notes", F.expr("map('part', spark_partition_id())"))
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert records(kept, "doc_id", "text") == rows
+
+
 def test_no_documents(spark):
     assert JaccardJoin(documents(spark, [])).classes().isEmpty()
 

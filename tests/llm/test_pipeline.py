@@ -12,6 +12,7 @@ from tests.comparing import records
 from tests.llm.corpus import CLASHING_NAMES, prose
 
 TOXIC, COPY, NEAR_COPY, LEAK, PERSONAL = range(100, 105)
+REPEATED = 3
 
 
 def write_corpus(folder, rows=None):
@@ -20,7 +21,7 @@ def write_corpus(folder, rows=None):
     texts = [" ".join(prose(chance, 80, 300) + ["grobnik"] * (row % 5 == 0)) for row in range(101)]
     item = " ".join(prose(chance, 20))
     texts += [texts[1], f"{texts[2]} more", f"see {item} here", "mail kim@example.org", None, "", "w1 w2. " * 100_000]
-    ids, texts = [*range(len(texts)), 3, None], [*texts, texts[3], "no id"]
+    ids, texts = [*range(len(texts)), REPEATED, None], [*texts, texts[REPEATED], "no id"]
     tables = {
         "documents": {
             "doc_id": ids,
@@ -47,7 +48,7 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path):
         before, docs = docs, spark.read.parquet(f"{folder}/{name}")
         assert docs.dtypes == original.dtypes
         dropped.append([doc_id for (doc_id,) in records(before.select("doc_id").exceptAll(docs.select("doc_id")))])
-    assert dropped == [[*range(0, 100, 5), TOXIC], [COPY, NEAR_COPY], [LEAK], []]
+    assert dropped == [[*range(0, 100, 5), TOXIC], [REPEATED, COPY, NEAR_COPY], [LEAK], []]
     assert records(docs.exceptAll(original), "doc_id", "text", "n_chars") == [(PERSONAL, "mail [EMAIL]", 12)]
 
     mixed = corpus_pipeline.run(spark, folder)

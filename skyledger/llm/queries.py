@@ -76,7 +76,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every passage of 50 words or more that repeats an earlier document's, exactly or nearly."""
+    """Every passage of 50 words or more that repeats an earlier one, in any document, exactly or nearly."""
     return repeated_passages(read_table(spark, folder, "documents"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Row
 
 from skyledger.llm.arrays import HashIndex, Ragged, bit_lengths
 from skyledger.llm.frames import map_pieces, readable, settle, texts_of, without_documents
-from skyledger.llm.words import Words
+from skyledger.llm.words import Words, gram_hashes
 
 ITEM_BLOCK_CHARACTERS = 8 << 20
 
@@ -68,8 +68,8 @@ def find_contamination(
     """A row per document and contained item (``item_id``, ``text``), with shingle counts and the ``containment``.
 
     Case and ASCII punctuation are ignored. Null or wordless texts match nothing, and an item shorter than a shingle
-    matches only documents of exactly its words. Ids are passed through, null or not, and a repeated row repeats its
-    matches. Items are broadcast in blocks of ``block_characters``, with one scan of the corpus for each.
+    matches the documents that have all its words in a row. Ids are passed through, null or not, and a repeated row
+    repeats its matches. Items are broadcast in blocks of ``block_characters``, with one scan of the corpus for each.
     """
     texts = texts_of(docs)
     found = [_search(texts, _ItemIndex(block, search)) for block in _item_blocks(items, block_characters)]
@@ -119,7 +119,9 @@ class _ItemIndex:
         self._search = search
         self._ids = [item.item_id for item in block]
         texts = pa.array([item.text for item in block], pa.string())
-        self._sets = Words.normalised(texts).shingle_sets(search.shingle_words)
+        words = Words.normalised(texts)
+        self._sets = words.shingle_sets(search.shingle_words)
+        self._short_lengths = np.intersect1d(words.hashes.sizes, np.arange(1, search.shingle_words)).tolist()
         self._sizes = np.setdiff1d(self._sets.sizes, [0]).tolist()
         self._contrasts = _contrasts(self._sets)
         hashes, holders = np.unique(self._sets.values, return_counts=True)
@@ -139,15 +141,24 @@ class _ItemIndex:
         return self._tunings[partition]
 
     def matches(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = Words.normalised(batch["text"]).shingle_sets(self._search.shingle_words)
-        found = []
+        words = Words.normalised(batch["text"])
+        sets = words.shingle_sets(self._search.shingle_words)
+        found = [(batch["doc_id"][row].as_py(), self._ids[item], 1, 1) for row, item in self._short_items(words)]
         for row, item in self._candidates(sets):
             shingles, wanted = sets[row], self._sets[item]
             shared = int((shingles.take(np.searchsorted(shingles, wanted), mode="clip") == wanted).sum())
             if shared >= self._search.least_shared(len(wanted)):
-                match = (batch["doc_id"][row].as_py(), self._ids[item], shared, len(wanted))
-                found.append(dict(zip(_MATCH_COLUMNS, match)))
-        return pa.RecordBatch.from_pylist(found, _MATCH)
+                found.append((batch["doc_id"][row].as_py(), self._ids[item], shared, len(wanted)))
+        return pa.RecordBatch.from_pylist([dict(zip(_MATCH_COLUMNS, match)) for match in found], _MATCH)
+
+    def _short_items(self, words: Words) -> Iterator[tuple[int, int]]:
+        """The documents and the items shorter than a shingle inside them. One of just those words has the shingle."""
+        for length in self._short_lengths:
+            positions, places = self._hashes.find(gram_hashes(words.hashes.values, length))
+            rows = words.hashes.owners_of(positions)
+            inside = (positions + length <= words.hashes.bounds[rows + 1]) & (words.hashes.sizes[rows] > length)
+            for row, place in np.unique(np.column_stack([rows, places])[inside], axis=0).tolist():
+                yield from ((row, item) for item in self._sets.owners_of(self._postings[place]).tolist())
 
     def _candidates(self, sets: Ragged) -> Iterator[tuple[int, int]]:
         """The documents and items whose sketches agree in enough bins."""

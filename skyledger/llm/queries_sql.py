@@ -48,10 +48,18 @@ FROM sets
 _PLAIN_WORDS = "regexp_extract_all(lower(coalesce(text, '')), '[^[:space:][:punct:]]+')"
 
 BENCHMARK_LEAKS = f"""
-WITH held AS (
-    SELECT doc_id, unnest({_SHINGLES}) AS shingle FROM (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents)
+WITH split AS (
+    SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents
 ), items AS (
-    SELECT item_id, {_SHINGLES} AS shingles FROM (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark)
+    SELECT item_id, len(words) AS size, {_SHINGLES} AS shingles
+    FROM (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark)
+), held AS (
+    SELECT doc_id, unnest({_SHINGLES}) AS shingle FROM split
+    UNION ALL
+    SELECT doc_id, unnest(list_distinct(list_transform(
+        range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' ')
+    )))
+    FROM split JOIN (SELECT DISTINCT size FROM items WHERE size BETWEEN 1 AND 4) ON len(words) > size
 )
 SELECT doc_id, item_id, count(*) AS shared_shingles, item_shingles, count(*) / item_shingles AS containment
 FROM held JOIN (SELECT item_id, len(shingles) AS item_shingles, unnest(shingles) AS shingle FROM items) USING (shingle)

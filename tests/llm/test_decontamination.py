@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
+import duckdb
 import pytest
 
 from skyledger.llm import queries, queries_sql
@@ -36,6 +38,20 @@ def test_items_are_found_in_documents_of_every_size(spark, percent, item_words):
     assert records(found.drop("containment")) == expected
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    chance = random.Random(0)
+    items = [" ".join(prose(chance, size, vocabulary=4)) for size in (1, 2, 3, 4, 5) * 4]
+    texts = [" ".join(prose(chance, size, vocabulary=4)) for size in (0, 1, 2, 3, 4, 5, 6, 200) * 5]
+    pairs = product(enumerate(texts), enumerate(items))
+    expected = [(row, number, 1, 1, 1.0) for (row, text), (number, item) in pairs if f" {item} " in f" {text} "]
+    docs, tests = documents(spark, texts), benchmark(spark, items)
+    assert records(find_contamination(docs, tests)) == expected
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.select("doc_id", "text").toArrow())
+        connection.register("benchmark", tests.select("item_id", "text").toArrow())
+        assert sorted(connection.sql(queries_sql.BENCHMARK_LEAKS).fetchall()) == expected
+
+
 def test_larger_documents_and_shorter_items_need_more_bins():
     def bits(item_size, document_size):
         return next(bits for bits in range(1, 65) if ContainmentSearch().bins_to_agree(item_size, document_size, bits))
@@ -49,8 +65,8 @@ def test_odd_rows(spark):
     docs = documents(spark, [None, "", hidden, item, item, item, "yes", "yes indeed"], [0, 1, 2, 3, 3, None, 4, 5])
     items = benchmark(spark, [None, "", "?!", item, "Yes."])
     found = records(find_contamination(docs, items), "doc_id", "item_id")
-    assert found == [(None, 3), (2, 3), (3, 3), (3, 3), (4, 4)]
-    assert_same(drop_contaminated(docs, items), docs.where("doc_id IS NULL OR doc_id IN (0, 1, 5)"))
+    assert found == [(None, 3), (2, 3), (3, 3), (3, 3), (4, 4), (5, 4)]
+    assert_same(drop_contaminated(docs, items), docs.where("doc_id IS NULL OR doc_id IN (0, 1)"))
     assert find_contamination(docs, benchmark(spark, [])).isEmpty()
     assert find_contamination(documents(spark, []), items).isEmpty()
 

@@ -6,7 +6,8 @@ partition's upper bound. Sketches are one-permutation MinHashes: the leading bit
 and each bin keeps its minimum. A partition gets just enough bins, and each item the number of them that must agree,
 to keep the chance of a miss below a given rate. Candidates are verified on all their shingles.
 
-The corpus is scanned where it lies and is never shuffled.
+Items are shingled on the executors. If they are counted to be few, their index is broadcast and the corpus is scanned
+where it lies. Otherwise the sketches of both sides are joined, so that no process has to hold the benchmark.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import HashIndex, Ragged, bit_lengths
-from skyledger.llm.frames import map_pieces, readable, settle, texts_of, without_documents
+from skyledger.llm.frames import join_side, map_pieces, readable, settle, texts_of, without_documents
 from skyledger.llm.words import Words, gram_hashes
 
 ITEM_BLOCK_CHARACTERS = 8 << 20
@@ -69,11 +70,17 @@ def find_contamination(
 
     Case and ASCII punctuation are ignored. Null or wordless texts match nothing, and an item shorter than a shingle
     matches the documents that have all its words in a row. Ids are passed through, null or not, and a repeated row
-    repeats its matches. Items are broadcast in blocks of ``block_characters``, with one scan of the corpus for each.
+    repeats its matches. Items are broadcast only if all of them fit in one block of ``block_characters``.
     """
-    texts = texts_of(docs)
-    found = [_search(texts, _ItemIndex(block, search)) for block in _item_blocks(items, block_characters)]
-    return reduce(DataFrame.union, found).selectExpr("*", "shared_shingles / item_shingles AS containment")
+    shingled = _shingled_items(items, search.shingle_words)
+    characters, sizes, short_lengths = shingled.agg(
+        F.sum("characters"),
+        F.collect_set(F.size("wanted")),
+        F.collect_set(F.when(F.col("words") < search.shingle_words, F.col("words"))),
+    ).first()
+    find = _by_broadcast if (characters or 0) <= block_characters else _by_join
+    found = find(texts_of(docs), shingled, _Sketcher(search, sizes, short_lengths))
+    return found.selectExpr("*", "shared_shingles / item_shingles AS containment")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
@@ -81,19 +88,21 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSear
     return without_documents(docs, find_contamination(docs, items, search))
 
 
-def _item_blocks(items: DataFrame, block_characters: int) -> Iterator[list[Row]]:
-    """At least one block, each ending with the item that fills it. One partition is fetched at a time."""
-    block, filled = [], 0
-    for item in items.select(items["item_id"].cast("long"), readable("text")).where("text != ''").toLocalIterator():
-        if filled >= block_characters:
-            yield block
-            block, filled = [], 0
-        block.append(item)
-        filled += len(item.text)
-    yield block
+def _shingled_items(items: DataFrame, shingle_words: int) -> DataFrame:
+    """The items that have words, with their ``wanted`` shingles. ``item_row`` is unique, which an id need not be."""
 
+    def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.normalised(batch["text"])
+        counted = batch.select(["item_id", "characters"]).append_column("words", pa.array(words.hashes.sizes))
+        return counted.append_column("wanted", words.shingle_sets(shingle_words).to_arrow())
+
+    texts = items.select(items["item_id"].cast("long"), readable("text")).withColumn("characters", F.length("text"))
+    shingled = map_pieces(texts, shingle, "item_id long, characters int, words long, wanted array<long>")
+    return settle(shingled.where("words > 0").withColumn("item_row", F.monotonically_increasing_id()))
 
-def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
+
+def _by_broadcast(texts: DataFrame, items: DataFrame, sketcher: _Sketcher) -> DataFrame:
+    index = _ItemIndex(items.select("item_id", "wanted").toArrow(), sketcher)
     shared = texts.sparkSession.sparkContext.broadcast(index)
     try:
         schema = ", ".join(f"{name} long" for name in _MATCH_COLUMNS)
@@ -102,6 +111,66 @@ def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
         shared.unpersist()
 
 
+def _by_join(texts: DataFrame, items: DataFrame, sketcher: _Sketcher) -> DataFrame:
+    def shingle(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.normalised(batch["text"])
+        held = sketcher.with_short_runs(words.shingle_sets(sketcher.search.shingle_words), words)
+        return batch.select(["doc_row", "doc_id"]).append_column("held", held.to_arrow())
+
+    texts = settle(texts.withColumn("doc_row", F.monotonically_increasing_id()))
+    candidates = settle(_joined_candidates(texts, items, sketcher))
+    suspects = texts.join(join_side(candidates.select("doc_row").distinct()), "doc_row", "semi")
+    holders = map_pieces(suspects, shingle, "doc_row long, doc_id long, held array<long>")
+    pairs = candidates.join(items.hint("merge"), "item_row").join(holders.hint("merge"), "doc_row")
+    counts = "bigint(size(array_intersect(held, wanted))) shared_shingles", "bigint(size(wanted)) item_shingles"
+    contained = 100 * F.col("shared_shingles") >= sketcher.search.percent * F.col("item_shingles")
+    return settle(pairs.selectExpr("doc_id", "item_id", *counts).where(contained))
+
+
+def _joined_candidates(texts: DataFrame, items: DataFrame, sketcher: _Sketcher) -> DataFrame:
+    """Each ``doc_row`` and ``item_row`` whose sketches agree in enough bins."""
+
+    def sketch_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.normalised(batch["text"])
+        sets = words.shingle_sets(sketcher.search.shingle_words)
+        partitions, shifts, sketches = sketcher.sketches(sets)
+        minima = sketcher.with_short_runs(sketches, words).to_arrow()
+        columns = {"doc_row": batch["doc_row"], "part": partitions, "shift": shifts.astype(np.int32), "minima": minima}
+        return pa.record_batch(columns)
+
+    def sketch_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = _hash_sets(batch["wanted"])
+            yield batch.append_column("contrast", Ragged(_contrasts(sets), sets.bounds).to_arrow())
+
+    def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            partitions, sizes, agreeing = (batch[name].to_numpy() for name in ("part", "size", "count"))
+            for partition in np.unique(partitions).tolist():
+                passing = (partitions == partition) & (agreeing >= sketcher.quotas(partition, sizes))
+                yield batch.select(["doc_row", "item_row"]).filter(passing)
+
+    document_minima = map_pieces(texts, sketch_documents, "doc_row long, part int, shift int, minima array<long>")
+    item_minima = (
+        items.select("item_row", "wanted")
+        .mapInArrow(sketch_items, "item_row long, wanted array<long>, contrast array<long>")
+        .selectExpr("item_row", "size(wanted) size", "inline(arrays_zip(wanted, contrast)) AS (shingle, contrast)")
+    )
+    return (
+        document_minima.selectExpr("doc_row", "part", "shift", "explode(minima) shingle")
+        .join(item_minima.hint("merge"), "shingle")
+        .where("shiftrightunsigned(contrast, shift) != 0")
+        .groupBy("doc_row", "item_row", "part", "size")
+        .count()
+        .mapInArrow(enough, "doc_row long, item_row long")
+    )
+
+
+def _hash_sets(column: pa.Array | pa.ChunkedArray) -> Ragged:
+    signed = Ragged.from_arrow(column)
+    return Ragged(signed.values.view(np.uint64), signed.bounds)
+
+
 def _contrasts(sets: Ragged) -> np.ndarray:
     """The bits in which each hash differs from the next smaller one of its set.
 
@@ -112,34 +181,61 @@ def _contrasts(sets: Ragged) -> np.ndarray:
     return contrasts
 
 
-class _ItemIndex:
-    """The sketches of a block of items, by the hashes that are bin minima in them."""
+class _Sketcher:
+    """Sketches documents for items of ``item_sizes`` shingles, and for those of only ``short_lengths`` words."""
 
-    def __init__(self, block: list[Row], search: ContainmentSearch):
-        self._search = search
-        self._ids = [item.item_id for item in block]
-        texts = pa.array([item.text for item in block], pa.string())
-        words = Words.normalised(texts)
-        self._sets = words.shingle_sets(search.shingle_words)
-        self._short_lengths = np.intersect1d(words.hashes.sizes, np.arange(1, search.shingle_words)).tolist()
-        self._sizes = np.setdiff1d(self._sets.sizes, [0]).tolist()
-        self._contrasts = _contrasts(self._sets)
-        hashes, holders = np.unique(self._sets.values, return_counts=True)
-        self._hashes = HashIndex(hashes)
-        self._postings = Ragged.from_sizes(np.argsort(self._sets.values), holders)
+    def __init__(self, search: ContainmentSearch, item_sizes: list[int], short_lengths: list[int]):
+        self.search, self.short_lengths = search, sorted(short_lengths)
+        self._sizes = np.array(sorted(item_sizes), np.int64)
         self._tunings: dict[int, tuple[int, np.ndarray]] = {}
 
     def _tuning(self, partition: int) -> tuple[int, np.ndarray]:
-        """For documents below ``2 ** partition`` shingles: the bits that choose a bin, and each item's quota."""
+        """For documents below ``2 ** partition`` shingles: the bits that choose a bin, and each item size's quota."""
         if partition not in self._tunings:
             for bin_bits in range(1, 65):
-                quotas = [self._search.bins_to_agree(size, 2**partition, bin_bits) for size in self._sizes]
+                quotas = [self.search.bins_to_agree(size, 2**partition, bin_bits) for size in self._sizes.tolist()]
                 if all(quotas):
                     break
-            by_item = np.array([1, *quotas])[np.searchsorted(self._sizes, self._sets.sizes, "right")]
-            self._tunings[partition] = bin_bits, by_item
+            self._tunings[partition] = bin_bits, np.array(quotas, np.int64)
         return self._tunings[partition]
 
+    def quotas(self, partition: int, item_sizes: np.ndarray) -> np.ndarray:
+        """In how many bins items of these sizes must agree with a document of the partition."""
+        return self._tuning(partition)[1][np.searchsorted(self._sizes, item_sizes)]
+
+    def sketches(self, sets: Ragged) -> tuple[np.ndarray, np.ndarray, Ragged]:
+        """Each document's partition, the shift that turns a hash into its bin there, and its bins' minima."""
+        partitions = bit_lengths(sets.sizes)
+        shifts = np.array([64 - self._tuning(partition)[0] for partition in partitions.tolist()], np.uint64)
+        return partitions, shifts, sets.keep(_contrasts(sets) >> np.repeat(shifts, sets.sizes) > 0)
+
+    def with_short_runs(self, sets: Ragged, words: Words) -> Ragged:
+        """Add to each document's hashes those of its runs that are as long as an item shorter than a shingle."""
+        if not self.short_lengths:
+            return sets
+        owners, left = words.hashes.owners(), words.words_left()
+        rows, hashes = [sets.owners()], [sets.values]
+        for length in self.short_lengths:
+            positions = np.flatnonzero(left >= length)
+            rows.append(owners[positions])
+            hashes.append(gram_hashes(words.hashes.values, length)[positions])
+        rows, hashes = np.concatenate(rows), np.concatenate(hashes)
+        return Ragged.from_sizes(hashes[np.argsort(rows)], np.bincount(rows, minlength=len(sets))).distinct()
+
+
+class _ItemIndex:
+    """The sketches of a block of items, by the hashes that are bin minima in them."""
+
+    def __init__(self, block: pa.Table, sketcher: _Sketcher):
+        self._sketcher, self._search = sketcher, sketcher.search
+        self._ids = block["item_id"].to_pylist()
+        self._sets = _hash_sets(block["wanted"])
+        self._sizes = self._sets.sizes
+        self._contrasts = _contrasts(self._sets)
+        hashes, holders = np.unique(self._sets.values, return_counts=True)
+        self._hashes = HashIndex(hashes)
+        self._postings = Ragged.from_sizes(np.argsort(self._sets.values), holders)
+
     def matches(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.normalised(batch["text"])
         sets = words.shingle_sets(self._search.shingle_words)
@@ -153,7 +249,7 @@ class _ItemIndex:
 
     def _short_items(self, words: Words) -> Iterator[tuple[int, int]]:
         """The documents and the items shorter than a shingle inside them. One of just those words has the shingle."""
-        for length in self._short_lengths:
+        for length in self._sketcher.short_lengths:
             positions, places = self._hashes.find(gram_hashes(words.hashes.values, length))
             rows = words.hashes.owners_of(positions)
             inside = (positions + length <= words.hashes.bounds[rows + 1]) & (words.hashes.sizes[rows] > length)
@@ -162,14 +258,12 @@ class _ItemIndex:
 
     def _candidates(self, sets: Ragged) -> Iterator[tuple[int, int]]:
         """The documents and items whose sketches agree in enough bins."""
-        tunings = [self._tuning(partition) for partition in bit_lengths(sets.sizes).tolist()]
-        shifts = np.array([64 - bin_bits for bin_bits, _ in tunings], np.uint64)
-        sketches = sets.keep(_contrasts(sets) >> np.repeat(shifts, sets.sizes) > 0)
+        partitions, shifts, sketches = self._sketcher.sketches(sets)
         positions, places = self._hashes.find(sketches.values)
         hits = Ragged(places, np.searchsorted(positions, sketches.bounds))
         for row in np.flatnonzero(hits.sizes).tolist():
             entries = self._postings.take(hits[row]).values
             minima = entries[self._contrasts[entries] >> shifts[row] > 0]
             items, agreeing = np.unique(self._sets.owners_of(minima), return_counts=True)
-            _, quotas = tunings[row]
-            yield from ((row, item) for item in items[agreeing >= quotas[items]].tolist())
+            quotas = self._sketcher.quotas(int(partitions[row]), self._sizes[items])
+            yield from ((row, item) for item in items[agreeing >= quotas].tolist())

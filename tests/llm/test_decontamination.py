@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import product
 
 import duckdb
@@ -52,6 +53,28 @@ def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
         assert sorted(connection.sql(queries_sql.BENCHMARK_LEAKS).fetchall()) == expected
 
 
+def test_a_large_benchmark_stays_on_the_executors_and_gives_the_same_matches(spark, monkeypatch):
+    chance = random.Random(1)
+    words = [prose(chance, size) for size in (1, 2, 3, 4, 5, 14, 60, 300) * 2]
+    texts = [prose(chance, size) + edited(chance, item, size % 2) for item in words for size in (0, 1, 10, 3001)]
+    odd_texts = [None, "", "?!", *[" ".join(words[6]).upper()] * 3]
+    docs = documents(spark, [*odd_texts, *map(" ".join, texts)], [-1, -2, -3, -4, -4, None, *range(len(texts))])
+    items = benchmark(spark, [*odd_texts, *map(" ".join, words)], [-1, -2, -3, -4, -4, None, *range(len(words))])
+    expected = find_contamination(docs, items)
+    assert expected.count() > 2 * len(words)
+
+    def refuse(*_):
+        pytest.fail("The items were gathered in one process.")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(items), "toLocalIterator", refuse)
+        patch.setattr(type(items), "toArrow", refuse)
+        patch.setattr(type(spark.sparkContext), "broadcast", refuse)
+        found = find_contamination(docs, items, block_characters=100)
+    assert Counter(found.collect()) == Counter(expected.collect())
+    assert find_contamination(documents(spark, []), items, block_characters=100).isEmpty()
+
+
 def test_larger_documents_and_shorter_items_need_more_bins():
     def bits(item_size, document_size):
         return next(bits for bits in range(1, 65) if ContainmentSearch().bins_to_agree(item_size, document_size, bits))

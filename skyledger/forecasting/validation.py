@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import partial
 from itertools import product
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -126,11 +126,8 @@ def tune_tree_depth(
         if n_fit == 0:
             return spark.createDataFrame([], columns)
         examples = as_examples(rows.where("is_train"), n_fit, [horizon])
-
-        def try_depth(depth: int) -> Row:
-            return _errors(replace(settings, max_depth=depth).fit(examples, horizon), rows.where("NOT is_train"))
-
-        errors = dict(zip(depths, in_parallel(spark, try_depth, depths)))
+        regressors = settings.fit_together(examples, [(horizon, depth) for depth in depths])
+        errors = dict(zip(depths, in_parallel(spark, partial(_errors, rows=rows.where("NOT is_train")), regressors)))
     best = min(depths, key=lambda depth: (errors[depth].mae, depth))
     results = [(depth, n_fit, n_valid, found.mae, found.baseline_mae, depth == best) for depth, found in errors.items()]
     return spark.createDataFrame(results, columns)

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from skyledger.forecasting.models import ForecastModels, TreeSettings, as_examples, feature_vector
 from skyledger.functions.times import HOUR, shift
 from skyledger.operators.evaluation import error_metrics
-from skyledger.operators.features import HORIZONS, HOURLY_SERIES, chronological_split, target_name, with_positions
+from skyledger.operators.features import (
+    FEATURES,
+    HORIZONS,
+    HOURLY_SERIES,
+    chronological_split,
+    target_name,
+    with_positions,
+)
 from skyledger.session import in_parallel
 from skyledger.sources.files import staged
 
@@ -24,6 +31,9 @@ COMPARISON_TREES = TreeSettings(trees=20, max_depth=5, learning_rate=0.2)
 # A training row's targets reach this many rows ahead, so as many are left out before a test block.
 EMBARGO_ROWS = max(HORIZONS)
 
+# Small folds are fitted side by side to keep the cores busy. Larger ones would only push one another out of the cache.
+SIDE_BY_SIDE_ROWS_PER_CORE = 1_000_000
+
 
 def holdout_as_scored(holdout: DataFrame) -> DataFrame:
     """Holdout predictions in the shape that ``operators.evaluation`` takes. Their times leave no ties."""
@@ -100,17 +110,23 @@ def walk_forward_backtest(
     def block_of(rows_ahead: int = 0) -> Column:
         return F.expr(f"{blocks} * (position + {rows_ahead}) div series_rows")
 
-    with staged(with_positions(frame, HOURLY_SERIES), "backtest") as rows:
+    sides = {fold: (block_of(EMBARGO_ROWS) < fold, block_of() == fold) for fold in folds}
+    needed = frame.select(*HOURLY_SERIES.keys, *HOURLY_SERIES.order, *FEATURES, target_name(horizon))
+    with staged(with_positions(needed, HOURLY_SERIES), "backtest") as rows:
+        counts = (F.array(*map(F.count_if, own)) for own in sides.values())
+        sizes = dict(zip(sides, rows.select(*counts).first() or ()))
 
-        def test_fold(fold: int) -> tuple | None:
-            trains, tests = block_of(EMBARGO_ROWS) < fold, block_of() == fold
-            n_train, n_test = rows.agg(F.count_if(trains), F.count_if(tests)).first()
-            if not (n_train and n_test):
-                return None
+        def test_fold(fold: int) -> tuple:
+            (trains, tests), (n_train, n_test) = sides[fold], sizes[fold]
             regressor = settings.fit(as_examples(rows.where(trains), n_train, [horizon]), horizon)
             return (fold, n_train, n_test, *_errors(regressor, rows.where(tests)))
 
-        results = list(filter(None, in_parallel(spark, test_fold, folds)))
+        usable = [fold for fold in folds if all(sizes[fold])]
+        rows_per_core = sum(sizes[fold][0] for fold in usable) / spark.sparkContext.defaultParallelism
+        if rows_per_core <= SIDE_BY_SIDE_ROWS_PER_CORE:
+            results = in_parallel(spark, test_fold, usable)
+        else:
+            results = [test_fold(fold) for fold in usable]
     columns = "fold int, n_train bigint, n_test bigint, mae double, rmse double, baseline_mae double"
     return spark.createDataFrame(results, columns)
 

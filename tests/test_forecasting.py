@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.forecasting.models import ForecastModels, TreeSettings, as_examples
 from skyledger.forecasting.station_models import predict_by_station
+from skyledger.operators import features
 from skyledger.operators.evaluation import error_metrics
 from skyledger.operators.features import FEATURES, serving_features
 from skyledger.plans.predicting import prediction_cycle
@@ -72,6 +73,23 @@ def test_saved_models_are_reused_only_for_the_same_files_and_settings(spark, tmp
         assert forecasting.model_folder(spark, str(tmp_path)).location != second
 
 
+@pytest.mark.parametrize(("query", "size"), [("score_holdout", 40)])
+def test_a_query_that_has_to_train_first_builds_its_features_once(spark, tmp_path, monkeypatch, query, size):
+    observations = readings(spark, **dict.fromkeys(MODEL_MEASURES, [hour % 24 for hour in range(122)]))
+    observations.write.parquet(f"{tmp_path}/observations.parquet")
+    built, resample = [], features.resample_hourly
+
+    def noting(*arguments):
+        built.append(arguments)
+        return resample(*arguments)
+
+    monkeypatch.setattr(features, "resample_hourly", noting)
+    with settings(spark, {forecasting.TREES_SETTING: '{"trees": 1, "max_depth": 1}'}):
+        assert len(getattr(forecasting, query)(spark, str(tmp_path)).collect()) == size
+        assert forecasting.model_folder(spark, str(tmp_path)).is_published()
+    assert len(built) == 1
+
+
 def test_a_network_without_some_sensors_trains_and_serves_on_the_rest(spark, store, tmp_path):
     present = ("temp_c", "feels_like_c", "humidity_pct", "wind_speed_ms", "wind_deg", "visibility_m")
     observations = readings(spark, **dict.fromkeys(present, [hour % 24 for hour in range(122)]))

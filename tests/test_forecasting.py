@@ -73,7 +73,7 @@ def test_saved_models_are_reused_only_for_the_same_files_and_settings(spark, tmp
         assert forecasting.model_folder(spark, str(tmp_path)).location != second
 
 
-@pytest.mark.parametrize(("query", "size"), [("score_holdout", 40)])
+@pytest.mark.parametrize(("query", "size"), [("score_holdout", 40), ("select_forecast_model", 12)])
 def test_a_query_that_has_to_train_first_builds_its_features_once(spark, tmp_path, monkeypatch, query, size):
     observations = readings(spark, **dict.fromkeys(MODEL_MEASURES, [hour % 24 for hour in range(122)]))
     observations.write.parquet(f"{tmp_path}/observations.parquet")
